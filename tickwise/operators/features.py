@@ -29,8 +29,10 @@ SERIES_ID = ["ticker", "position", "date", "bdi_code", "market"]
 # --- row-wise features ---------------------------------------------------
 
 
-def daily_return(close: Column = F.col("close"), open_: Column = F.col("open")) -> Column:
+def daily_return(close: Column | None = None, open_: Column | None = None) -> Column:
     """Intraday return (close - open) / open."""
+    close = F.col("close") if close is None else close
+    open_ = F.col("open") if open_ is None else open_
     return safe_div(close - open_, open_)
 
 
