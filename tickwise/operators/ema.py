@@ -1,20 +1,24 @@
-"""Exponential moving averages per series, computed in bounded Arrow batches.
+"""Exponential moving averages per series, as an exact streaming recursion.
 
 The EMA is a recursion (each value depends on the previous one), which no
 built-in window function expresses. It runs in pandas through
-``applyInPandas``, but never on a whole series at once: a series is cut into
-chunks of ``chunk_rows`` non-null values, and each chunk is preceded by the
-last ``warmup_rows`` non-null values of the chunk before it. Each of those
-values shrinks the weight of everything older by at least (1 - a), so after
-the warm-up the starting point weighs less than (1 - a) ** warmup_rows
-(below 1e-60 for span 26 with the defaults) and the chunk continues the
-series to the last bit of a double. Short series form a single chunk and
-take no warm-up copy at all.
+``mapInPandas`` directly on the output of the series window pass: that
+output is already partitioned by the series key and sorted in series order,
+so no extra shuffle or sort is needed. Each task walks its partition in
+Arrow batches and carries the running state of the series that crosses a
+batch boundary into the next batch, so memory stays bounded by the batch
+size however long a series is, and the result is the exact recursion.
+Within a batch all series are computed in one vectorised ``groupby().ewm()``
+call; a series continuing from the previous batch is resumed by prepending
+its carried state (the last average and the missing values since).
 
 Recurrence, for a = 2 / (span + 1): the first non-null value starts the
 average; a later non-null value x after g missing ones gives
 e = ((1 - a) ** (g + 1) * e_prev + a * x) / ((1 - a) ** (g + 1) + a);
 a missing value keeps e. This is pandas' ``ewm(span, adjust=False)``.
+
+The order of rows is checked as they stream: a series that is not contiguous
+or not in increasing position raises instead of giving wrong values.
 """
 
 from __future__ import annotations
@@ -22,30 +26,92 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHUNK_ROWS = 65_536
-WARMUP_ROWS = 2_048
-
-_CHUNK = "_ema_chunk"
-_WARMUP = "_ema_warmup"
 
+def _ema_stream(keys: list[str], position: str, value: str, spans: dict[str, int]):
+    """Build the per-partition function (a closure, so workers need no import)."""
 
-def _ema_batch(position: str, value: str, spans: dict[str, int], drop: list[str]):
-    """Build the per-chunk pandas function (a closure, so workers need no import)."""
-
-    def run(pdf):
+    def run(batches):
         import numpy as np
-
-        pdf = pdf.sort_values(position, kind="stable")
-        x = pdf[value].astype("float64")
-        for name, span in spans.items():
-            e = x.ewm(span=span, adjust=False).mean().to_numpy(dtype="float64", copy=True)
-            # Keep NULL (not NaN) before the first value.
-            pdf[name] = np.where(np.isnan(e), None, e)
-        keep = ~pdf[_WARMUP].astype(bool)
-        return pdf.loc[keep].drop(columns=drop)
+        import pandas as pd
+
+        seen = set()
+        current = None  # key of the series running at the end of the last batch
+        last_pos = None
+        carry = {}  # name -> (last average or NaN, missing values since)
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            if len(keys) == 1:
+                key_list = pdf[keys[0]].tolist()
+            else:
+                key_list = list(zip(*[pdf[k].tolist() for k in keys]))
+            pos = pdf[position].to_numpy()
+            x = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+
+            # Segment ids for runs of equal keys; check contiguity and order.
+            karr = np.empty(n, dtype=object)
+            karr[:] = key_list
+            change = np.empty(n, dtype=bool)
+            change[0] = True
+            if n > 1:
+                change[1:] = karr[1:] != karr[:-1]
+            seg = np.cumsum(change) - 1
+            starts = np.flatnonzero(change)
+            for j, i in enumerate(starts):
+                k = key_list[i]
+                if j == 0 and k == current:
+                    if last_pos is not None and pos[0] <= last_pos:
+                        raise ValueError(f"series {k!r} is not in increasing {position} order")
+                    continue
+                if k in seen:
+                    raise ValueError(f"series {k!r} is not contiguous in its partition")
+                seen.add(k)
+            if n > 1 and np.any((np.diff(pos) <= 0) & ~change[1:]):
+                raise ValueError(f"a series is not in increasing {position} order")
+            continues = key_list[0] == current
+
+            out = {}
+            for name, span in spans.items():
+                values = x
+                groups = seg
+                lead = 0
+                if continues and name in carry:
+                    e_prev, gap = carry[name]
+                    if not np.isnan(e_prev):
+                        lead = 1 + gap
+                        pre = np.full(lead, np.nan)
+                        pre[0] = e_prev
+                        values = np.concatenate([pre, x])
+                        groups = np.concatenate([np.zeros(lead, dtype=np.int64), seg])
+                series = pd.Series(values)
+                e = series.groupby(groups, sort=False).ewm(span=span, adjust=False).mean()
+                e = e.droplevel(0).sort_index().to_numpy()[lead:]
+                out[name] = e
+
+            # Carry the state of the batch's last series into the next batch.
+            last_start = starts[-1]
+            tail = x[last_start:]
+            observed = np.flatnonzero(~np.isnan(tail))
+            for name in spans:
+                e_last = out[name][-1]
+                if observed.size:
+                    gap = int(len(tail) - 1 - observed[-1])
+                else:
+                    prior = carry.get(name, (np.nan, 0)) if continues and last_start == 0 else (np.nan, 0)
+                    gap = prior[1] + len(tail) if not np.isnan(prior[0]) else 0
+                carry[name] = (e_last, gap)
+            current = key_list[-1]
+            last_pos = pos[-1]
+
+            result = pdf.copy()
+            for name in spans:
+                e = out[name]
+                result[name] = pd.array(np.where(np.isnan(e), None, e), dtype="Float64")
+            yield result
 
     return run
 
@@ -55,36 +121,16 @@ def with_ema(
     keys: Sequence[str],
     position: str,
     value: str,
-    nonnull_count: str,
     spans: dict[str, int],
-    chunk_rows: int = CHUNK_ROWS,
-    warmup_rows: int = WARMUP_ROWS,
 ) -> DataFrame:
     """Add one EMA column per entry of ``spans`` ({name: span}).
 
-    ``position`` orders a series; ``nonnull_count`` is the running count of
-    non-null ``value`` up to each row (computed by the caller in the same
-    window pass that produced ``position``). The input keeps its partitioning
-    by ``keys``: grouping by (keys, chunk) needs no further shuffle.
+    ``df`` must come partitioned by ``keys`` and sorted by ``keys`` then
+    ``position`` within each partition, as the output of a series window
+    is; the function checks this while it runs.
     """
-    if warmup_rows >= chunk_rows:
-        raise ValueError("warmup_rows must be smaller than chunk_rows")
-    nn = F.col(nonnull_count)
-    offset = F.greatest(nn, F.lit(1)) - 1
-    chunk = F.floor(offset / F.lit(chunk_rows)).cast("long")
-    in_warmup = (nn >= 1) & (F.pmod(offset, F.lit(chunk_rows)) >= chunk_rows - warmup_rows)
-    own = F.struct(chunk.alias("c"), F.lit(False).alias("w"))
-    next_ = F.struct((chunk + 1).alias("c"), F.lit(True).alias("w"))
-    tagged = df.withColumn(
-        "_ema_tag", F.explode(F.when(in_warmup, F.array(own, next_)).otherwise(F.array(own)))
+    schema = T.StructType(
+        list(df.schema.fields) + [T.StructField(name, T.DoubleType()) for name in spans]
     )
-    tagged = tagged.withColumn(_CHUNK, F.col("_ema_tag.c")).withColumn(
-        _WARMUP, F.col("_ema_tag.w")
-    ).drop("_ema_tag")
-
-    drop = [_CHUNK, _WARMUP, nonnull_count]
-    out_fields = [f for f in df.schema.fields if f.name != nonnull_count]
-    out_fields += [T.StructField(name, T.DoubleType()) for name in spans]
-    schema = T.StructType(out_fields)
-    fn = _ema_batch(position, value, dict(spans), drop)
-    return tagged.groupBy(*keys, _CHUNK).applyInPandas(fn, schema)
+    fn = _ema_stream(list(keys), position, value, dict(spans))
+    return df.mapInPandas(fn, schema)

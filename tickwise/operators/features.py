@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import INF, forward_fill, rolling, running, safe_div
+from tickwise.functions.columns import INF, forward_fill, rolling, safe_div
 from tickwise.functions.schema import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
 from tickwise.operators.ema import with_ema
 from tickwise.operators.series import DEFAULT_KEYS, keyed, series_window
@@ -177,21 +177,16 @@ def add_moving_average_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEY
     )
 
 
-NONNULL_CLOSE = "_nn_close"
-
-
-def with_close_count(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Running count of non-null closes, which the EMA uses to cut series into chunks."""
-    return df.withColumn(NONNULL_CLOSE, F.count("close").over(running(series_window(keys))))
-
-
 def add_ema(
     df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spans: dict[str, int] | None = None
 ) -> DataFrame:
-    """EMA columns of close (spans 12 and 26 by default) and their difference, macd."""
+    """EMA columns of close (spans 12 and 26 by default) and their difference, macd.
+
+    ``df`` must be the output of a series window pass over ``keys`` (it is
+    partitioned by the keys and sorted in series order) with a ``position``.
+    """
     spans = spans or {"ema_12": 12, "ema_26": 26}
-    counted = df if NONNULL_CLOSE in df.columns else with_close_count(df, keys)
-    out = with_ema(counted, keys, "position", "close", NONNULL_CLOSE, spans)
+    out = with_ema(df, keys, "position", "close", spans)
     if "ema_12" in spans and "ema_26" in spans:
         out = out.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
     return out
@@ -233,8 +228,7 @@ def moving_average_features(history: DataFrame) -> DataFrame:
 
 
 def ema_macd(history: DataFrame) -> DataFrame:
-    base = with_close_count(_base(history, DEFAULT_KEYS))
-    out = add_ema(base.select(*SERIES_ID, "close", NONNULL_CLOSE))
+    out = add_ema(_base(history, DEFAULT_KEYS).select(*SERIES_ID, "close"))
     return out.select(*SERIES_ID, "ema_12", "ema_26", "macd")
 
 
@@ -261,8 +255,8 @@ def feature_rows(
     """All 16 features for every keyed row, before incomplete rows are dropped.
 
     Keeps ``keys``, ``position``, ``date``, ``ticker`` and ``company``. The
-    window features are computed first and the EMA last, so the plan has one
-    exchange on ``keys``: the Arrow groups (keys, chunk) reuse it.
+    window features are computed first and the EMA streams over their sorted
+    output, so the plan has one exchange on ``keys`` and one sort.
     """
     keys = list(keys)
     w = series_window(keys)
@@ -273,10 +267,9 @@ def feature_rows(
     out = add_trend_features(out, keys)
     out = add_oscillator_features(out, keys)
     out = add_volume_features(out, keys)
-    out = with_close_count(out, keys)
     ident = list(dict.fromkeys(keys + ["position", "date", "ticker", "company", "close"]))
     window_cols = [c for c in FEATURE_COLUMNS if c != "macd"]
-    out = out.select(*ident, *window_cols, NONNULL_CLOSE)
+    out = out.select(*ident, *window_cols)
     out = add_ema(out, keys)
     return out.drop("ema_12", "ema_26")
 
