@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import strip
-from tickwise.sources.storage import shared_dir
+from tickwise.sources.storage import materialize, shared_dir
 
 DEFAULT_PAGE = 1
 DEFAULT_PAGE_SIZE = 20
@@ -41,6 +41,15 @@ def directory(features: DataFrame) -> DataFrame:
     return features.select("ticker", "company").dropna().distinct()
 
 
+def stored_directory(features: DataFrame) -> DataFrame:
+    """The directory computed once and checkpointed, for jobs that read it several times.
+
+    The directory has one row per listed asset, far fewer than the feature
+    rows it comes from.
+    """
+    return materialize(directory(features))
+
+
 def ranked_directory(entries: DataFrame, partitions: int | None = None) -> DataFrame:
     """Entries with ``rank`` 1, 2, ... in (ticker, company) order.
 
@@ -121,7 +130,7 @@ def _distinct_terms(valid: DataFrame) -> DataFrame:
 def search_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
     """Per valid request with a term: every matching entry."""
     valid = validated_requests(requests).filter(F.col("error").isNull())
-    matches = term_matches(directory(features), _distinct_terms(valid))
+    matches = term_matches(stored_directory(features), _distinct_terms(valid))
     return valid.join(matches, "term").select("request_id", "ticker", "company")
 
 
@@ -153,7 +162,7 @@ def _with_totals(valid: DataFrame, counts: DataFrame, total: DataFrame) -> DataF
 
 def pagination_summary(features: DataFrame, requests: DataFrame) -> DataFrame:
     """Page metadata of every valid request."""
-    entries = directory(features)
+    entries = stored_directory(features)
     valid = validated_requests(requests).filter(F.col("error").isNull())
     _, counts, total = _term_counts(entries, valid)
     out = _with_totals(valid, counts, total)
@@ -179,7 +188,7 @@ def _page_ranks(df: DataFrame) -> DataFrame:
 
 def paginate_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
     """One page of the whole directory per request with valid page arguments."""
-    entries = directory(features)
+    entries = stored_directory(features)
     page = F.coalesce(F.col("page"), F.lit(DEFAULT_PAGE))
     size = F.coalesce(F.col("page_size"), F.lit(DEFAULT_PAGE_SIZE))
     reqs = requests.select(
@@ -203,7 +212,7 @@ def list_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
     An empty page gives one row with NULL position, ticker and company;
     a refused request gives one row with only request_id and error set.
     """
-    entries = directory(features)
+    entries = stored_directory(features)
     checked = validated_requests(requests)
     valid = checked.filter(F.col("error").isNull())
     ranked_terms, counts, total = _term_counts(entries, valid)

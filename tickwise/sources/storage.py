@@ -49,3 +49,14 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for small intermediate results that several branches of a job read:
+    they are computed once, and the lineage behind them is cut, so a lost
+    executor does not trigger a recomputation of everything upstream.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
