@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.plans.ingest import ingest_archives
@@ -24,11 +25,22 @@ from tickwise.sources.history_table import create_empty_like
 
 log = logging.getLogger(__name__)
 
+# Fixed schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 
 def archive_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of newly landed archives (path, modification_time, length, content)."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", "true")
     )
