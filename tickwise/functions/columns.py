@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 INF = float("inf")
 
+# Prefix of columns that carry a forward-filled value into a block of a split series.
+CARRY_PREFIX = "_carry_"
+
 # Characters stripped around typed codes and fixed-width fields.
 BLANKS = " \t"
 FIELD_BLANKS = " \t\r"

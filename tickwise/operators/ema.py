@@ -9,8 +9,10 @@ Arrow batches and carries the running state of the series that crosses a
 batch boundary into the next batch, so memory stays bounded by the batch
 size however long a series is, and the result is the exact recursion.
 Within a batch all series are computed in one vectorised ``groupby().ewm()``
-call; a series continuing from the previous batch is resumed by prepending
-its carried state (the last average and the missing values since).
+call; a series that resumes from a known state (carried from the previous
+batch, or seeded by the caller for a later block of a long series) is
+started by prepending that state: the last average, then the missing values
+seen since.
 
 Recurrence, for a = 2 / (span + 1): the first non-null value starts the
 average; a later non-null value x after g missing ones gives
@@ -29,7 +31,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
-def _ema_stream(keys: list[str], position: str, value: str, spans: dict[str, int]):
+def _ema_stream(
+    keys: list[str],
+    position: str,
+    value: str,
+    spans: dict[str, int],
+    seeds: dict[str, str] | None,
+    seed_gap: str | None,
+    drop: list[str],
+):
     """Build the per-partition function (a closure, so workers need no import)."""
 
     def run(batches):
@@ -52,15 +62,15 @@ def _ema_stream(keys: list[str], position: str, value: str, spans: dict[str, int
             pos = pdf[position].to_numpy()
             x = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
 
-            # Segment ids for runs of equal keys; check contiguity and order.
+            # Runs of equal keys; check contiguity and order.
             karr = np.empty(n, dtype=object)
             karr[:] = key_list
             change = np.empty(n, dtype=bool)
             change[0] = True
             if n > 1:
                 change[1:] = karr[1:] != karr[:-1]
-            seg = np.cumsum(change) - 1
             starts = np.flatnonzero(change)
+            ends = np.append(starts[1:], n)
             for j, i in enumerate(starts):
                 k = key_list[i]
                 if j == 0 and k == current:
@@ -75,39 +85,53 @@ def _ema_stream(keys: list[str], position: str, value: str, spans: dict[str, int
             continues = key_list[0] == current
 
             out = {}
+            states = {}
             for name, span in spans.items():
-                values = x
-                groups = seg
-                lead = 0
-                if continues and name in carry:
-                    e_prev, gap = carry[name]
-                    if not np.isnan(e_prev):
-                        lead = 1 + gap
-                        pre = np.full(lead, np.nan)
-                        pre[0] = e_prev
-                        values = np.concatenate([pre, x])
-                        groups = np.concatenate([np.zeros(lead, dtype=np.int64), seg])
-                series = pd.Series(values)
-                e = series.groupby(groups, sort=False).ewm(span=span, adjust=False).mean()
-                e = e.droplevel(0).sort_index().to_numpy()[lead:]
+                parts, groups, keep = [], [], []
+                init = []
+                for j, (a, b) in enumerate(zip(starts, ends)):
+                    state = (np.nan, 0)
+                    if j == 0 and continues and name in carry:
+                        state = carry[name]
+                    elif seeds is not None:
+                        e0 = pdf[seeds[name]].iloc[a]
+                        if e0 is not None and not pd.isna(e0):
+                            g0 = pdf[seed_gap].iloc[a]
+                            state = (float(e0), 0 if pd.isna(g0) else int(g0))
+                    init.append(state)
+                    if not np.isnan(state[0]):
+                        pre = np.full(1 + state[1], np.nan)
+                        pre[0] = state[0]
+                        parts.append(pre)
+                        groups.append(np.full(len(pre), j))
+                        keep.append(np.zeros(len(pre), dtype=bool))
+                    parts.append(x[a:b])
+                    groups.append(np.full(b - a, j))
+                    keep.append(np.ones(b - a, dtype=bool))
+                values = np.concatenate(parts)
+                gid = np.concatenate(groups)
+                mask = np.concatenate(keep)
+                e = pd.Series(values).groupby(gid, sort=False).ewm(span=span, adjust=False).mean()
+                e = e.droplevel(0).sort_index().to_numpy()[mask]
                 out[name] = e
+                states[name] = init
 
             # Carry the state of the batch's last series into the next batch.
-            last_start = starts[-1]
-            tail = x[last_start:]
+            a = starts[-1]
+            tail = x[a:]
             observed = np.flatnonzero(~np.isnan(tail))
             for name in spans:
                 e_last = out[name][-1]
                 if observed.size:
                     gap = int(len(tail) - 1 - observed[-1])
                 else:
-                    prior = carry.get(name, (np.nan, 0)) if continues and last_start == 0 else (np.nan, 0)
-                    gap = prior[1] + len(tail) if not np.isnan(prior[0]) else 0
+                    e_init, g_init = states[name][-1]
+                    gap = g_init + len(tail) if not np.isnan(e_init) else 0
                 carry[name] = (e_last, gap)
             current = key_list[-1]
             last_pos = pos[-1]
 
-            result = pdf.copy()
+            result = pdf.drop(columns=drop) if drop else pdf.copy()
             for name in spans:
                 e = out[name]
                 result[name] = pd.array(np.where(np.isnan(e), None, e), dtype="Float64")
@@ -122,15 +146,22 @@ def with_ema(
     position: str,
     value: str,
     spans: dict[str, int],
+    seeds: dict[str, str] | None = None,
+    seed_gap: str | None = None,
 ) -> DataFrame:
     """Add one EMA column per entry of ``spans`` ({name: span}).
 
     ``df`` must come partitioned by ``keys`` and sorted by ``keys`` then
     ``position`` within each partition, as the output of a series window
-    is; the function checks this while it runs.
+    is; the function checks this while it runs. ``seeds`` ({name: column})
+    and ``seed_gap`` optionally give each series a starting state (the
+    average before its first row and the missing values since); these
+    columns are dropped from the output.
     """
+    drop = (list(seeds.values()) + [seed_gap]) if seeds else []
     schema = T.StructType(
-        list(df.schema.fields) + [T.StructField(name, T.DoubleType()) for name in spans]
+        [f for f in df.schema.fields if f.name not in drop]
+        + [T.StructField(name, T.DoubleType()) for name in spans]
     )
-    fn = _ema_stream(list(keys), position, value, dict(spans))
+    fn = _ema_stream(list(keys), position, value, dict(spans), dict(seeds) if seeds else None, seed_gap, drop)
     return df.mapInPandas(fn, schema)

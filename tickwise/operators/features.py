@@ -15,13 +15,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import INF, forward_fill, rolling, safe_div
+from tickwise.functions.columns import CARRY_PREFIX, INF, forward_fill, rolling, safe_div
 from tickwise.functions.schema import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
 from tickwise.operators.ema import with_ema
 from tickwise.operators.series import DEFAULT_KEYS, keyed, series_window
+from tickwise.operators.split_series import (
+    BLOCK,
+    BLOCK_ROWS,
+    HALO,
+    HALO_ROWS,
+    block_carries,
+    block_states,
+    block_summaries,
+    numbered_by_day,
+    with_blocks,
+)
+from tickwise.sources.storage import materialize
 
 SERIES_ID = ["ticker", "position", "date", "bdi_code", "market"]
 
@@ -78,14 +90,25 @@ def price_ratios(history: DataFrame) -> DataFrame:
 # --- windowed features ---------------------------------------------------
 
 
+def _filled(df: DataFrame, column: str, w: WindowSpec) -> Column:
+    """Forward-filled ``column``; a ``_carry_<column>`` column, when present, fills
+    what lies before the first value of a window partition (used when a series is
+    split into blocks)."""
+    filled = forward_fill(F.col(column), w)
+    carry = CARRY_PREFIX + column
+    return F.coalesce(filled, F.col(carry)) if carry in df.columns else filled
+
+
 def _base(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = series_window(keys)
     return keyed(history).withColumn("position", F.row_number().over(w).cast("long"))
 
 
-def add_return_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def add_return_features(
+    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
+) -> DataFrame:
     """daily_return, its 5-row deviation, and the 5-row price momentum."""
-    w = series_window(keys)
+    w = spec if spec is not None else series_window(keys)
     c5 = F.lag("close", 5).over(w)
     return df.withColumn("daily_return", daily_return()).withColumns(
         {
@@ -95,9 +118,11 @@ def add_return_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
     )
 
 
-def add_trend_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def add_trend_features(
+    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
+) -> DataFrame:
     """10-row mean, upper Bollinger band and 20-row high breakout flag."""
-    w = series_window(keys)
+    w = spec if spec is not None else series_window(keys)
     close = F.col("close")
     high_20 = rolling(F.max, F.col("high"), 20, w)
     return df.withColumns(
@@ -110,9 +135,11 @@ def add_trend_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Dat
     )
 
 
-def add_oscillator_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def add_oscillator_features(
+    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
+) -> DataFrame:
     """RSI from simple 14-row means of gains and losses, and the 14-row stochastic."""
-    w = series_window(keys)
+    w = spec if spec is not None else series_window(keys)
     close = F.col("close")
     d = close - F.lag("close", 1).over(w)
     gain = F.when(d > 0, d).otherwise(F.lit(0.0))
@@ -129,10 +156,12 @@ def add_oscillator_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -
     )
 
 
-def add_volume_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def add_volume_features(
+    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
+) -> DataFrame:
     """Change of the forward-filled volume against the previous row; 10-row mean."""
-    w = series_window(keys)
-    out = df.withColumn("_v", forward_fill(F.col("volume"), w))
+    w = spec if spec is not None else series_window(keys)
+    out = df.withColumn("_v", _filled(df, "volume", w))
     v_prev = F.lag("_v", 1).over(w)
     return out.withColumns(
         {
@@ -142,10 +171,12 @@ def add_volume_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
     ).drop("_v")
 
 
-def add_close_return_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def add_close_return_features(
+    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
+) -> DataFrame:
     """Opt-in close-to-close return, log return and the 5-row deviation of returns."""
-    w = series_window(keys)
-    out = df.withColumn("_c", forward_fill(F.col("close"), w))
+    w = spec if spec is not None else series_window(keys)
+    out = df.withColumn("_c", _filled(df, "close", w))
     ratio = safe_div(F.col("close"), F.lag("close", 1).over(w))
     log_return = (
         F.when(ratio == 0, F.lit(-INF)).when(ratio > 0, F.ln(ratio)).otherwise(F.lit(None))
@@ -161,9 +192,11 @@ def add_close_return_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS)
     ).drop("_c")
 
 
-def add_moving_average_features(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def add_moving_average_features(
+    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
+) -> DataFrame:
     """Opt-in 5-row close mean, its gap to the 10-row mean, 5-row volume mean, lags."""
-    w = series_window(keys)
+    w = spec if spec is not None else series_window(keys)
     close = F.col("close")
     ma_5 = rolling(F.avg, close, 5, w)
     return df.withColumns(
@@ -249,29 +282,78 @@ def breakout_watch(history: DataFrame) -> DataFrame:
 # --- the feature table ------------------------------------------------------
 
 
+EMA_SPANS = {"ema_12": 12, "ema_26": 26}
+HOT_BROADCAST_ROWS = 100_000
+
+
+def _window_pass(base: DataFrame, keys: list[str], spec: WindowSpec | None, market_column: str) -> DataFrame:
+    out = base.withColumns(quote_flag_columns(market_column))
+    out = add_return_features(out, keys, spec)
+    out = add_trend_features(out, keys, spec)
+    out = add_oscillator_features(out, keys, spec)
+    return add_volume_features(out, keys, spec)
+
+
+def _published(keys: list[str]) -> list[str]:
+    ident = list(dict.fromkeys(keys + ["position", "date", "ticker", "company", "close"]))
+    return ident + [c for c in FEATURE_COLUMNS if c != "macd"]
+
+
+def _single_feature_rows(rows: DataFrame, keys: list[str], market_column: str) -> DataFrame:
+    base = rows.withColumn("position", F.row_number().over(series_window(keys)).cast("long"))
+    out = _window_pass(base, keys, None, market_column).select(*_published(keys))
+    return add_ema(out, keys).drop("ema_12", "ema_26")
+
+
+def _split_feature_rows(rows: DataFrame, keys: list[str], market_column: str, block_rows: int) -> DataFrame:
+    numbered = numbered_by_day(rows, keys)
+    carries = block_carries(numbered, keys, block_rows, ["volume"])
+    tagged = with_blocks(numbered, block_rows).join(carries, [*keys, BLOCK], "left")
+    spec = Window.partitionBy(*keys, BLOCK).orderBy("position")
+    out = _window_pass(tagged, keys, spec, market_column).filter(~F.col(HALO))
+    out = materialize(out.select(*_published(keys), BLOCK))
+    out = out.repartition(*keys, BLOCK).sortWithinPartitions(*keys, BLOCK, "position")
+    states = materialize(block_states(block_summaries(out, keys, EMA_SPANS), keys, EMA_SPANS))
+    small = states.count() <= HOT_BROADCAST_ROWS
+    seeded = out.join(F.broadcast(states) if small else states, [*keys, BLOCK], "left")
+    seeded = seeded.sortWithinPartitions(*keys, BLOCK, "position")
+    seeds = {name: f"_seed_{name}" for name in EMA_SPANS}
+    out = with_ema(seeded, [*keys, BLOCK], "position", "close", EMA_SPANS, seeds, "_seed_gap")
+    out = out.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
+    return out.drop("ema_12", "ema_26", BLOCK)
+
+
 def feature_rows(
-    history: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, market_column: str = "market"
+    history: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    market_column: str = "market",
+    split_rows: int | None = BLOCK_ROWS,
 ) -> DataFrame:
     """All 16 features for every keyed row, before incomplete rows are dropped.
 
-    Keeps ``keys``, ``position``, ``date``, ``ticker`` and ``company``. The
-    window features are computed first and the EMA streams over their sorted
-    output, so the plan has one exchange on ``keys`` and one sort.
+    Keeps ``keys``, ``position``, ``date``, ``ticker`` and ``company``. Series
+    of up to ``split_rows`` rows take the plain plan: one exchange on ``keys``,
+    one sort, stacked windows, and the EMA streaming over their sorted output.
+    Longer series (found with a cheap count per key) are cut into blocks of
+    ``split_rows`` rows that run in parallel (see
+    :mod:`tickwise.operators.split_series`); ``None`` turns the check off, for
+    inputs whose series are known to be short.
     """
     keys = list(keys)
-    w = series_window(keys)
-    base = keyed(history).withColumn("position", F.row_number().over(w).cast("long"))
-    flags = quote_flag_columns(market_column)
-    out = base.withColumns(flags)
-    out = add_return_features(out, keys)
-    out = add_trend_features(out, keys)
-    out = add_oscillator_features(out, keys)
-    out = add_volume_features(out, keys)
-    ident = list(dict.fromkeys(keys + ["position", "date", "ticker", "company", "close"]))
-    window_cols = [c for c in FEATURE_COLUMNS if c != "macd"]
-    out = out.select(*ident, *window_cols)
-    out = add_ema(out, keys)
-    return out.drop("ema_12", "ema_26")
+    rows = keyed(history)
+    if split_rows is None:
+        return _single_feature_rows(rows, keys, market_column)
+    if split_rows <= HALO_ROWS:
+        raise ValueError(f"split_rows must exceed {HALO_ROWS}")
+    hot = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > split_rows)
+    hot = hot.select(*keys)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return _single_feature_rows(rows, keys, market_column)
+    hot = F.broadcast(hot) if n_hot <= HOT_BROADCAST_ROWS else hot
+    normal = _single_feature_rows(rows.join(hot, keys, "left_anti"), keys, market_column)
+    split = _split_feature_rows(rows.join(hot, keys, "left_semi"), keys, market_column, split_rows)
+    return normal.unionByName(split.select(*normal.columns))
 
 
 def complete_features(rows: DataFrame) -> DataFrame:

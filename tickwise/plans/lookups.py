@@ -225,7 +225,7 @@ def _features_on_context(
     ranges = context_ranges(hist_t, reqs, days_back, min_rows).filter("has_target")
     rows = _expand(ranges.drop("target_date"), numbered(hist_t))
     rows = rows.select("request_id", *HISTORY_COLUMNS)
-    feats = complete_features(feature_rows(rows, keys=["request_id"]))
+    feats = complete_features(feature_rows(rows, keys=["request_id"], split_rows=None))
     packed = F.struct("date", "company", *FEATURE_COLUMNS)
     best = feats.groupBy("request_id").agg(F.max_by(packed, F.col("position")).alias("row"))
     best = best.select("request_id", *[F.col("row").getField(c).alias(c) for c in ["date", "company", *FEATURE_COLUMNS]])
