@@ -4,19 +4,33 @@ import pytest
 
 from tests.frames import assert_same_rows, data_dir
 from tickwise import jobs
-from tickwise.operators.features import feature_rows
+from tickwise.operators import features as fe
+
+FAMILIES = [
+    ("feature_rows", ["ticker", "position"]),
+    ("return_features", ["ticker", "position"]),
+    ("trend_features", ["ticker", "position"]),
+    ("oscillator_features", ["ticker", "position"]),
+    ("volume_features", ["ticker", "position"]),
+    ("close_return_features", ["ticker", "position"]),
+    ("moving_average_features", ["ticker", "position"]),
+    ("ema_macd", ["ticker", "position"]),
+    ("breakout_watch", ["ticker"]),
+]
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
-def test_split_plan_matches_single_plan(spark, size):
+@pytest.mark.parametrize("name,key", FAMILIES, ids=[f[0] for f in FAMILIES])
+def test_split_plan_matches_single_plan(spark, size, name, key):
     history = jobs.history(spark, data_dir(size))
-    single = feature_rows(history, split_rows=None).toPandas()
+    job = getattr(fe, name)
+    single = job(history, split_rows=None).toPandas()
     # Blocks of 30 rows: every series of the test data spans several blocks.
-    split = feature_rows(history, split_rows=30)
-    assert_same_rows(split, single, key=["ticker", "position"])
+    split = job(history, split_rows=30)
+    assert_same_rows(split, single, key=key)
 
 
 def test_split_rows_must_exceed_halo(spark):
     history = jobs.history(spark, data_dir("odd"))
     with pytest.raises(ValueError):
-        feature_rows(history, split_rows=10)
+        fe.feature_rows(history, split_rows=10)

@@ -13,7 +13,7 @@ Numeric rules (see :mod:`tickwise.functions.columns`): x / 0 is +-Infinity,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -99,11 +99,6 @@ def _filled(df: DataFrame, column: str, w: WindowSpec) -> Column:
     return F.coalesce(filled, F.col(carry)) if carry in df.columns else filled
 
 
-def _base(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    w = series_window(keys)
-    return keyed(history).withColumn("position", F.row_number().over(w).cast("long"))
-
-
 def add_return_features(
     df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
 ) -> DataFrame:
@@ -225,102 +220,142 @@ def add_ema(
     return out
 
 
-# --- query-shaped families -------------------------------------------------
+# --- series frames: plain plan, or blocks for very long series ---------------
 
+EMA_SPANS = {"ema_12": 12, "ema_26": 26}
+HOT_BROADCAST_ROWS = 100_000
 
-def return_features(history: DataFrame) -> DataFrame:
-    out = add_return_features(_base(history, DEFAULT_KEYS))
-    return out.select(*SERIES_ID, "daily_return", "rolling_volatility_5", "price_momentum_5")
+Family = Callable[[DataFrame, list, WindowSpec | None], DataFrame]
 
 
-def trend_features(history: DataFrame) -> DataFrame:
-    out = add_trend_features(_base(history, DEFAULT_KEYS))
-    return out.select(*SERIES_ID, "moving_avg_10", "bollinger_upper", "high_breakout_20")
+def _single_frame(rows: DataFrame, keys: list[str], families: list[Family], columns: list[str], ema: bool) -> DataFrame:
+    out = rows.withColumn("position", F.row_number().over(series_window(keys)).cast("long"))
+    for family in families:
+        out = family(out, keys, None)
+    out = out.select(*columns)
+    return add_ema(out, keys) if ema else out
 
 
-def oscillator_features(history: DataFrame) -> DataFrame:
-    out = add_oscillator_features(_base(history, DEFAULT_KEYS))
-    return out.select(*SERIES_ID, "rsi_14", "stochastic_14")
+def _split_ema(out: DataFrame, keys: list[str]) -> DataFrame:
+    """EMA over blocks: summarise each block, scan the blocks, run each block seeded."""
+    out = materialize(out)
+    out = out.repartition(*keys, BLOCK).sortWithinPartitions(*keys, BLOCK, "position")
+    states = materialize(block_states(block_summaries(out, keys, EMA_SPANS), keys, EMA_SPANS))
+    small = states.count() <= HOT_BROADCAST_ROWS
+    seeded = out.join(F.broadcast(states) if small else states, [*keys, BLOCK], "left")
+    seeded = seeded.sortWithinPartitions(*keys, BLOCK, "position")
+    seeds = {name: f"_seed_{name}" for name in EMA_SPANS}
+    out = with_ema(seeded, [*keys, BLOCK], "position", "close", EMA_SPANS, seeds, "_seed_gap")
+    return out.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
 
 
-def volume_features(history: DataFrame) -> DataFrame:
-    out = add_volume_features(_base(history, DEFAULT_KEYS))
-    return out.select(*SERIES_ID, "volume_change", "avg_volume_10")
+def _split_frame(
+    rows: DataFrame, keys: list[str], families: list[Family], columns: list[str], ema: bool, block_rows: int
+) -> DataFrame:
+    numbered = numbered_by_day(rows, keys)
+    carries = block_carries(numbered, keys, block_rows, ["volume", "close"])
+    tagged = with_blocks(numbered, block_rows).join(carries, [*keys, BLOCK], "left")
+    spec = Window.partitionBy(*keys, BLOCK).orderBy("position")
+    out = tagged
+    for family in families:
+        out = family(out, keys, spec)
+    out = out.filter(~F.col(HALO)).select(*columns, BLOCK)
+    if ema:
+        out = _split_ema(out, keys)
+    return out.drop(BLOCK)
 
 
-def close_return_features(history: DataFrame) -> DataFrame:
-    out = add_close_return_features(_base(history, DEFAULT_KEYS))
-    return out.select(*SERIES_ID, "close_return", "log_return", "volatility_5")
+def series_frame(
+    history: DataFrame,
+    families: list[Family],
+    columns: list[str],
+    keys: Sequence[str] = DEFAULT_KEYS,
+    ema: bool = False,
+    split_rows: int | None = BLOCK_ROWS,
+) -> DataFrame:
+    """Keyed rows with ``position`` and the given feature families, projected to ``columns``.
 
+    Series of up to ``split_rows`` rows take the plain plan: one exchange on
+    ``keys``, one sort, stacked windows, and (with ``ema``) the EMA streaming
+    over their sorted output. Longer series, found with a cheap count per key,
+    are cut into blocks of ``split_rows`` rows that run in parallel (see
+    :mod:`tickwise.operators.split_series`); ``None`` turns the check off for
+    inputs whose series are known to be short.
+    """
+    keys = list(keys)
+    rows = keyed(history)
+    if split_rows is None:
+        return _single_frame(rows, keys, families, columns, ema)
+    if split_rows <= HALO_ROWS:
+        raise ValueError(f"split_rows must exceed {HALO_ROWS}")
+    hot = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > split_rows)
+    hot = hot.select(*keys)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return _single_frame(rows, keys, families, columns, ema)
+    hot = F.broadcast(hot) if n_hot <= HOT_BROADCAST_ROWS else hot
+    plain = _single_frame(rows.join(hot, keys, "left_anti"), keys, families, columns, ema)
+    split = _split_frame(rows.join(hot, keys, "left_semi"), keys, families, columns, ema, split_rows)
+    return plain.unionByName(split.select(*plain.columns))
 
-def moving_average_features(history: DataFrame) -> DataFrame:
-    out = add_moving_average_features(_base(history, DEFAULT_KEYS))
-    return out.select(
-        *SERIES_ID, "ma_5", "momentum", "volume_5ma", "close_lag1", "volume_lag1"
-    )
 
+# --- query-shaped families -------------------------------------------------
 
-def ema_macd(history: DataFrame) -> DataFrame:
-    out = add_ema(_base(history, DEFAULT_KEYS).select(*SERIES_ID, "close"))
-    return out.select(*SERIES_ID, "ema_12", "ema_26", "macd")
 
+def return_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
+    cols = [*SERIES_ID, "daily_return", "rolling_volatility_5", "price_momentum_5"]
+    return series_frame(history, [add_return_features], cols, split_rows=split_rows)
 
-def breakout_watch(history: DataFrame) -> DataFrame:
-    """Newest row of each ticker with its 20-row breakout flag and 10-row mean.
 
-    The last row is found in the same window pass (no following row), so the
-    job sorts the series once.
-    """
-    w = series_window(DEFAULT_KEYS)
-    out = add_trend_features(_base(history, DEFAULT_KEYS))
-    out = out.withColumn("_last", F.lead(F.lit(1), 1).over(w).isNull())
-    return out.filter("_last").select(
-        "ticker", "date", "close", "high_breakout_20", "moving_avg_10"
-    )
+def trend_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
+    cols = [*SERIES_ID, "moving_avg_10", "bollinger_upper", "high_breakout_20"]
+    return series_frame(history, [add_trend_features], cols, split_rows=split_rows)
 
 
-# --- the feature table ------------------------------------------------------
+def oscillator_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
+    cols = [*SERIES_ID, "rsi_14", "stochastic_14"]
+    return series_frame(history, [add_oscillator_features], cols, split_rows=split_rows)
 
 
-EMA_SPANS = {"ema_12": 12, "ema_26": 26}
-HOT_BROADCAST_ROWS = 100_000
+def volume_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
+    cols = [*SERIES_ID, "volume_change", "avg_volume_10"]
+    return series_frame(history, [add_volume_features], cols, split_rows=split_rows)
 
 
-def _window_pass(base: DataFrame, keys: list[str], spec: WindowSpec | None, market_column: str) -> DataFrame:
-    out = base.withColumns(quote_flag_columns(market_column))
-    out = add_return_features(out, keys, spec)
-    out = add_trend_features(out, keys, spec)
-    out = add_oscillator_features(out, keys, spec)
-    return add_volume_features(out, keys, spec)
+def close_return_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
+    cols = [*SERIES_ID, "close_return", "log_return", "volatility_5"]
+    return series_frame(history, [add_close_return_features], cols, split_rows=split_rows)
 
 
-def _published(keys: list[str]) -> list[str]:
-    ident = list(dict.fromkeys(keys + ["position", "date", "ticker", "company", "close"]))
-    return ident + [c for c in FEATURE_COLUMNS if c != "macd"]
+def moving_average_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
+    cols = [*SERIES_ID, "ma_5", "momentum", "volume_5ma", "close_lag1", "volume_lag1"]
+    return series_frame(history, [add_moving_average_features], cols, split_rows=split_rows)
 
 
-def _single_feature_rows(rows: DataFrame, keys: list[str], market_column: str) -> DataFrame:
-    base = rows.withColumn("position", F.row_number().over(series_window(keys)).cast("long"))
-    out = _window_pass(base, keys, None, market_column).select(*_published(keys))
-    return add_ema(out, keys).drop("ema_12", "ema_26")
+def ema_macd(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
+    out = series_frame(history, [], [*SERIES_ID, "close"], ema=True, split_rows=split_rows)
+    return out.select(*SERIES_ID, "ema_12", "ema_26", "macd")
 
 
-def _split_feature_rows(rows: DataFrame, keys: list[str], market_column: str, block_rows: int) -> DataFrame:
-    numbered = numbered_by_day(rows, keys)
-    carries = block_carries(numbered, keys, block_rows, ["volume"])
-    tagged = with_blocks(numbered, block_rows).join(carries, [*keys, BLOCK], "left")
-    spec = Window.partitionBy(*keys, BLOCK).orderBy("position")
-    out = _window_pass(tagged, keys, spec, market_column).filter(~F.col(HALO))
-    out = materialize(out.select(*_published(keys), BLOCK))
-    out = out.repartition(*keys, BLOCK).sortWithinPartitions(*keys, BLOCK, "position")
-    states = materialize(block_states(block_summaries(out, keys, EMA_SPANS), keys, EMA_SPANS))
-    small = states.count() <= HOT_BROADCAST_ROWS
-    seeded = out.join(F.broadcast(states) if small else states, [*keys, BLOCK], "left")
-    seeded = seeded.sortWithinPartitions(*keys, BLOCK, "position")
-    seeds = {name: f"_seed_{name}" for name in EMA_SPANS}
-    out = with_ema(seeded, [*keys, BLOCK], "position", "close", EMA_SPANS, seeds, "_seed_gap")
-    out = out.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
-    return out.drop("ema_12", "ema_26", BLOCK)
+def breakout_watch(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
+    """Newest row of each ticker with its 20-row breakout flag and 10-row mean.
+
+    The newest row per ticker is a ``max_by`` on position, which combines
+    before any shuffle.
+    """
+    cols = ["ticker", "position", "date", "close", "high_breakout_20", "moving_avg_10"]
+    rows = series_frame(history, [add_trend_features], cols, split_rows=split_rows)
+    packed = F.struct("date", "close", "high_breakout_20", "moving_avg_10")
+    last = rows.groupBy("ticker").agg(F.max_by(packed, F.col("position")).alias("row"))
+    return last.select("ticker", "row.date", "row.close", "row.high_breakout_20", "row.moving_avg_10")
+
+
+# --- the feature table ------------------------------------------------------
+
+
+def _published(keys: list[str]) -> list[str]:
+    ident = list(dict.fromkeys(keys + ["position", "date", "ticker", "company", "close"]))
+    return ident + [c for c in FEATURE_COLUMNS if c != "macd"]
 
 
 def feature_rows(
@@ -331,29 +366,16 @@ def feature_rows(
 ) -> DataFrame:
     """All 16 features for every keyed row, before incomplete rows are dropped.
 
-    Keeps ``keys``, ``position``, ``date``, ``ticker`` and ``company``. Series
-    of up to ``split_rows`` rows take the plain plan: one exchange on ``keys``,
-    one sort, stacked windows, and the EMA streaming over their sorted output.
-    Longer series (found with a cheap count per key) are cut into blocks of
-    ``split_rows`` rows that run in parallel (see
-    :mod:`tickwise.operators.split_series`); ``None`` turns the check off, for
-    inputs whose series are known to be short.
+    Keeps ``keys``, ``position``, ``date``, ``ticker`` and ``company``; see
+    :func:`series_frame` for the plans and ``split_rows``.
     """
-    keys = list(keys)
-    rows = keyed(history)
-    if split_rows is None:
-        return _single_feature_rows(rows, keys, market_column)
-    if split_rows <= HALO_ROWS:
-        raise ValueError(f"split_rows must exceed {HALO_ROWS}")
-    hot = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > split_rows)
-    hot = hot.select(*keys)
-    n_hot = hot.count()
-    if n_hot == 0:
-        return _single_feature_rows(rows, keys, market_column)
-    hot = F.broadcast(hot) if n_hot <= HOT_BROADCAST_ROWS else hot
-    normal = _single_feature_rows(rows.join(hot, keys, "left_anti"), keys, market_column)
-    split = _split_feature_rows(rows.join(hot, keys, "left_semi"), keys, market_column, split_rows)
-    return normal.unionByName(split.select(*normal.columns))
+
+    def flags(df, _keys, _spec):
+        return df.withColumns(quote_flag_columns(market_column))
+
+    families = [flags, add_return_features, add_trend_features, add_oscillator_features, add_volume_features]
+    out = series_frame(history, families, _published(list(keys)), keys, ema=True, split_rows=split_rows)
+    return out.drop("ema_12", "ema_26")
 
 
 def complete_features(rows: DataFrame) -> DataFrame:
