@@ -38,18 +38,33 @@ BLOCK = "_blk"
 HALO = "_halo"
 
 
-def numbered_by_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``position`` in series order without putting a series in one task."""
+def number_within(
+    rows: DataFrame, keys: Sequence[str], bucket, order, name: str = "position"
+) -> DataFrame:
+    """Number rows 1, 2, ... per ``keys`` in ``order``, without one task per key.
+
+    ``bucket`` is a column that never decreases along ``order`` (a date, or a
+    coarse slice of a rank). Rows are counted per (keys, bucket), the counts
+    are summed over earlier buckets, and a row number inside each
+    (keys, bucket) is added: a key with a huge share of the rows is spread
+    over its buckets.
+    """
     keys = list(keys)
-    day = rows.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    day = day.select(*keys, "date", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = rows.join(day, [*keys, "date"])
+    rows = rows.withColumn("_bucket", bucket)
+    per = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = rows.join(per, [*keys, "_bucket"])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    return joined.withColumn(name, (F.col("_off") + F.row_number().over(within)).cast("long")).drop(
+        "_off", "_bucket"
+    )
+
+
+def numbered_by_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``position`` in series order, counting rows per (key, date)."""
     rest = [F.col(c).asc_nulls_last() for c in SERIES_ORDER if c not in keys and c != "date"]
-    within = Window.partitionBy(*keys, "date").orderBy(*rest)
-    return joined.withColumn(
-        "position", (F.col("_off") + F.row_number().over(within)).cast("long")
-    ).drop("_off")
+    return number_within(rows, keys, F.col("date"), rest)
 
 
 def _block_of(block_rows: int):

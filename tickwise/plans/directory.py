@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import strip
+from tickwise.operators.split_series import number_within
 from tickwise.sources.storage import materialize, shared_dir
 
 DEFAULT_PAGE = 1
@@ -134,11 +135,22 @@ def search_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
     return valid.join(matches, "term").select("request_id", "ticker", "company")
 
 
+RANK_SLICE = 4_096
+
+
 def _term_counts(entries: DataFrame, valid: DataFrame):
-    """Matches ranked per term, their counts, and the size of the whole directory."""
+    """Matches ranked per term, their counts, and the size of the whole directory.
+
+    A match's rank within its term is counted from its global directory rank
+    in slices, so a term that matches a large part of the directory is not
+    ranked by a single task.
+    """
     matches = term_matches(entries, _distinct_terms(valid))
-    w = Window.partitionBy("term").orderBy("ticker", "company")
-    ranked = matches.withColumn("rank", F.row_number().over(w).cast("long"))
+    global_rank = ranked_directory(entries).withColumnRenamed("rank", "_grank")
+    matches = matches.join(global_rank, ["ticker", "company"])
+    ranked = number_within(
+        matches, ["term"], F.floor(F.col("_grank") / RANK_SLICE), [F.col("_grank")], "rank"
+    ).drop("_grank")
     counts = matches.groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
     total = entries.agg(F.count(F.lit(1)).alias("all_count"))
     return ranked, counts, total

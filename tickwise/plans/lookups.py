@@ -6,11 +6,12 @@ query per request, every job here handles the whole request table at once:
 1. Requests are normalised (trimmed of blanks and tabs, upper-cased) and
    de-duplicated by ``request_id``.
 2. Only the requested tickers' history is read further (a semi-join).
-3. Each requested series is numbered once in series order, and the number of
-   stored rows per (ticker, date) is counted.
+3. The number of stored rows per (ticker, date) is counted, and each
+   requested series is numbered in series order from those counts (so a very
+   long series is spread over its sessions, not held by one task).
 4. For each request, the rows it needs form one contiguous run of
    positions; its bounds come from running counts of rows before a date,
-   found by interleaving "probe" rows with the per-date counts in one window.
+   found by placing each distinct probe day among the per-date counts.
 5. The runs are expanded and equi-joined on (ticker, position).
 
 The work thus grows with the rows the requests need, not with
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from tickwise.functions.columns import normalise_ticker, strip
 from tickwise.functions.schema import FEATURE_COLUMNS, HISTORY_COLUMNS
 from tickwise.operators.features import complete_features, feature_rows
-from tickwise.operators.series import order_key, series_window
+from tickwise.operators.series import order_key
+from tickwise.operators.split_series import numbered_by_day
 
 BROADCAST_LIMIT_ROWS = 1_000_000
 CONTEXT_DAYS = 30
@@ -56,66 +58,57 @@ def requested_history(history: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def numbered(hist_t: DataFrame) -> DataFrame:
-    """Dated rows of each requested series with their position (1 = oldest)."""
-    dated = hist_t.filter(F.col("date").isNotNull())
-    return dated.withColumn("position", F.row_number().over(series_window([_T])).cast("long"))
+    """Dated rows of each requested series with their position (1 = oldest).
+
+    Positions come from per-(ticker, date) counts, so a ticker with a very
+    long history is spread over its sessions instead of one task.
+    """
+    return numbered_by_day(hist_t.filter(F.col("date").isNotNull()), [_T])
 
 
-def rows_before(hist_t: DataFrame, probes: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count stored rows dated before (or up to) each probe date.
+def rows_before(hist_t: DataFrame, days: DataFrame) -> DataFrame:
+    """For each distinct (``_t``, day): stored rows dated before it and up to it.
 
-    ``probes`` has request_id, ``_t``, probe (one of ``names``), probe_date
-    and inclusive (bool). Returns one row per request with one column per
-    probe name holding the count. Per-date counts are pre-aggregated, so the window
-    runs over one row per (ticker, session), not over quotes.
+    Per-date counts are pre-aggregated and each distinct probe day is placed
+    among them once, so the window runs over one row per (ticker, session)
+    however many requests ask about the same day.
     """
     counts = (
         hist_t.filter(F.col("date").isNotNull())
         .groupBy(_T, "date")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            _T,
-            "date",
-            F.lit(1).alias("tie"),
-            "n",
-            F.lit(None).cast("long").alias("request_id"),
-            F.lit(None).cast("string").alias("probe"),
-        )
     )
-    marks = probes.select(
-        _T,
-        F.col("probe_date").alias("date"),
-        F.when(F.col("inclusive"), 2).otherwise(0).alias("tie"),
-        F.lit(0).cast("long").alias("n"),
-        "request_id",
-        "probe",
-    )
-    both = counts.unionByName(marks)
-    w = Window.partitionBy(_T).orderBy("date", "tie").rowsBetween(Window.unboundedPreceding, 0)
-    found = both.withColumn("before", F.sum("n").over(w)).filter(F.col("probe").isNotNull())
-    return found.groupBy("request_id").pivot("probe", list(names)).agg(F.max("before"))
-
-
-def _probe(reqs: DataFrame, name: str, day: Column, inclusive: bool) -> DataFrame:
-    return reqs.select(
-        "request_id",
-        F.col("ticker").alias(_T),
-        F.lit(name).alias("probe"),
-        day.alias("probe_date"),
-        F.lit(inclusive).alias("inclusive"),
+    marks = days.select(_T, "date").distinct()
+    both = counts.select(_T, "date", F.lit(1).alias("tie"), "n").unionByName(
+        marks.select(_T, "date", F.lit(0).alias("tie"), F.lit(0).cast("long").alias("n"))
     )
+    w = Window.partitionBy(_T).orderBy("date", "tie").rowsBetween(Window.unboundedPreceding, -1)
+    lt = both.withColumn("lt", F.coalesce(F.sum("n").over(w), F.lit(0))).filter(F.col("tie") == 0)
+    lt = lt.select(_T, "date", "lt")
+    on_day = counts.select(_T, "date", F.col("n").alias("_same"))
+    out = lt.join(on_day, [_T, "date"], "left")
+    return out.select(_T, "date", "lt", (F.col("lt") + F.coalesce(F.col("_same"), F.lit(0))).alias("le"))
 
 
 def _bounds(hist_t: DataFrame, reqs: DataFrame, probes: dict[str, tuple[Column, bool]]) -> DataFrame:
-    parts = [_probe(reqs, n, d, inc) for n, (d, inc) in probes.items()]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    counts = rows_before(hist_t, allp, list(probes))
-    out = reqs.join(counts, "request_id", "left")
-    for n in probes:
-        out = out.withColumn(n, F.coalesce(F.col(n), F.lit(0)).cast("long"))
-    return out
+    """Add one count per named probe: rows before (or up to, if inclusive) its day."""
+    out = reqs
+    for name, (day, _) in probes.items():
+        out = out.withColumn(f"_d_{name}", day)
+    days = None
+    for name in probes:
+        part = out.select(F.col("ticker").alias(_T), F.col(f"_d_{name}").alias("date"))
+        days = part if days is None else days.unionByName(part)
+    counts = rows_before(hist_t, days)
+    for name, (_, inclusive) in probes.items():
+        found = counts.select(
+            F.col(_T).alias("_pt"),
+            F.col("date").alias("_pd"),
+            F.col("le" if inclusive else "lt").alias(name),
+        )
+        out = out.join(found, (out["ticker"] == found["_pt"]) & (out[f"_d_{name}"] == found["_pd"]), "left")
+        out = out.drop("_pt", "_pd").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
+    return out.drop(*[f"_d_{n}" for n in probes])
 
 
 def _expand(ranges: DataFrame, numbered_hist: DataFrame) -> DataFrame:
