@@ -302,3 +302,32 @@ def test_ema_refuses_unsorted_input(spark):
     df = spark.createDataFrame([("A", 2, 1.0), ("A", 1, 2.0)], "ticker string, position long, close double")
     with pytest.raises(Exception, match="increasing"):
         with_ema(df.coalesce(1), ["ticker"], "position", "close", {"e": 3}).collect()
+
+
+def test_daily_update_refuses_empty_session(spark):
+    from tickwise.plans.ingest import daily_update
+    from tickwise.sources.storage import path_exists
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    archives = spark.read.parquet(os.path.join(folder, "quote_archives.parquet"))
+    table = fresh_path(spark, "history-test")
+    with pytest.raises(ValueError, match="no quote rows"):
+        daily_update(spark, archives, dt.date(2031, 1, 2), table, fresh_path(spark, "quarantine-test"))
+    assert not path_exists(spark, table)
+
+
+def test_ingest_quarantines_unusable_archives(spark):
+    from tickwise.plans.ingest import ingest_archives
+
+    good = _zip([("C.TXT", LINE.encode("latin-1"))])
+    bad = good[:40]
+    archives = spark.createDataFrame(
+        [("l/10032025.zip", dt.datetime(2025, 3, 11, 21, 0), len(good), good),
+         ("l/11032025.zip", dt.datetime(2025, 3, 12, 21, 0), len(bad), bad)],
+        "path string, modification_time timestamp, length long, content binary",
+    )
+    table, quarantine = fresh_path(spark, "history-test"), fresh_path(spark, "quarantine-test")
+    report = ingest_archives(spark, archives, table, quarantine)
+    assert report.quarantined == 1 and report.stats.total_records == 1
+    rows = spark.read.parquet(quarantine).collect()
+    assert [r["path"] for r in rows] == ["l/11032025.zip"] and "ZIP" in rows[0]["reason"]
