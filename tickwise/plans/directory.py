@@ -11,9 +11,9 @@ Paging many requests without pairing every request with every entry:
   page's rank range is expanded (at most 100 values) and equi-joined.
 * A search term matches an entry when the upper-cased ticker or company
   contains it literally. Each distinct term (at least 3 characters) is joined
-  to the entries holding its first trigram, through a trigram index of the
+  to the entries holding its rarest trigram, through a trigram index of the
   entries, and the candidates are then checked with ``contains``. This is
-  exact: an entry containing the term contains its first three characters.
+  exact: an entry containing the term contains every three characters of it.
   Matches are ranked per term, and requests read their page by rank.
 
 Argument checks follow the request handler: page (default 1) must be at
@@ -110,7 +110,13 @@ def _trigrams(text):
 
 
 def term_matches(entries: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, ticker, company) for every entry matching a distinct term."""
+    """(term, ticker, company) for every entry matching a distinct term.
+
+    Each term is joined through its rarest trigram (fewest entries holding
+    it), so a common prefix shared by a large family of tickers does not pull
+    that family in for every term; candidates are then checked with
+    ``contains``. Exact: an entry containing the term holds all its trigrams.
+    """
     up = entries.select(
         "ticker", "company", F.upper("ticker").alias("_ut"), F.upper("company").alias("_uc")
     )
@@ -118,8 +124,11 @@ def term_matches(entries: DataFrame, terms: DataFrame) -> DataFrame:
         up.select("ticker", "company", "_ut", "_uc", _trigrams(F.col("_uc")).alias("_g"))
     )
     index = index.filter(F.length("_g") == 3).distinct()
-    keyed = terms.select("term", F.substring("term", 1, 3).alias("_g"))
-    cand = keyed.join(index, "_g")
+    freq = index.groupBy("_g").agg(F.count(F.lit(1)).alias("_f"))
+    grams = terms.select("term", _trigrams(F.col("term")).alias("_g")).filter(F.length("_g") == 3)
+    grams = grams.join(freq, "_g", "left").withColumn("_f", F.coalesce(F.col("_f"), F.lit(0)))
+    rarest = grams.groupBy("term").agg(F.min_by("_g", F.struct("_f", "_g")).alias("_g"))
+    cand = rarest.join(index, "_g")
     hit = cand.filter(F.col("_ut").contains(F.col("term")) | F.col("_uc").contains(F.col("term")))
     return hit.select("term", "ticker", "company").distinct()
 
