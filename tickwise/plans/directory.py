@@ -148,21 +148,24 @@ RANK_SLICE = 4_096
 
 
 def _term_counts(entries: DataFrame, valid: DataFrame):
-    """Matches ranked per term, their counts, and the size of the whole directory.
+    """Matching entries per distinct term, their counts, and the size of the whole directory."""
+    matches = term_matches(entries, _distinct_terms(valid))
+    counts = matches.groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
+    total = entries.agg(F.count(F.lit(1)).alias("all_count"))
+    return matches, counts, total
+
+
+def _ranked_matches(matches: DataFrame, ranked_entries: DataFrame) -> DataFrame:
+    """Matches with their rank within the term, in (ticker, company) order.
 
-    A match's rank within its term is counted from its global directory rank
-    in slices, so a term that matches a large part of the directory is not
-    ranked by a single task.
+    The rank is counted from the global directory rank in slices, so a term
+    that matches a large part of the directory is not ranked by one task.
     """
-    matches = term_matches(entries, _distinct_terms(valid))
-    global_rank = ranked_directory(entries).withColumnRenamed("rank", "_grank")
+    global_rank = ranked_entries.withColumnRenamed("rank", "_grank")
     matches = matches.join(global_rank, ["ticker", "company"])
-    ranked = number_within(
+    return number_within(
         matches, ["term"], F.floor(F.col("_grank") / RANK_SLICE), [F.col("_grank")], "rank"
     ).drop("_grank")
-    counts = matches.groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
-    total = entries.agg(F.count(F.lit(1)).alias("all_count"))
-    return ranked, counts, total
 
 
 def _with_totals(valid: DataFrame, counts: DataFrame, total: DataFrame) -> DataFrame:
@@ -236,10 +239,12 @@ def list_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
     entries = stored_directory(features)
     checked = validated_requests(requests)
     valid = checked.filter(F.col("error").isNull())
-    ranked_terms, counts, total = _term_counts(entries, valid)
+    matches, counts, total = _term_counts(entries, valid)
     meta = _with_totals(valid, counts, total)
     pages = _page_ranks(meta)
-    no_term = pages.filter(F.col("term").isNull()).join(ranked_directory(entries), "rank")
+    ranked = ranked_directory(entries)
+    ranked_terms = _ranked_matches(matches, ranked)
+    no_term = pages.filter(F.col("term").isNull()).join(ranked, "rank")
     with_term = pages.filter(F.col("term").isNotNull()).join(ranked_terms, ["term", "rank"])
     rows = no_term.unionByName(with_term).withColumn(
         "position", (F.col("rank") - F.col("_lo") + 1).cast("int")
