@@ -331,3 +331,28 @@ def test_ingest_quarantines_unusable_archives(spark):
     assert report.quarantined == 1 and report.stats.total_records == 1
     rows = spark.read.parquet(quarantine).collect()
     assert [r["path"] for r in rows] == ["l/11032025.zip"] and "ZIP" in rows[0]["reason"]
+
+
+def test_small_column_operators(spark):
+    from tickwise.operators.series import append_quotes
+    from tickwise.plans.validation import add_one_hot_columns, default_market, one_hot_vocabulary
+    from tickwise.sources.fixed_width import coerce_numeric, parse_trade_date, scale_implied_decimals
+
+    df = spark.createDataFrame(
+        [("20250230", "0001025", "12*4", "ON      NM", None), ("20250310", "", "7", "PN", "030")],
+        "d string, cents string, n string, type string, market string",
+    )
+    row = df.select(
+        parse_trade_date(F.col("d")).alias("d"), scale_implied_decimals(F.col("cents")).alias("c"),
+        coerce_numeric(F.col("n")).alias("n"),
+    ).collect()
+    assert (row[0]["d"], row[0]["c"], row[0]["n"]) == (None, 10.25, None)
+    assert (row[1]["d"], row[1]["c"], row[1]["n"]) == (dt.date(2025, 3, 10), None, 7)
+    assert [r["market"] for r in default_market(df).orderBy("d").collect()] == ["000", "030"]
+    assert default_market(df.drop("market")).select("market").distinct().collect()[0]["market"] == "000"
+    hist = df.withColumn("currency", F.lit("R$"))
+    hot = add_one_hot_columns(hist, one_hot_vocabulary(hist)).orderBy("d").collect()
+    assert hot[0]["type_ON      NM"] == 1 and hot[0]["type_PN"] == 0 and hot[0]["market_030"] == 0
+    assert hot[1]["market_030"] == 1 and hot[1]["currency_R$"] == 1
+    both = append_quotes(df.select("d", "n"), df.select("d", "type"))
+    assert both.count() == 4 and both.columns == ["d", "n", "type"]

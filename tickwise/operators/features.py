@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.columns import CARRY_PREFIX, INF, forward_fill, rolling, safe_div
 from tickwise.functions.schema import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
 from tickwise.operators.ema import with_ema
-from tickwise.operators.series import DEFAULT_KEYS, keyed, series_window
+from tickwise.operators.series import DEFAULT_KEYS, keyed, numbered_by_day, series_window
 from tickwise.operators.split_series import (
     BLOCK,
     BLOCK_ROWS,
@@ -30,7 +30,6 @@ from tickwise.operators.split_series import (
     block_carries,
     block_states,
     block_summaries,
-    numbered_by_day,
     with_blocks,
 )
 from tickwise.sources.storage import materialize

@@ -59,9 +59,42 @@ def with_positions(
     return df.withColumn(name, F.row_number().over(series_window(keys)).cast("long"))
 
 
+def number_within(
+    rows: DataFrame, keys: Sequence[str], bucket, order, name: str = "position"
+) -> DataFrame:
+    """Number rows 1, 2, ... per ``keys`` in ``order``, without one task per key.
+
+    ``bucket`` is a column that never decreases along ``order`` (a date, or a
+    coarse slice of a rank). Rows are counted per (keys, bucket), the counts
+    are summed over earlier buckets, and a row number inside each
+    (keys, bucket) is added: a key with a huge share of the rows is spread
+    over its buckets.
+    """
+    keys = list(keys)
+    rows = rows.withColumn("_bucket", bucket)
+    per = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = rows.join(per, [*keys, "_bucket"])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    return joined.withColumn(name, (F.col("_off") + F.row_number().over(within)).cast("long")).drop(
+        "_off", "_bucket"
+    )
+
+
+def numbered_by_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``position`` in series order, counting rows per (key, date)."""
+    rest = [F.col(c).asc_nulls_last() for c in SERIES_ORDER if c not in keys and c != "date"]
+    return number_within(rows, keys, F.col("date"), rest)
+
+
 def series_positions(history: DataFrame) -> DataFrame:
-    """Every keyed quote with its position in the ticker's series."""
-    out = with_positions(keyed(history))
+    """Every keyed quote with its position in the ticker's series.
+
+    Counted per (ticker, date), so a ticker with a huge share of the rows is
+    numbered by many tasks.
+    """
+    out = numbered_by_day(keyed(history), DEFAULT_KEYS)
     return out.select("ticker", "position", "date", "bdi_code", "market", "close")
 
 
@@ -79,3 +112,11 @@ def latest_rows(
     packed = F.struct(*[F.col(c) for c in columns]).alias("row")
     latest = rows.groupBy(*keys).agg(F.max_by(packed, order_key()).alias("row"))
     return latest.select(*[F.col("row").getField(c).alias(c) for c in columns])
+
+
+def append_quotes(*frames: DataFrame) -> DataFrame:
+    """Stack quote frames by column name; missing columns are NULL, repeats stay."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

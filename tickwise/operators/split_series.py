@@ -5,7 +5,8 @@ with a very large share of the rows that one task would run for hours, so
 such series are cut into blocks of ``block_rows`` rows that run in parallel,
 with exact results:
 
-1. Positions come from per-(ticker, date) row counts (a partial aggregate),
+1. Positions come from per-(ticker, date) row counts (a partial aggregate,
+   see :func:`tickwise.operators.series.numbered_by_day`),
    their running sum over dates, and a row number inside each (ticker, date);
    the busy ticker is thus spread over its sessions.
 2. Each block also receives the last ``HALO_ROWS`` rows of the block before
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.columns import CARRY_PREFIX
-from tickwise.operators.series import SERIES_ORDER
 
 BLOCK_ROWS = 1_000_000
 # Earlier rows any bounded window feature reads (20-row windows).
@@ -38,35 +38,6 @@ BLOCK = "_blk"
 HALO = "_halo"
 
 
-def number_within(
-    rows: DataFrame, keys: Sequence[str], bucket, order, name: str = "position"
-) -> DataFrame:
-    """Number rows 1, 2, ... per ``keys`` in ``order``, without one task per key.
-
-    ``bucket`` is a column that never decreases along ``order`` (a date, or a
-    coarse slice of a rank). Rows are counted per (keys, bucket), the counts
-    are summed over earlier buckets, and a row number inside each
-    (keys, bucket) is added: a key with a huge share of the rows is spread
-    over its buckets.
-    """
-    keys = list(keys)
-    rows = rows.withColumn("_bucket", bucket)
-    per = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = rows.join(per, [*keys, "_bucket"])
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    return joined.withColumn(name, (F.col("_off") + F.row_number().over(within)).cast("long")).drop(
-        "_off", "_bucket"
-    )
-
-
-def numbered_by_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``position`` in series order, counting rows per (key, date)."""
-    rest = [F.col(c).asc_nulls_last() for c in SERIES_ORDER if c not in keys and c != "date"]
-    return number_within(rows, keys, F.col("date"), rest)
-
-
 def _block_of(block_rows: int):
     return F.floor((F.col("position") - 1) / F.lit(block_rows)).cast("long")
 

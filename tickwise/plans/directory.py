@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import strip
-from tickwise.operators.split_series import number_within
+from tickwise.operators.series import number_within
 from tickwise.sources.storage import materialize, shared_dir
 
 DEFAULT_PAGE = 1

@@ -29,7 +29,7 @@ from tickwise.functions.columns import normalise_ticker, strip
 from tickwise.functions.schema import FEATURE_COLUMNS, HISTORY_COLUMNS
 from tickwise.operators.features import complete_features, feature_rows
 from tickwise.operators.series import order_key
-from tickwise.operators.split_series import numbered_by_day
+from tickwise.operators.series import numbered_by_day
 
 BROADCAST_LIMIT_ROWS = 1_000_000
 CONTEXT_DAYS = 30

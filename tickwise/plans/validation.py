@@ -122,3 +122,24 @@ def session_quotes(history: DataFrame, session: dt.date, exclude: bool = False)
     d = F.lit(session).cast("date")
     cond = (F.col("date") != d) if exclude else (F.col("date") == d)
     return history.filter(cond).select(*HISTORY_COLUMNS)
+
+
+def default_market(df: DataFrame, fill: str = "000") -> DataFrame:
+    """``market`` with NULLs set to ``fill``; the column is added when absent."""
+    if "market" not in df.columns:
+        return df.withColumn("market", F.lit(fill))
+    return df.withColumn("market", F.coalesce(F.col("market"), F.lit(fill)))
+
+
+def add_one_hot_columns(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add one 0/1 column per row of ``vocabulary`` (from :func:`one_hot_vocabulary`).
+
+    The vocabulary holds fewer than 20 values per column by construction, so it
+    is collected; each indicator compares its column with the value exactly
+    (NULL gives 0). Names may hold spaces or '$'; select them with backticks.
+    """
+    cols = {}
+    for row in vocabulary.select("column_name", "value", "indicator").orderBy("column_name", "value").collect():
+        match = F.col(row["column_name"]).eqNullSafe(F.lit(row["value"]))
+        cols[row["indicator"]] = F.when(match, 1).otherwise(0).cast("int")
+    return df.withColumns(cols) if cols else df

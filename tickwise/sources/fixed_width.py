@@ -40,17 +40,32 @@ def is_quote_line(value: Column) -> Column:
     return F.substring(value, 3, 8).rlike(r"^[0-9]{8}$")
 
 
+def parse_trade_date(text: Column) -> Column:
+    """A yyyyMMdd text as a date; an impossible date is NULL (the row stays)."""
+    return F.try_to_date(text, "yyyyMMdd")
+
+
+def coerce_numeric(text: Column, type_: str = "long") -> Column:
+    """Digits as a number of ``type_``; anything else (letters, signs, '*') is NULL."""
+    return F.when(text.rlike(_DIGITS), text.cast("long").cast(type_))
+
+
+def scale_implied_decimals(text: Column, places: int = 2) -> Column:
+    """Digits with ``places`` implied decimals (cents) as a double; junk is NULL."""
+    return coerce_numeric(text, "double") / (10**places)
+
+
 def field_columns(value: Column) -> list[Column]:
     """The 18 history columns cut from a line, typed as in ``HISTORY_SCHEMA``."""
     cols = []
     for name, start, end in QUOTE_LINE_LAYOUT:
         text = raw_field(value, start, end)
         if name == "date":
-            col = F.try_to_date(text, "yyyyMMdd")
+            col = parse_trade_date(text)
         elif name in CENT_FIELDS:
-            col = F.when(text.rlike(_DIGITS), text.cast("long").cast("double") / 100)
+            col = scale_implied_decimals(text)
         elif name in COUNT_FIELDS:
-            col = F.when(text.rlike(_DIGITS), text.cast("long"))
+            col = coerce_numeric(text)
         else:
             col = text
         cols.append(col.alias(name))
@@ -81,9 +96,12 @@ def read_quote_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 __all__ = [
     "HISTORY_COLUMNS",
+    "coerce_numeric",
     "field_columns",
     "is_quote_line",
     "parse_quote_lines",
+    "parse_trade_date",
     "raw_field",
     "read_quote_files",
+    "scale_implied_decimals",
 ]
