@@ -167,3 +167,26 @@ def test_list_assets(spark, size):
             "total_pages", "has_next", "has_prev", "search_term", "error"]
     got = jobs.list_assets(spark, folder)
     assert_same_rows(got, _rows_frame(expected, cols), key=["request_id", "position"])
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_daily_update(spark, size):
+    import datetime as dt
+
+    folder = data_dir(size)
+    hol = _table(folder, "holidays")
+    closed = {d for d, s in zip(hol["date"], hol["scope"]) if s in ("national", "exchange")}
+    session = dt.date(2025, 4, 24) - dt.timedelta(days=1)
+    while session.weekday() >= 5 or session in closed:
+        session -= dt.timedelta(days=1)
+    archives = _table(folder, "quote_archives")
+    stem = session.strftime("%d%m%Y")
+    todays = archives[[p.rsplit("/", 1)[-1].startswith(stem) for p in archives["path"]]]
+    loaded = len(brute.archive_rows(todays))
+    rows = brute.apply_archives(_history(folder), todays)
+    dates = [r["date"] for r in rows if r["date"] is not None]
+    expected = pd.DataFrame(
+        [[session, loaded, len(rows), min(dates), max(dates)]],
+        columns=["session_date", "rows_loaded", "total_records", "earliest", "latest"],
+    )
+    assert_same_rows(jobs.daily_update(spark, folder), expected)

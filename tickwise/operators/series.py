@@ -52,13 +52,6 @@ def keyed(history: DataFrame) -> DataFrame:
     return history.filter(F.col("ticker").isNotNull() & F.col("date").isNotNull())
 
 
-def with_positions(
-    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, name: str = "position"
-) -> DataFrame:
-    """Number rows 1, 2, ... within each series in series order."""
-    return df.withColumn(name, F.row_number().over(series_window(keys)).cast("long"))
-
-
 def number_within(
     rows: DataFrame, keys: Sequence[str], bucket, order, name: str = "position"
 ) -> DataFrame:
