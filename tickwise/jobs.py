@@ -25,6 +25,7 @@ from tickwise.sources.history_table import (
     create_history_table,
     history_stats as _history_stats,
     last_available_date as _last_available_date,
+    merged_history,
     read_history,
 )
 from tickwise.sources.storage import fresh_path
@@ -287,19 +288,23 @@ def quote_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def asset_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch-list features after loading the daily archives."""
-    path = _working_history(spark, folder)
-    ingest.ingest_archives(
-        spark, table(spark, folder, "quote_archives"), path, fresh_path(spark, "quarantine")
-    )
-    return lookups.snapshots(read_history(spark, path), table(spark, folder, "snapshot_requests"))
+    """Watch-list features over the history with the daily archives applied.
+
+    The archives are merged into the history as a DataFrame (the same merge
+    the table load writes), so the look-up reads the current quotes without
+    rewriting any table.
+    """
+    rows = stamped_archive_rows(table(spark, folder, "quote_archives"))
+    current = merged_history(history(spark, folder), rows, ingest.ARCHIVE_ORDER)
+    return lookups.snapshots(current, table(spark, folder, "snapshot_requests"))
 
 
 # --- directory ----------------------------------------------------------------------
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.build_features(history(spark, folder))
+    """Identity of the rows the feature table keeps (the directory's source)."""
+    return feat.listed_rows(history(spark, folder))
 
 
 def distinct_assets(spark: SparkSession, folder: str) -> DataFrame:

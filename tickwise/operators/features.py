@@ -377,6 +377,28 @@ def feature_rows(
     return out.drop("ema_12", "ema_26")
 
 
+def listed_rows(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
+    """(ticker, company) of every row the feature table keeps, without the EMA pass.
+
+    A row with all window features has a finite close of its own (its 10-row
+    mean needs one), so its EMA, and hence its MACD, is always present: the
+    window features alone decide which rows the feature table keeps. Jobs
+    that only need the kept rows' identity (the asset directory) skip the
+    Python stage this way.
+    """
+
+    def flags(df, _keys, _spec):
+        return df.withColumns(quote_flag_columns())
+
+    families = [flags, add_return_features, add_trend_features, add_oscillator_features, add_volume_features]
+    window_cols = [c for c in FEATURE_COLUMNS if c != "macd"]
+    rows = series_frame(history, families, ["ticker", "company", *window_cols], split_rows=split_rows)
+    cond = F.lit(True)
+    for c in window_cols:
+        cond = cond & F.col(c).isNotNull()
+    return rows.filter(cond).select("ticker", "company")
+
+
 def complete_features(rows: DataFrame) -> DataFrame:
     """Rows where none of the 16 features is NULL; infinities count as present."""
     cond = F.lit(True)
