@@ -28,7 +28,7 @@ from tickwise.sources.history_table import (
     merged_history,
     read_history,
 )
-from tickwise.sources.storage import fresh_path
+from tickwise.sources.storage import fresh_path, materialize
 
 ARCHIVE_PERIOD = (dt.date(2025, 4, 1), dt.date(2025, 4, 30))
 CALENDAR_PERIOD = (dt.date(2024, 1, 1), dt.date(2025, 6, 30))
@@ -290,12 +290,12 @@ def quote_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def asset_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Watch-list features over the history with the daily archives applied.
 
-    The archives are merged into the history as a DataFrame (the same merge
-    the table load writes), so the look-up reads the current quotes without
-    rewriting any table.
+    The archives are merged into the history (the same merge the table load
+    writes) and the result is checkpointed once, so the look-up's branches
+    read it without parsing the archives again and no table is rewritten.
     """
     rows = stamped_archive_rows(table(spark, folder, "quote_archives"))
-    current = merged_history(history(spark, folder), rows, ingest.ARCHIVE_ORDER)
+    current = materialize(merged_history(history(spark, folder), rows, ingest.ARCHIVE_ORDER))
     return lookups.snapshots(current, table(spark, folder, "snapshot_requests"))
 
 

@@ -228,9 +228,10 @@ Family = Callable[[DataFrame, list, WindowSpec | None], DataFrame]
 
 
 def _single_frame(rows: DataFrame, keys: list[str], families: list[Family], columns: list[str], ema: bool) -> DataFrame:
-    out = rows.withColumn("position", F.row_number().over(series_window(keys)).cast("long"))
+    spec = series_window(keys)
+    out = rows.withColumn("position", F.row_number().over(spec).cast("long"))
     for family in families:
-        out = family(out, keys, None)
+        out = family(out, keys, spec)
     out = out.select(*columns)
     return add_ema(out, keys) if ema else out
 

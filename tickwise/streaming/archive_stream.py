@@ -87,7 +87,6 @@ def start_archive_ingest(
     writer = (
         stream.writeStream.foreachBatch(_batch_loader(table_path, quarantine_path))
         .option("checkpointLocation", checkpoint)
-        .queryName("archive_ingest")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
