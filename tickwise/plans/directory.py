@@ -237,9 +237,11 @@ def list_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
     a refused request gives one row with only request_id and error set.
     """
     entries = stored_directory(features)
-    checked = validated_requests(requests)
+    checked = materialize(validated_requests(requests))
     valid = checked.filter(F.col("error").isNull())
     matches, counts, total = _term_counts(entries, valid)
+    matches = materialize(matches)
+    counts = matches.groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
     meta = _with_totals(valid, counts, total)
     pages = _page_ranks(meta)
     ranked = ranked_directory(entries)

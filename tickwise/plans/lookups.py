@@ -30,6 +30,7 @@ from tickwise.functions.schema import FEATURE_COLUMNS, HISTORY_COLUMNS
 from tickwise.operators.features import complete_features, feature_rows
 from tickwise.operators.series import order_key
 from tickwise.operators.series import numbered_by_day
+from tickwise.sources.storage import materialize
 
 BROADCAST_LIMIT_ROWS = 1_000_000
 CONTEXT_DAYS = 30
@@ -44,10 +45,14 @@ def _checked_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_ROWS) -> Data
 
 
 def prepare_requests(requests: DataFrame, keep: Sequence[str] = ("target_date",)) -> DataFrame:
-    """One row per request_id with a usable ticker: request_id, ticker, *keep."""
+    """One row per request_id with a usable ticker: request_id, ticker, *keep.
+
+    The result is checkpointed once: every branch of a look-up reads it, and
+    it holds one small row per request.
+    """
     reqs = requests.dropDuplicates(["request_id"])
     reqs = reqs.select("request_id", normalise_ticker(F.col("ticker")).alias("ticker"), *keep)
-    return reqs.filter(F.col("ticker").isNotNull())
+    return materialize(reqs.filter(F.col("ticker").isNotNull()))
 
 
 def requested_history(history: DataFrame, requests: DataFrame) -> DataFrame:
@@ -91,24 +96,32 @@ def rows_before(hist_t: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def _bounds(hist_t: DataFrame, reqs: DataFrame, probes: dict[str, tuple[Column, bool]]) -> DataFrame:
-    """Add one count per named probe: rows before (or up to, if inclusive) its day."""
-    out = reqs
-    for name, (day, _) in probes.items():
-        out = out.withColumn(f"_d_{name}", day)
-    days = None
-    for name in probes:
-        part = out.select(F.col("ticker").alias(_T), F.col(f"_d_{name}").alias("date"))
-        days = part if days is None else days.unionByName(part)
-    counts = rows_before(hist_t, days)
-    for name, (_, inclusive) in probes.items():
-        found = counts.select(
-            F.col(_T).alias("_pt"),
-            F.col("date").alias("_pd"),
-            F.col("le" if inclusive else "lt").alias(name),
+    """Add one count per named probe: rows before (or up to, if inclusive) its day.
+
+    All probes of all requests are resolved with one join to the per-day
+    counts and one pivot back to a row per request.
+    """
+    marks = None
+    for name, (day, inclusive) in probes.items():
+        part = reqs.select(
+            "request_id",
+            F.col("ticker").alias(_T),
+            F.lit(name).alias("probe"),
+            day.alias("date"),
+            F.lit(inclusive).alias("inclusive"),
         )
-        out = out.join(found, (out["ticker"] == found["_pt"]) & (out[f"_d_{name}"] == found["_pd"]), "left")
-        out = out.drop("_pt", "_pd").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
-    return out.drop(*[f"_d_{n}" for n in probes])
+        marks = part if marks is None else marks.unionByName(part)
+    counts = rows_before(hist_t, marks)
+    found = marks.join(counts, [_T, "date"], "left").select(
+        "request_id",
+        "probe",
+        F.coalesce(F.when(F.col("inclusive"), F.col("le")).otherwise(F.col("lt")), F.lit(0)).alias("n"),
+    )
+    per_request = found.groupBy("request_id").pivot("probe", list(probes)).agg(F.first("n"))
+    out = reqs.join(per_request, "request_id", "left")
+    for name in probes:
+        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
+    return out
 
 
 def _expand(ranges: DataFrame, numbered_hist: DataFrame) -> DataFrame:
