@@ -34,3 +34,17 @@ def test_split_rows_must_exceed_halo(spark):
     history = jobs.history(spark, data_dir("odd"))
     with pytest.raises(ValueError):
         fe.feature_rows(history, split_rows=10)
+
+
+def test_bucket_numbering_matches_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.series import number_within
+
+    # Three groups, one holding most rows; buckets of 3 consecutive order values.
+    rows = [("big", i) for i in range(200)] + [("small", i) for i in range(0, 40, 3)] + [("one", 7)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = number_within(df, ["g"], F.floor(F.col("v") / 3), [F.col("v")], "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("v")).cast("long"))
+    assert sorted(got.collect()) == sorted(want.collect())
