@@ -356,3 +356,14 @@ def test_small_column_operators(spark):
     assert hot[1]["market_030"] == 1 and hot[1]["currency_R$"] == 1
     both = append_quotes(df.select("d", "n"), df.select("d", "type"))
     assert both.count() == 4 and both.columns == ["d", "n", "type"]
+
+
+def test_archive_lines_do_not_depend_on_chunk_size(spark):
+    from tickwise.sources.archives import archive_lines
+
+    text = "a\r\nbb\rccc\n\r\n" + LINE + "\r\r\nlast"
+    df = spark.createDataFrame([("x.zip", _zip([("X.TXT", text.encode("latin-1"))]))], "path string, content binary")
+    expected = [(1, "a"), (2, "bb"), (3, "ccc"), (4, ""), (5, LINE), (6, ""), (7, "last")]
+    for size in (1, 2, 3, 7, 1 << 20):
+        got = sorted((r["line_no"], r["value"]) for r in archive_lines(df, chunk_bytes=size).collect())
+        assert got == expected, size

@@ -37,30 +37,32 @@ PROBLEM_SCHEMA = T.StructType(
 
 MEMBER_SUFFIX = ".TXT"
 ENCODING = "latin-1"
-LINES_PER_BATCH = 8_192
+CHUNK_BYTES = 4 << 20
 
 
-def _line_reader(suffix: str, encoding: str, batch: int, stamped: bool):
+def _line_reader(suffix: str, encoding: str, chunk_bytes: int, stamped: bool):
     """Per-task generator of (path, line_no, value[, modification_time]) batches.
 
-    A self-contained closure, so Python workers need no import of this package.
+    The member is read in chunks through an incremental decoder and split at
+    line ends by one regular-expression call per chunk, so no Python loop
+    runs per line. A self-contained closure, so Python workers need no import
+    of this package.
     """
 
     def read(frames):
+        import codecs
         import io
+        import re
         import zipfile
 
+        import numpy as np
         import pandas as pd
 
-        columns = ["path", "line_no", "value"] + (["modification_time"] if stamped else [])
-
-        def flush(buf):
-            return pd.DataFrame(buf, columns=columns)
+        line_end = re.compile(r"\r\n|\n|\r")
 
         for pdf in frames:
             stamps = pdf["modification_time"] if stamped else [None] * len(pdf)
             for path, content, stamp in zip(pdf["path"], pdf["content"], stamps):
-                extra = (stamp,) if stamped else ()
                 if content is None:
                     continue
                 try:
@@ -75,28 +77,42 @@ def _line_reader(suffix: str, encoding: str, batch: int, stamped: bool):
                     # Read the member once to its checksum, so that a member that
                     # breaks off yields no lines at all rather than a prefix.
                     with archive.open(member) as raw:
-                        while raw.read(1 << 20):
+                        while raw.read(chunk_bytes):
                             pass
                 except (zipfile.BadZipFile, OSError, EOFError, ValueError):
                     continue
-                buf = []
-                try:
-                    with archive.open(member) as raw:
-                        text = io.TextIOWrapper(raw, encoding=encoding, newline="")
-                        for no, line in enumerate(text, start=1):
-                            if line.endswith("\r\n"):
-                                line = line[:-2]
-                            elif line.endswith("\n") or line.endswith("\r"):
-                                line = line[:-1]
-                            buf.append((path, no, line) + extra)
-                            if len(buf) >= batch:
-                                yield flush(buf)
-                                buf = []
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                    buf = []
-                    continue
-                if buf:
-                    yield flush(buf)
+                decoder = codecs.getincrementaldecoder(encoding)()
+                carry = ""
+                done = 0
+                with archive.open(member) as raw:
+                    while True:
+                        chunk = raw.read(chunk_bytes)
+                        last = not chunk
+                        text = carry + decoder.decode(chunk, final=last)
+                        held = ""
+                        if not last and text.endswith("\r"):
+                            # A CR at the chunk's end may be the first half of CR LF.
+                            text, held = text[:-1], "\r"
+                        parts = line_end.split(text)
+                        if last:
+                            lines = parts[:-1] if parts and parts[-1] == "" else parts
+                            carry = ""
+                        else:
+                            lines, carry = parts[:-1], parts[-1] + held
+                        if lines:
+                            out = pd.DataFrame(
+                                {
+                                    "path": path,
+                                    "line_no": np.arange(done + 1, done + 1 + len(lines), dtype="int64"),
+                                    "value": lines,
+                                }
+                            )
+                            if stamped:
+                                out["modification_time"] = stamp
+                            done += len(lines)
+                            yield out
+                        if last:
+                            break
 
     return read
 
@@ -139,7 +155,7 @@ def archive_lines(
     archives: DataFrame,
     suffix: str = MEMBER_SUFFIX,
     encoding: str = ENCODING,
-    lines_per_batch: int = LINES_PER_BATCH,
+    chunk_bytes: int = CHUNK_BYTES,
     stamped: bool = False,
 ) -> DataFrame:
     """Every line of each archive's chosen member: (path, line_no, value).
@@ -147,7 +163,7 @@ def archive_lines(
     ``line_no`` is 1-based within the member; lines end at CR LF, LF or CR.
     With ``stamped`` the archive's ``modification_time`` is carried along.
     """
-    fn = _line_reader(suffix, encoding, lines_per_batch, stamped)
+    fn = _line_reader(suffix, encoding, chunk_bytes, stamped)
     schema = LINE_SCHEMA
     cols = ["path", "content"]
     if stamped:
