@@ -118,18 +118,22 @@ def _summariser(keys: list[str], spans: dict[str, int]):
         for pdf in batches:
             if pdf.empty:
                 continue
-            gk = list(zip(*[pdf[k].tolist() for k in keys + [BLOCK]]))
+            n = len(pdf)
+            gk = np.empty(n, dtype=object)
+            gk[:] = list(zip(*[pdf[k].tolist() for k in keys + [BLOCK]]))
             x = pdf["close"].to_numpy(dtype="float64", na_value=np.nan)
+            change = np.ones(n, dtype=bool)
+            if n > 1:
+                change[1:] = gk[1:] != gk[:-1]
+            starts = np.flatnonzero(change)
+            ends = np.append(starts[1:], n)
             out = []
-            start = 0
-            for i in range(1, len(gk) + 1):
-                if i == len(gk) or gk[i] != gk[start]:
-                    if group is not None and gk[start] != group:
-                        out.append(summary(group, buf))
-                        buf = []
-                    group = gk[start]
-                    buf.append(x[start:i])
-                    start = i
+            for a, b in zip(starts, ends):
+                if group is not None and gk[a] != group:
+                    out.append(summary(group, buf))
+                    buf = []
+                group = gk[a]
+                buf.append(x[a:b])
             if out:
                 yield frame(out)
         if group is not None:
