@@ -190,3 +190,26 @@ def test_daily_update(spark, size):
         columns=["session_date", "rows_loaded", "total_records", "earliest", "latest"],
     )
     assert_same_rows(jobs.daily_update(spark, folder), expected)
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_history_gaps(spark, size):
+    import datetime as dt
+
+    folder = data_dir(size)
+    hol = _table(folder, "holidays")
+    closed = {d for d, s in zip(hol["date"], hol["scope"]) if s in ("national", "exchange")}
+    h = _history(folder)
+    seen = {}
+    for t, d in zip(h["ticker"], h["date"]):
+        if t is not None and d is not None:
+            seen.setdefault(t, set()).add(d)
+    expected = []
+    for t, days in seen.items():
+        d = min(days)
+        while d <= max(days):
+            if d.weekday() < 5 and d not in closed and d not in days:
+                expected.append((t, d))
+            d += dt.timedelta(days=1)
+    got = jobs.history_gaps(spark, folder)
+    assert_same_rows(got, pd.DataFrame(expected, columns=["ticker", "session_date"]))

@@ -150,6 +150,11 @@ def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return validation.one_hot_vocabulary(history(spark, folder))
 
 
+def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Open sessions inside each ticker's stored span that have no quote of it."""
+    return validation.history_gaps(history(spark, folder), table(spark, folder, "holidays"))
+
+
 def latest_row(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's newest stored quote."""
     return _latest_rows(history(spark, folder))

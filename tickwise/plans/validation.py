@@ -20,6 +20,7 @@ from tickwise.functions.schema import (
     TRAILER_COUNT_START,
     TRAILER_RECORD_TYPE,
 )
+from tickwise.plans.calendar import with_open_flag
 from tickwise.sources.fixed_width import field_columns, is_quote_line
 
 ONE_HOT_COLUMNS = ("type", "market", "currency")
@@ -143,3 +144,22 @@ def add_one_hot_columns(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
         match = F.col(row["column_name"]).eqNullSafe(F.lit(row["value"]))
         cols[row["indicator"]] = F.when(match, 1).otherwise(0).cast("int")
     return df.withColumns(cols) if cols else df
+
+
+def history_gaps(history: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Open sessions between a ticker's first and last stored date with no quote of it.
+
+    Finds days a load missed. Each ticker's span is expanded to calendar days
+    (work grows with tickers x span, one row per day, never pairs of quotes),
+    closed days are removed with the holiday list, and stored (ticker, date)
+    pairs are removed with an anti-join on the distinct stored days.
+    """
+    dated = history.filter(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+    stored = dated.select("ticker", "date").distinct()
+    spans = stored.groupBy("ticker").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    days = spans.select("ticker", F.explode(F.sequence("_first", "_last")).alias("session_date"))
+    open_days = with_open_flag(days, "session_date", holidays).filter("open").drop("open")
+    missing = open_days.join(
+        stored.withColumnRenamed("date", "session_date"), ["ticker", "session_date"], "left_anti"
+    )
+    return missing.select("ticker", "session_date")
