@@ -213,3 +213,22 @@ def test_history_gaps(spark, size):
             d += dt.timedelta(days=1)
     got = jobs.history_gaps(spark, folder)
     assert_same_rows(got, pd.DataFrame(expected, columns=["ticker", "session_date"]))
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_feature_drift(spark, size):
+    from tickwise.operators.features_sql import FEATURE_TABLE_SQL
+
+    folder = data_dir(size)
+    feats = duckdb_frame(folder, FEATURE_TABLE_SQL)
+    per = {}
+    for rec in feats.to_dict("records"):
+        key = (rec["ticker"], rec["date"].strftime("%Y-%m"))
+        inf = any(isinstance(rec[c], float) and math.isinf(rec[c]) for c in brute.FEATURES)
+        rows, bad = per.get(key, (0, 0))
+        per[key] = (rows + 1, bad + int(inf))
+    expected = pd.DataFrame(
+        [(t, m, r, b, b / r) for (t, m), (r, b) in per.items()],
+        columns=["ticker", "month", "rows", "infinite_rows", "infinite_share"],
+    )
+    assert_same_rows(jobs.feature_drift(spark, folder), expected)

@@ -155,6 +155,11 @@ def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return validation.history_gaps(history(spark, folder), table(spark, folder, "holidays"))
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and month: feature rows and the share holding an infinite value."""
+    return validation.feature_drift(feat.build_features(history(spark, folder)))
+
+
 def latest_row(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's newest stored quote."""
     return _latest_rows(history(spark, folder))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.schema import (
     CENT_FIELDS,
     COUNT_FIELDS,
+    FEATURE_COLUMNS,
     HISTORY_COLUMNS,
     QUOTE_KEY,
     TRAILER_COUNT_LENGTH,
@@ -163,3 +164,22 @@ def history_gaps(history: DataFrame, holidays: DataFrame) -> DataFrame:
         stored.withColumnRenamed("date", "session_date"), ["ticker", "session_date"], "left_anti"
     )
     return missing.select("ticker", "session_date")
+
+
+def feature_drift(features: DataFrame) -> DataFrame:
+    """Per ticker and month of the feature table: rows, rows with an infinite feature, share.
+
+    Infinite features come from zero bids, zero volumes or zero opens in the
+    source rows, so a month with a high share points at bad quotes. One
+    aggregate, combined partially before the shuffle.
+    """
+    inf = F.lit(float("inf"))
+    any_inf = F.lit(False)
+    for c in FEATURE_COLUMNS:
+        any_inf = any_inf | (F.abs(F.col(c).cast("double")) == inf)
+    month = F.date_format(F.col("date"), "yyyy-MM")
+    out = features.groupBy("ticker", month.alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count(F.when(any_inf, 1)).cast("long").alias("infinite_rows"),
+    )
+    return out.withColumn("infinite_share", F.col("infinite_rows") / F.col("rows"))
