@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import components
-from tickwise.llm.prefix_tree import PrefixTree
+from tickwise.llm.prefix_tree import connect
 from tickwise.llm.tables import stored
 from tickwise.llm.words import mix, shingle_sets, word_slices
 
@@ -120,7 +120,7 @@ def _shared(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
     runs = _runs(entries["token"])
     entries["spread"] = np.repeat(np.diff(runs), np.diff(runs))
     entries = entries[entries["spread"] > 1]
-    bucket = mix(entries["set"].view(np.uint64) if entries["set"].flags.c_contiguous else entries["set"].astype(np.uint64)) % np.uint64(buckets)
+    bucket = mix(entries["set"].astype(np.uint64)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     entries, bucket = entries[order], bucket[order]
     runs = _runs(bucket) if len(bucket) else np.zeros(1, int)
@@ -153,11 +153,10 @@ def _tree_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     a, b = [], []
     for _, cell in rows.groupby(["cluster", "low", "high"], sort=False):
         cell = cell.drop_duplicates("set_id").sort_values("set_id")
-        tree, ids = PrefixTree(percent), cell["set_id"].to_numpy()
-        for i, blob in enumerate(cell["tokens"]):
-            for other in tree.add(np.frombuffer(blob, np.uint64).tolist()):
-                a.append(ids[i])
-                b.append(ids[other])
+        ids = cell["set_id"].to_numpy()
+        for i, j in connect([np.frombuffer(t, np.uint64) for t in cell["tokens"]], percent):
+            a.append(ids[i])
+            b.append(ids[j])
     return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
 
 
