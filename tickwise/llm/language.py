@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.llm.words import in_pieces
+
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 24
 SAMPLE_CHARS = 40_000
@@ -196,7 +198,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text: str = "te
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = None
-        for batch in batches:
+        for batch in in_pieces(batches, kept.index(text)):
             parser = parser or Parser(samples)
             labels, scores = parser.predict(batch.column(kept.index(text)).to_pylist())
             yield pa.RecordBatch.from_arrays(

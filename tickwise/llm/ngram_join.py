@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.components import components
 from tickwise.llm.prefix_tree import connect
 from tickwise.llm.tables import stored
-from tickwise.llm.words import mix, shingle_sets, word_slices
+from tickwise.llm.words import in_pieces, mix, shingle_sets, word_slices
 
 LONG_SET = 160
 PART = 0.4
@@ -73,7 +73,7 @@ def _scan(docs: DataFrame, width: int, percent: int, buckets: int, text: str, ke
     names = [key, "text_hash", "set_id", "n_shingles", "bucket", "entries"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, 1):
             sizes, ids, seen, parts = [], [], set(), []
             for tokens in _sets(batch.column(1), width):
                 own = _set_id(tokens)
@@ -164,7 +164,7 @@ def _whole_sets(docs: DataFrame, width: int, text: str) -> DataFrame:
     """``set_id`` and all n-grams (sorted, 8 bytes each) of every text."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, 0):
             found = {_set_id(t): t.tobytes() for t in _sets(batch.column(0), width)}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["set_id", "tokens"]

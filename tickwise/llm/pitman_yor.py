@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.tables import stored
-from tickwise.llm.words import mix, word_slices
+from tickwise.llm.words import in_pieces, mix, word_slices
 
 CONTEXTS = 1 << 16
 ROUNDS = 2
@@ -36,6 +36,7 @@ BUCKET_ROWS = 8192
 _END = np.uint64(0x2545F4914F6CDD1D)
 _ONE_BY_ONE = 16
 _MANY = 64.0
+_PIECE = 12 << 20
 
 
 class Totals(NamedTuple):
@@ -150,7 +151,7 @@ def _counts(docs: DataFrame, text: str, buckets: int) -> DataFrame:
     """Counts of all (word, context) pairs, one row per bucket of words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, 0, _PIECE):
             word, context, _ = _tokens(batch.column(0))
             word, context, n = _pairs(word, context, np.ones(len(word), np.int64))
             bucket = _bucket(word, buckets)
@@ -266,7 +267,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(in_pieces(batches, 1, _PIECE)):
             word, context, row = _tokens(batch.column(1))
             learnt = batch.column(2).to_numpy(zero_copy_only=False)
             place = (row << 1 | learnt[row]).astype(np.uint32)
@@ -282,7 +283,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
 
     def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(in_pieces(batches, 1, _PIECE)):
             n = batch.num_rows
             sizes = np.zeros(n, np.int64)
             for first, _, c in word_slices(batch.column(1)):

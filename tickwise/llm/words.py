@@ -61,6 +61,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], column: int, limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of text each, or one longer text."""
+    for batch in batches:
+        _, bounds = text_bytes(batch.column(column))
+        row = 0
+        while row < batch.num_rows:
+            until = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1)
+            yield batch.slice(row, until - row)
+            row = until
+
+
 def _slice_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of the texts between ``bounds``, and the number of words of each."""
     n = len(data)
