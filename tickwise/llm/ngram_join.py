@@ -64,7 +64,8 @@ def _runs(sorted_values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], sorted_values[1:] != sorted_values[:-1], [True]]))
 
 
-_ENTRY = np.dtype([("token", "<u8"), ("set", "<i8"), ("size", "<u4"), ("seen", "<u4"), ("spread", "<u4")])
+_ENTRY = np.dtype([("token", "<u8"), ("set", "<i8"), ("size", "<u4"), ("seen", "<u4")])
+_SPREAD = np.dtype([*_ENTRY.descr, ("spread", "<u4")])
 
 
 def _scan(docs: DataFrame, width: int, percent: int, buckets: int, text: str, key: str) -> DataFrame:
@@ -118,8 +119,12 @@ def _shared(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
     same = (entries["token"][1:] == entries["token"][:-1]) & (entries["set"][1:] == entries["set"][:-1])
     entries = entries[np.concatenate([[True], ~same])]
     runs = _runs(entries["token"])
-    entries["spread"] = np.repeat(np.diff(runs), np.diff(runs))
-    entries = entries[entries["spread"] > 1]
+    spread = np.repeat(np.diff(runs), np.diff(runs))
+    shared = np.zeros((spread > 1).sum(), _SPREAD)
+    for name in _ENTRY.names:
+        shared[name] = entries[name][spread > 1]
+    shared["spread"] = spread[spread > 1]
+    entries = shared
     bucket = mix(entries["set"].astype(np.uint64)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     entries, bucket = entries[order], bucket[order]
@@ -138,7 +143,7 @@ def _leads(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     A set's own n-grams come first in that order. If they are more than a linked
     set can lack, nothing is left.
     """
-    entries = np.concatenate([np.frombuffer(b, _ENTRY) for b in rows["entries"]])
+    entries = np.concatenate([np.frombuffer(b, _SPREAD) for b in rows["entries"]])
     entries = entries[np.lexsort((entries["token"], entries["spread"], entries["seen"], entries["set"]))]
     view = entries["set"].astype(np.int64) * 31 + entries["seen"]
     runs = _runs(view)
