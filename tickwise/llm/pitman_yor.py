@@ -32,11 +32,12 @@ ROUNDS = 2
 SWEEPS = 2
 SAMPLES = 3
 STRENGTH = 5.0
-BUCKET_ROWS = 8192
+BUCKET_ROWS = 4096
 _END = np.uint64(0x2545F4914F6CDD1D)
 _ONE_BY_ONE = 16
 _MANY = 64.0
 _PIECE = 12 << 20
+_SUMS = ("f8", "f4", "f4")
 
 
 class Totals(NamedTuple):
@@ -241,8 +242,8 @@ def _score_bucket(rows: pd.DataFrame, totals: Totals, seed: int) -> pd.DataFrame
     out, at = [], 0
     for size in sizes:
         own, text = pair[at : at + size], place[at : at + size] >> 1
-        sums = [np.bincount(text, v[own]) for v in (score, base, (c > 0).astype(float))]
-        out.append(np.stack(sums).tobytes())
+        sums = [np.bincount(text, v[own]) for v in (base, score, (c > 0).astype(float))]
+        out.append(b"".join(v.astype(kind).tobytes() for v, kind in zip(sums, _SUMS, strict=True)))
         at += size
     return pd.DataFrame({"batch": rows["batch"], "sums": out})
 
@@ -304,8 +305,10 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
         own = own.sort_values("at", ignore_index=True)
         total = np.zeros((3, len(own)))
         for blob in parts["sums"]:
-            values = np.frombuffer(blob).reshape(3, -1)
-            total[:, : values.shape[1]] += values
+            n, at = len(blob) // 16, 0
+            for k, form in enumerate(_SUMS):
+                total[k, :n] += np.frombuffer(blob, form, n, at)
+                at += n * np.dtype(form).itemsize
         return pd.DataFrame(
             {
                 key: own["key"],
@@ -313,8 +316,8 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
                 "n_tokens": own["n_tokens"],
                 "n_known": np.rint(total[2]).astype(np.int64),
                 "train_tokens": totals.tokens,
-                "base_score": total[1],
-                "score": total[0],
+                "base_score": total[0],
+                "score": total[1],
             }
         )
 
