@@ -165,9 +165,11 @@ def latest_row(spark: SparkSession, folder: str) -> DataFrame:
     return _latest_rows(history(spark, folder))
 
 
-def session_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """All stored quotes of one session."""
-    return validation.session_quotes(history(spark, folder), SESSION)
+def session_quotes(
+    spark: SparkSession, folder: str, session: dt.date = SESSION, exclude: bool = False
+) -> DataFrame:
+    """All stored quotes of one session, or with ``exclude`` all others."""
+    return validation.session_quotes(history(spark, folder), session, exclude)
 
 
 # --- files and archives ------------------------------------------------------------
@@ -230,19 +232,21 @@ def refresh_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_feature_table(spark, out)
 
 
-def daily_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Scheduled load of the previous business day's archives, with statistics."""
+def daily_update(spark: SparkSession, folder: str, run_date: dt.date = DAILY_RUN_DATE) -> DataFrame:
+    """Scheduled load of the archives of the business day before ``run_date``, with statistics."""
     holidays = table(spark, folder, "holidays")
-    session = calendar.previous_business_day_of(spark, DAILY_RUN_DATE, holidays)
+    session = calendar.previous_business_day_of(spark, run_date, holidays, history(spark, folder))
     path = _working_history(spark, folder)
     return ingest.daily_update(
         spark, table(spark, folder, "quote_archives"), session, path, fresh_path(spark, "quarantine")
     )
 
 
-def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected sessions of April 2025 and whether their archives landed."""
-    sessions = calendar.open_days(spark, table(spark, folder, "holidays"), *ARCHIVE_PERIOD)
+def archive_manifest(
+    spark: SparkSession, folder: str, start: dt.date = ARCHIVE_PERIOD[0], end: dt.date = ARCHIVE_PERIOD[1]
+) -> DataFrame:
+    """Expected sessions of a period (April 2025) and whether their archives landed."""
+    sessions = calendar.open_days(spark, table(spark, folder, "holidays"), start, end)
     return ingest.archive_manifest(table(spark, folder, "quote_archives"), sessions)
 
 
@@ -256,9 +260,11 @@ def previous_business_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def session_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Open days and previous business days over 2024-01-01..2025-06-30."""
-    return calendar.session_calendar(spark, table(spark, folder, "holidays"), *CALENDAR_PERIOD)
+def session_calendar(
+    spark: SparkSession, folder: str, start: dt.date = CALENDAR_PERIOD[0], end: dt.date = CALENDAR_PERIOD[1]
+) -> DataFrame:
+    """Open days and previous business days of a period (2024-01-01 to 2025-06-30)."""
+    return calendar.session_calendar(spark, table(spark, folder, "holidays"), start, end)
 
 
 # --- look-ups -----------------------------------------------------------------------
@@ -269,9 +275,9 @@ def ticker_rows(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.ticker_rows(history(spark, folder), table(spark, folder, "snapshot_requests"))
 
 
-def lookback_rows(spark: SparkSession, folder: str) -> DataFrame:
+def lookback_rows(spark: SparkSession, folder: str, days_back: int = lookups.CONTEXT_DAYS) -> DataFrame:
     """Each request's rows of the last 30 days up to its target date."""
-    return lookups.lookback_rows(history(spark, folder), table(spark, folder, "snapshot_requests"))
+    return lookups.lookback_rows(history(spark, folder), table(spark, folder, "snapshot_requests"), days_back)
 
 
 def last_n_before(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,13 +306,16 @@ def quote_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def asset_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Watch-list features over the history with the daily archives applied.
 
-    The archives are merged into the history (the same merge the table load
-    writes) and the result is checkpointed once, so the look-up's branches
-    read it without parsing the archives again and no table is rewritten.
+    Only rows of requested tickers are merged (the same merge the table load
+    writes; the ticker is part of its key) and checkpointed once, so the
+    look-up's branches read them without parsing the archives again.
     """
-    rows = stamped_archive_rows(table(spark, folder, "quote_archives"))
-    current = materialize(merged_history(history(spark, folder), rows, ingest.ARCHIVE_ORDER))
-    return lookups.snapshots(current, table(spark, folder, "snapshot_requests"))
+    asked = table(spark, folder, "snapshot_requests")
+    requests = lookups.prepare_requests(asked)
+    stored = lookups.requested_history(history(spark, folder), requests)
+    fresh = lookups.requested_history(stamped_archive_rows(table(spark, folder, "quote_archives")), requests)
+    current = materialize(merged_history(stored, fresh, ingest.ARCHIVE_ORDER))
+    return lookups.snapshots(current, asked)
 
 
 # --- directory ----------------------------------------------------------------------

@@ -103,7 +103,9 @@ def latest_rows(
     """
     rows = keyed(history)
     packed = F.struct(*[F.col(c) for c in columns]).alias("row")
-    latest = rows.groupBy(*keys).agg(F.max_by(packed, order_key()).alias("row"))
+    # the newest date is a hash aggregate; only that day's rows are compared in full
+    newest = rows.groupBy(*keys).agg(F.max("date").alias("date"))
+    latest = rows.join(newest, [*keys, "date"]).groupBy(*keys).agg(F.max_by(packed, order_key()).alias("row"))
     return latest.select(*[F.col("row").getField(c).alias(c) for c in columns])
 
 

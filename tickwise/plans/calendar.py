@@ -106,8 +106,15 @@ def previous_business_day(requests: DataFrame, holidays: DataFrame) -> DataFrame
     return out.select("request_id", "target", "business_day")
 
 
-def previous_business_day_of(spark: SparkSession, run_date: dt.date, holidays: DataFrame) -> dt.date | None:
-    """The business day before one date, as a Python value (for scheduling a run)."""
+def previous_business_day_of(
+    spark: SparkSession, run_date: dt.date, holidays: DataFrame | None, history: DataFrame | None = None
+) -> dt.date | None:
+    """The business day before one date, as a Python value (for scheduling a run).
+
+    Without a holiday list it is the latest stored session before that date.
+    """
+    if history is not None and (holidays is None or holidays.isEmpty()):
+        return history.where(F.col("date") < F.lit(run_date)).agg(F.max("date")).first()[0]
     one = spark.createDataFrame([(run_date,)], "run_date date")
     row = with_previous_business_day(one, "run_date", holidays).first()
     return row["business_day"] if row else None

@@ -39,10 +39,11 @@ def json_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Rows as JSON objects in a ``record`` column, next to optional key columns.
 
     Infinite values are written as the JSON strings "Infinity"/"-Infinity"
-    rather than being dropped.
+    rather than being dropped, and missing values as null.
     """
     keys = keys or []
-    return df.select(*keys, F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("record"))
+    record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    return df.select(*keys, record.alias("record"))
 
 
 def export_json(df: DataFrame, path: str) -> None:

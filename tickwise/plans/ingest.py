@@ -15,7 +15,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import date_ddmmyyyy, file_name_of
@@ -35,6 +35,12 @@ MONTHLY_ORDER = ["file_name", "line_no"]
 ARCHIVE_ORDER = ["modification_time", "path", "line_no"]
 
 
+def landing_stamp() -> Column:
+    """Text that sorts archive rows as they landed: time, path, line."""
+    time = F.lpad(F.unix_micros("modification_time").cast("string"), 20, "0")
+    return F.concat_ws("\t", time, "path", F.lpad(F.col("line_no").cast("string"), 12, "0"))
+
+
 def parse_monthly_files(lines: DataFrame) -> DataFrame:
     """Quote rows of monthly files: file_name, line_no, then the 18 history columns."""
     return parse_quote_lines(lines, keep=["file_name", "line_no"])
@@ -66,8 +72,7 @@ def quarantine(archives: DataFrame, path: str) -> int:
     n = problems.count()
     if n:
         problems.write.mode("append").parquet(path)
-        for row in problems.select("path", "reason").collect():
-            log.warning("quarantined archive %s: %s", row["path"], row["reason"])
+        log.warning("%d archive(s) quarantined; paths and reasons are in %s", n, path)
     problems.unpersist()
     return n
 
@@ -82,7 +87,7 @@ def ingest_archives(
     """
     bad = quarantine(archives, quarantine_path)
     rows = stamped_archive_rows(archives)
-    months = upsert_history(spark, rows, ARCHIVE_ORDER, table_path)
+    months = upsert_history(spark, rows, ARCHIVE_ORDER, table_path, stamp=landing_stamp())
     stats = collect_stats(read_history(spark, table_path))
     log.info(
         "archives loaded: %d month(s) rewritten, %d quarantined, %d rows, %s..%s",
@@ -114,13 +119,13 @@ def daily_update(
     archives yield no quote row.
     """
     todays = archives_of_session(archives, session)
+    quarantine(todays, quarantine_path)
     rows = stamped_archive_rows(todays).cache()
     loaded = rows.count()
     if loaded == 0:
         rows.unpersist()
         raise ValueError(f"no quote rows for session {session}; history left unchanged")
-    quarantine(todays, quarantine_path)
-    upsert_history(spark, rows, ARCHIVE_ORDER, table_path)
+    upsert_history(spark, rows, ARCHIVE_ORDER, table_path, stamp=landing_stamp())
     rows.unpersist()
     stats = collect_stats(read_history(spark, table_path))
     log.info("daily update %s: %d rows loaded; %s", session, loaded, stats)

@@ -95,17 +95,16 @@ def file_parse_summary(lines: DataFrame) -> DataFrame:
     count_text = F.substring(v, TRAILER_COUNT_START, TRAILER_COUNT_LENGTH)
     trailer_count = F.when(
         F.length(count_text) == TRAILER_COUNT_LENGTH,
-        F.when(count_text.rlike(r"^[0-9]+$"), count_text.cast("long")),
+        F.when(count_text.rlike(r"^[0-9]+\z"), count_text.try_cast("long")),
     )
     agg = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.count(F.when(quote, 1)).cast("long").alias("quote_rows"),
         F.count(F.when(quote & by_name["date"].isNull(), 1)).cast("long").alias("null_date_rows"),
         F.count(F.when(quote & any_null_number, 1)).cast("long").alias("null_number_rows"),
-        F.max_by(F.struct(trailer_count.alias("n")), F.when(trailer, F.col("line_no"))).alias("_trailer"),
+        F.max_by(trailer_count, F.when(trailer, F.col("line_no"))).alias("trailer_count"),
     )
-    out = agg.withColumn("trailer_count", F.col("_trailer.n"))
-    return out.select(
+    return agg.select(
         "file_name",
         "lines",
         "quote_rows",

@@ -16,6 +16,7 @@ reason so that they can be quarantined.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.sources.fixed_width import parse_quote_lines
@@ -68,7 +69,7 @@ def _line_reader(suffix: str, encoding: str, chunk_bytes: int, stamped: bool):
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(bytes(content)))
                     names = [i.filename for i in archive.infolist()]
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+                except Exception:  # named by archive_problems
                     continue
                 member = next((n for n in names if n.endswith(suffix)), None)
                 if member is None:
@@ -79,7 +80,7 @@ def _line_reader(suffix: str, encoding: str, chunk_bytes: int, stamped: bool):
                     with archive.open(member) as raw:
                         while raw.read(chunk_bytes):
                             pass
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError):
+                except Exception:  # damaged, encrypted or of an unknown kind
                     continue
                 decoder = codecs.getincrementaldecoder(encoding)()
                 carry = ""
@@ -133,7 +134,7 @@ def _problem_finder(suffix: str):
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(bytes(content)))
                     names = [i.filename for i in archive.infolist()]
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
+                except Exception as exc:
                     out.append((path, f"not a readable ZIP archive: {exc}"))
                     continue
                 member = next((n for n in names if n.endswith(suffix)), None)
@@ -144,13 +145,18 @@ def _problem_finder(suffix: str):
                     with archive.open(member) as raw:
                         while raw.read(1 << 20):
                             pass
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
+                except Exception as exc:
                     out.append((path, f"member {member} is unreadable: {exc}"))
             yield pd.DataFrame(out, columns=["path", "reason"])
 
     return find
 
 
+def spread_archives(archives: DataFrame) -> DataFrame:
+    """Archives dealt over the cluster's cores: few rows, but much work in each."""
+    return archives.repartition(archives.sparkSession.sparkContext.defaultParallelism, "path")
+
+
 def archive_lines(
     archives: DataFrame,
     suffix: str = MEMBER_SUFFIX,
@@ -167,15 +173,19 @@ def archive_lines(
     schema = LINE_SCHEMA
     cols = ["path", "content"]
     if stamped:
-        schema = T.StructType(LINE_SCHEMA.fields + [T.StructField("modification_time", T.TimestampType())])
-        cols.append("modification_time")
-    return archives.select(*cols).mapInPandas(fn, schema)
+        # microseconds as a number, so that no time zone can change the order
+        schema = T.StructType(LINE_SCHEMA.fields + [T.StructField("modification_time", T.LongType())])
+        cols.append(F.unix_micros("modification_time").alias("modification_time"))
+    lines = spread_archives(archives.select(*cols)).mapInPandas(fn, schema)
+    if stamped:
+        lines = lines.withColumn("modification_time", F.timestamp_micros("modification_time"))
+    return lines
 
 
 def archive_problems(archives: DataFrame, suffix: str = MEMBER_SUFFIX) -> DataFrame:
     """Archives without a usable member, with the reason: (path, reason)."""
     fn = _problem_finder(suffix)
-    return archives.select("path", "content").mapInPandas(fn, PROBLEM_SCHEMA)
+    return spread_archives(archives.select("path", "content")).mapInPandas(fn, PROBLEM_SCHEMA)
 
 
 def parse_archives(archives: DataFrame, suffix: str = MEMBER_SUFFIX, encoding: str = ENCODING) -> DataFrame:

@@ -26,7 +26,7 @@ from tickwise.functions.schema import (
     QUOTE_LINE_LAYOUT,
 )
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def raw_field(value: Column, start: int, end: int) -> Column:
@@ -47,7 +47,7 @@ def parse_trade_date(text: Column) -> Column:
 
 def coerce_numeric(text: Column, type_: str = "long") -> Column:
     """Digits as a number of ``type_``; anything else (letters, signs, '*') is NULL."""
-    return F.when(text.rlike(_DIGITS), text.cast("long").cast(type_))
+    return F.when(text.rlike(_DIGITS), text.try_cast("long").cast(type_))
 
 
 def scale_implied_decimals(text: Column, places: int = 2) -> Column:

@@ -17,6 +17,7 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,10 @@ from tickwise.sources.storage import fresh_path, path_exists, remove_own_path
 log = logging.getLogger(__name__)
 
 MONTH = "month"
-TABLE_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField(MONTH, T.StringType())])
+LANDED = "landed"  # sorts archive rows as they landed; not part of the history
+TABLE_SCHEMA = T.StructType(
+    [*HISTORY_SCHEMA.fields, T.StructField(LANDED, T.StringType()), T.StructField(MONTH, T.StringType())]
+)
 
 
 def month_of(date: Column) -> Column:
@@ -54,6 +58,8 @@ def create_history_table(df: DataFrame, path: str) -> None:
     (
         as_history(df)
         .withColumn(MONTH, month_of(F.col("date")))
+        .hint("rebalance", MONTH)
+        .sortWithinPartitions(MONTH, "ticker")
         .write.mode("ignore")
         .partitionBy(MONTH)
         .parquet(path)
@@ -66,16 +72,40 @@ def create_empty_like(spark: SparkSession, path: str) -> None:
     create_history_table(empty, path)
 
 
-def latest_per_key(batch: DataFrame, order: Sequence[str], key: Sequence[str] = QUOTE_KEY) -> DataFrame:
-    """One row per key: the one with the greatest ``order`` values.
+def latest_per_key(
+    batch: DataFrame, order: Sequence[str], key: Sequence[str] = QUOTE_KEY, extra: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key: the one with the greatest ``order`` values, with ``extra`` columns kept.
 
     A ``max_by`` aggregate: partial results combine before the shuffle, so a
     key repeated very often costs no more than its partial winners.
     """
-    packed = F.struct(*[F.col(c) for c in HISTORY_COLUMNS])
+    columns = [*HISTORY_COLUMNS, *extra]
+    packed = F.struct(*[F.col(c) for c in columns])
     ranked = F.struct(*[F.col(c) for c in order])
     won = batch.groupBy(*key).agg(F.max_by(packed, ranked).alias("row"))
-    return won.select(*[F.col("row").getField(c).alias(c) for c in HISTORY_COLUMNS])
+    return won.select(*[F.col("row").getField(c).alias(c) for c in columns])
+
+
+def _merged_by_stamp(stored: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``stored`` with the winners in place of rows of the same key, except rows that landed later."""
+
+    def against(other: DataFrame) -> tuple[DataFrame, Column]:
+        renamed = other.select(*[F.col(c).alias(f"other_{c}") for c in [*key, LANDED]])
+        return renamed, reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in key])
+
+    new, same = against(winners)
+    outdated = F.coalesce(F.col(LANDED) <= F.col(f"other_{LANDED}"), F.lit(True))
+    old, same_old = against(stored.where(F.col(LANDED).isNotNull()))
+    return stored.join(new, same & outdated, "left_anti").unionByName(
+        winners.join(old, same_old & (F.col(f"other_{LANDED}") > F.col(LANDED)), "left_anti")
+    )
+
+
+def _write_by_month(df: DataFrame, path: str) -> None:
+    """Write a new table whose months have as many files as their size asks for, ordered by ticker."""
+    grouped = df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "ticker")
+    grouped.write.partitionBy(MONTH).parquet(path)
 
 
 def replace_keys(stored: DataFrame, winners: DataFrame, key: Sequence[str] = QUOTE_KEY) -> DataFrame:
@@ -128,15 +158,20 @@ def upsert_history(
     order: Sequence[str],
     path: str,
     key: Sequence[str] = QUOTE_KEY,
+    stamp: Column | None = None,
 ) -> list[str]:
     """Apply ``batch`` to the table at ``path``; return the months rewritten.
 
+    With ``stamp`` the table remembers when each row landed, and a row of the
+    batch does not replace a stored one of a greater stamp.
+
     Creates the table with the batch's rows if it does not exist. Otherwise the
     touched months are merged into a staging folder, swapped in with dynamic
     partition overwrite, and the staging folder is removed afterwards.
     """
     started = time.time()
-    winners = latest_per_key(batch, order, key).withColumn(MONTH, month_of(F.col("date")))
+    batch = batch.withColumn(LANDED, F.lit(None).cast("string") if stamp is None else stamp)
+    winners = latest_per_key(batch, order, key, [LANDED]).withColumn(MONTH, month_of(F.col("date")))
     staged_winners = fresh_path(spark, "upsert-batch")
     winners.write.partitionBy(MONTH).parquet(staged_winners)
     try:
@@ -148,14 +183,14 @@ def upsert_history(
             log.info("upsert: empty batch, nothing to do")
             return []
         if not path_exists(spark, path):
-            create_history_table(winners, path)
+            _write_by_month(winners, path)
             log.info("upsert: created %s with %d month(s)", path, len(months))
             return sorted(m for m in months if m is not None)
         touched = [m for m in months if m is not None]
         stored = read_history_partitions(spark, path, touched, None in months)
-        merged = replace_keys(stored, winners.select(*HISTORY_COLUMNS), key)
+        merged = _merged_by_stamp(stored, winners.select(*HISTORY_COLUMNS, LANDED), key)
         staged = fresh_path(spark, "upsert-merge")
-        merged.withColumn(MONTH, month_of(F.col("date"))).write.partitionBy(MONTH).parquet(staged)
+        _write_by_month(merged.withColumn(MONTH, month_of(F.col("date"))), staged)
         (
             spark.read.schema(TABLE_SCHEMA)
             .parquet(staged)
@@ -181,4 +216,4 @@ def read_history_partitions(
     cond = F.col(MONTH).isin(list(months))
     if with_null_month:
         cond = cond | F.col(MONTH).isNull()
-    return df.filter(cond).select(*HISTORY_COLUMNS)
+    return df.filter(cond).select(*HISTORY_COLUMNS, LANDED)

@@ -7,8 +7,9 @@ where it left off and never loads an archive twice; a corrected archive is
 simply a new file, loaded as one more upsert, so no watermark is needed.
 
 Files are taken oldest first by modification time; inside a micro-batch the
-archives are merged in (modification_time, path) order, so the final table
-does not depend on where batch boundaries fall. Empty micro-batches are
+archives are merged in (modification_time, path) order. The table keeps each
+archive row's landing stamp and never lets an older archive replace a newer
+one's row, so it does not depend on where batch boundaries fall. Empty micro-batches are
 skipped.
 """
 
@@ -43,6 +44,8 @@ def archive_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", "true")
+        # an archive is loaded however long after its time it lands
+        .option("maxFileAge", "36500d")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
