@@ -170,8 +170,8 @@ def shard_documents(docs: DataFrame, shards: int, text: str = "text", key: str =
 
     Returns ``key``, ``size`` (UTF-8 bytes of the text, none for NULL, plus 8 for
     the row), ``text_crc32``, ``law`` (always ``bytes``), ``shard`` from 0 and
-    ``slot``, the row's gapless place in its shard. NULL texts form one group,
-    repeated rows stay, NULL keys come first in their shard, and an empty table
+    ``slot``, the row's gapless place in its shard. NULL texts are grouped with
+    empty ones, repeated rows stay, NULL keys come first in their shard, and an empty table
     gives an empty result. Other columns are not read.
     """
     body = F.col(text)
@@ -180,7 +180,7 @@ def shard_documents(docs: DataFrame, shards: int, text: str = "text", key: str =
             F.col(key),
             (F.coalesce(F.octet_length(body), F.lit(0)) + F.lit(ROW_BYTES)).cast("long").alias("size"),
             F.crc32(F.coalesce(body, F.lit("")).cast("binary")).alias("text_crc32"),
-            F.xxhash64(body).alias("text_hash"),
+            F.xxhash64(F.coalesce(body, F.lit(""))).alias("text_hash"),
             F.monotonically_increasing_id().alias("tie"),
         ),
         "shard-rows",
