@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickwise.llm.tables import stored
 
 
+def _digest(links: DataFrame) -> Row:
+    """Tells whether a pass has changed any link."""
+    return links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges`` (``a``, ``b``).
 
@@ -16,7 +21,7 @@ def components(edges: DataFrame) -> DataFrame:
     few passes suffice, and no node needs its neighbours in memory.
     """
     links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
+    state = _digest(links)
     while True:
         both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -29,7 +34,7 @@ def components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         links = stored(small, "links")
-        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        seen = _digest(links)
         if seen == state:
             break
         state = seen

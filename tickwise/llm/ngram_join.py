@@ -154,15 +154,22 @@ def _leads(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def _tree_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links inside each block pair of one task, enough to connect all linked sets."""
+    """Each set of one task with the smallest set that links lead to inside its block pair.
+
+    Chains of links are followed here, so that few passes over the whole graph remain.
+    """
     a, b = [], []
     for _, cell in rows.groupby(["cluster", "low", "high"], sort=False):
         cell = cell.drop_duplicates("set_id").sort_values("set_id")
         ids = cell["set_id"].to_numpy()
+        group = np.arange(len(ids))
         for i, j in connect([np.frombuffer(t, np.uint64) for t in cell["tokens"]], percent):
-            a.append(ids[i])
-            b.append(ids[j])
-    return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+            low, high = sorted((group[i], group[j]))
+            group[group == high] = low
+        linked = group != np.arange(len(ids))
+        a.append(ids[linked])
+        b.append(ids[group[linked]])
+    return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
 def _whole_sets(docs: DataFrame, width: int, text: str) -> DataFrame:
