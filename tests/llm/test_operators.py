@@ -104,6 +104,16 @@ def test_ngram_join_equals_all_pairs(spark, docs, empty):
     assert ngram_join.link_documents(empty).count() == 0
 
 
+def test_ngram_join_finds_long_texts_whose_part_is_small(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART", 0.02)
+    rng = random.Random(8)
+    texts = [[str(rng.randrange(10**6)) for _ in range(200)] for _ in range(30)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    rows += [(i + 30, " ".join([*words[:-20], "other"])) for i, words in enumerate(texts)]
+    found = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 30 for i in range(60)}
+
+
 def test_prefix_tree_connects_what_all_pairs_connect():
     rng = np.random.default_rng(1)
     for _ in range(40):

@@ -5,9 +5,10 @@ n-grams with it, so sets with too many n-grams of their own are out early, and t
 rarest n-grams of the rest lead to groups that may hold links. Inside a group, sets
 in a common order form a prefix tree that is searched for links.
 
-Long sets are compared at first by a fixed part of all n-grams, chosen by hash; the
-part is large enough that two linked sets always meet in it. Found links are exact:
-the prefix tree holds whole sets.
+Long sets are compared at first by a fixed part of all n-grams, chosen by hash. Two
+linked sets can only miss each other there if both have few n-grams in that part;
+such sets are compared by all their n-grams too, so that no link is lost. Found links
+are exact: the prefix tree holds whole sets.
 """
 
 from __future__ import annotations
@@ -46,15 +47,17 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 def _views(tokens: np.ndarray, percent: int) -> Iterator[np.ndarray]:
     """The n-grams by which a set looks for others: all of a short set, a part of a long one's.
 
-    Sets around the border do both, so that a short and a long set linked with each other meet.
+    Sets around the border do both, so that a short and a long set linked with each other
+    meet. So do long sets with no more n-grams in the part than a linked set can lack.
     """
-    if len(tokens) * percent < LONG_SET * 100:
+    part = tokens[: np.searchsorted(tokens, np.uint64(int(PART * 2**64))) if len(tokens) >= LONG_SET else 0]
+    if len(tokens) * percent < LONG_SET * 100 or len(part) <= _spare(len(tokens), percent):
         yield tokens ^ _SALT
-    if len(tokens) >= LONG_SET:
-        yield tokens[: np.searchsorted(tokens, np.uint64(int(PART * 2**64)))]
+    if len(part):
+        yield part
 
 
-def _spare(size: np.ndarray, percent: int) -> np.ndarray:
+def _spare(size: int, percent: int) -> int:
     """How many of its n-grams a set can lack in another and still be linked with it."""
     return size * (100 - percent) // 100
 
