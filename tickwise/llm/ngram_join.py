@@ -67,7 +67,8 @@ def _runs(sorted_values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], sorted_values[1:] != sorted_values[:-1], [True]]))
 
 
-_ENTRY = np.dtype([("token", "<u8"), ("set", "<i8"), ("size", "<u4"), ("seen", "<u4")])
+# slack: n-grams the set can lack in a linked one, less those by which it looks for others
+_ENTRY = np.dtype([("token", "<u8"), ("set", "<i8"), ("slack", "<i4")])
 _SPREAD = np.dtype([*_ENTRY.descr, ("spread", "<u4")])
 
 
@@ -87,7 +88,8 @@ def _scan(docs: DataFrame, width: int, percent: int, buckets: int, text: str, ke
                     seen.add(own)
                     for view in _views(tokens, percent):
                         part = np.zeros(len(view), _ENTRY)
-                        part["token"], part["set"], part["size"], part["seen"] = view, own, len(tokens), len(view)
+                        part["token"], part["set"] = view, own
+                        part["slack"] = _spare(len(tokens), percent) - len(view)
                         parts.append(part)
             n = batch.num_rows
             blank = pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())
@@ -140,19 +142,19 @@ def _shared(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
     )
 
 
-def _leads(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+def _leads(rows: pd.DataFrame) -> pd.DataFrame:
     """The rarest n-grams of each set that could be linked: linked sets have one of them in common.
 
     A set's own n-grams come first in that order. If they are more than a linked
     set can lack, nothing is left.
     """
     entries = np.concatenate([np.frombuffer(b, _SPREAD) for b in rows["entries"]])
-    entries = entries[np.lexsort((entries["token"], entries["spread"], entries["seen"], entries["set"]))]
-    view = entries["set"].astype(np.int64) * 31 + entries["seen"]
+    entries = entries[np.lexsort((entries["token"], entries["spread"], entries["slack"], entries["set"]))]
+    view = entries["set"] * 31 + entries["slack"]
     runs = _runs(view)
     shared = np.repeat(np.diff(runs), np.diff(runs))
-    place = np.arange(len(entries)) - np.repeat(runs[:-1], np.diff(runs)) + entries["seen"] - shared
-    entries = entries[place <= _spare(entries["size"].astype(np.int64), percent)]
+    place = np.arange(len(entries)) - np.repeat(runs[:-1], np.diff(runs))
+    entries = entries[place - shared <= entries["slack"]]
     return pd.DataFrame({"token": entries["token"].astype(np.int64), "set_id": entries["set"]})
 
 
@@ -210,7 +212,7 @@ def link_documents(
         .applyInPandas(lambda rows: _shared(rows, buckets), "bucket int, entries binary")
     )
     leads = stored(
-        by_set.groupBy("bucket").applyInPandas(lambda rows: _leads(rows, percent), "token long, set_id long"), "leads"
+        by_set.groupBy("bucket").applyInPandas(_leads, "token long, set_id long"), "leads"
     )
     first = leads.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a <> last")
     clusters = stored(
