@@ -28,7 +28,7 @@ from tickwise.llm.words import in_pieces, mix, shingle_sets, word_slices
 
 LONG_SET = 160
 PART = 0.4
-BUCKET_ROWS = 2048
+BUCKET_ROWS = 512
 BLOCK_SETS = 4096
 _SALT = np.uint64(0xA0761D6478BD642F)
 
