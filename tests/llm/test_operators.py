@@ -102,6 +102,8 @@ def test_ngram_join_equals_all_pairs(spark, docs, empty):
         expected = Counter((r[0], len(s), smallest.get(g) if s else r[0]) for r, s, g in zip(rows, sets, group, strict=True))
         assert Counter(map(tuple, ngram_join.link_documents(docs, width, percent).collect())) == expected
     assert ngram_join.link_documents(empty).count() == 0
+    blank = ngram_join.link_documents(docs.where("doc_id between 80 and 82"))
+    assert sorted(map(tuple, blank.collect())) == [(80, 0, 80), (81, 0, 81), (82, 0, 82)]
 
 
 def test_ngram_join_finds_long_texts_whose_part_is_small(spark, monkeypatch):

@@ -72,18 +72,32 @@ _ENTRY = np.dtype([("token", "<u8"), ("set", "<i8"), ("slack", "<i4")])
 _SPREAD = np.dtype([*_ENTRY.descr, ("spread", "<u4")])
 
 
-def _scan(docs: DataFrame, width: int, percent: int, buckets: int, text: str, key: str) -> DataFrame:
-    """One row per document with its set, and the n-grams to compare in blobs per hash bucket."""
+def _members(docs: DataFrame, width: int, text: str, key: str) -> DataFrame:
+    """One row per document with the id and size of its set."""
     kind = docs.schema[key].dataType.simpleString()
-    names = [key, "text_hash", "set_id", "n_shingles", "bucket", "entries"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, 1):
-            sizes, ids, seen, parts = [], [], set(), []
-            for tokens in _sets(batch.column(1), width):
+            found = [(_set_id(tokens), len(tokens)) for tokens in _sets(batch.column(1), width)]
+            ids, sizes = (pa.array(column, pa.int64()) for column in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), ids, sizes], [key, "text_hash", "set_id", "n_shingles"]
+            )
+
+    return docs.select(key, text, F.xxhash64(text)).mapInArrow(
+        scan, f"`{key}` {kind}, text_hash long, set_id long, n_shingles long"
+    )
+
+
+def _entries(docs: DataFrame, width: int, percent: int, buckets: int, text: str) -> DataFrame:
+    """The n-grams by which sets look for others, in blobs per hash bucket."""
+    schema = pa.schema([("bucket", pa.int32()), ("entries", pa.binary())])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches, 0):
+            seen, parts = set(), [np.zeros(0, _ENTRY)]
+            for tokens in _sets(batch.column(0), width):
                 own = _set_id(tokens)
-                sizes.append(len(tokens))
-                ids.append(own)
                 if len(tokens) and own not in seen:
                     seen.add(own)
                     for view in _views(tokens, percent):
@@ -91,30 +105,20 @@ def _scan(docs: DataFrame, width: int, percent: int, buckets: int, text: str, ke
                         part["token"], part["set"] = view, own
                         part["slack"] = _spare(len(tokens), percent) - len(view)
                         parts.append(part)
-            n = batch.num_rows
-            blank = pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *blank], names
-            )
-            if parts:
-                entries = np.concatenate(parts)
-                yield _blobs(entries, mix(entries["token"]) % np.uint64(buckets), names, batch.schema.field(0).type)
+            entries = np.concatenate(parts)
+            yield pa.RecordBatch.from_pandas(_blobs(entries, entries["token"], buckets), schema, preserve_index=False)
 
-    return docs.select(key, text, F.xxhash64(text)).mapInArrow(
-        scan, f"`{key}` {kind}, text_hash long, set_id long, n_shingles long, bucket int, entries binary"
-    )
+    return docs.select(text).mapInArrow(scan, "bucket int, entries binary")
 
 
-def _blobs(entries: np.ndarray, bucket: np.ndarray, names: list[str], key_type: pa.DataType) -> pa.RecordBatch:
+def _blobs(entries: np.ndarray, by: np.ndarray, buckets: int) -> pd.DataFrame:
+    """``entries`` dealt to buckets by the hash of ``by``, one row per bucket that has any."""
+    bucket = (mix(by.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     entries, bucket = entries[order], bucket[order]
-    runs = _runs(bucket)
-    n = len(runs) - 1
+    runs = _runs(bucket) if len(bucket) else np.zeros(1, int)
     blobs = [entries[a:b].tobytes() for a, b in zip(runs, runs[1:], strict=False)]
-    nothing = [pa.nulls(n, key_type), *(pa.nulls(n, pa.int64()) for _ in range(3))]
-    return pa.RecordBatch.from_arrays(
-        [*nothing, pa.array(bucket[runs[:-1]].astype(np.int32)), pa.array(blobs, pa.binary())], names
-    )
+    return pd.DataFrame({"bucket": bucket[runs[:-1]], "entries": pd.Series(blobs, dtype=object)})
 
 
 def _shared(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
@@ -129,17 +133,7 @@ def _shared(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
     for name in _ENTRY.names:
         shared[name] = entries[name][spread > 1]
     shared["spread"] = spread[spread > 1]
-    entries = shared
-    bucket = mix(entries["set"].astype(np.uint64)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    entries, bucket = entries[order], bucket[order]
-    runs = _runs(bucket) if len(bucket) else np.zeros(1, int)
-    return pd.DataFrame(
-        {
-            "bucket": bucket[runs[:-1]].astype(np.int32),
-            "entries": [entries[a:b].tobytes() for a, b in zip(runs, runs[1:], strict=False)],
-        }
-    )
+    return _blobs(shared, shared["set"], buckets)
 
 
 def _leads(rows: pd.DataFrame) -> pd.DataFrame:
@@ -203,11 +197,9 @@ def link_documents(
     gives an empty result.
     """
     buckets = max(16, docs.count() // BUCKET_ROWS)
-    scanned = stored(_scan(docs, width, percent, buckets, text, key), "shingles")
-    members = scanned.where("entries is null").select(key, "text_hash", "set_id", "n_shingles")
+    members = stored(_members(docs, width, text, key), "set-members")
     by_set = (
-        scanned.where("entries is not null")
-        .select("bucket", "entries")
+        _entries(docs, width, percent, buckets, text)
         .groupBy("bucket")
         .applyInPandas(lambda rows: _shared(rows, buckets), "bucket int, entries binary")
     )
