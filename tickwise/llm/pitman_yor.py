@@ -32,12 +32,12 @@ ROUNDS = 2
 SWEEPS = 2
 SAMPLES = 3
 STRENGTH = 5.0
-BUCKET_ROWS = 4096
+BUCKET_ROWS = 2048
 _END = np.uint64(0x2545F4914F6CDD1D)
 _ONE_BY_ONE = 16
 _MANY = 64.0
-_PIECE = 12 << 20
-_SUMS = ("f8", "f4", "f4")
+_PIECE = 8 << 20
+_SUMS = np.dtype([("text", "<u4"), ("base", "<f8"), ("score", "<f4"), ("known", "<u4")])
 
 
 class Totals(NamedTuple):
@@ -212,7 +212,7 @@ def _summed(counts: DataFrame, totals: Totals | None, seed: int) -> Totals:
 
 
 def _score_bucket(rows: pd.DataFrame, totals: Totals, seed: int) -> pd.DataFrame:
-    """Sums of log probabilities of one bucket's tokens, per text, for each batch of texts."""
+    """Sums of log probabilities of one bucket's tokens, for the texts that have any, per batch of texts."""
     word = np.repeat(_joined(rows["word"], np.uint64), _joined(rows["runs"], np.uint32))
     context, place = _joined(rows["context"], np.uint16), _joined(rows["place"], np.uint32)
     learnt = (place & 1).astype(np.int64)
@@ -220,10 +220,11 @@ def _score_bucket(rows: pd.DataFrame, totals: Totals, seed: int) -> pd.DataFrame
     order = np.lexsort((context, word))
     s_word, s_context = word[order], context[order]
     first = np.union1d(_starts(s_word), _starts(s_context)).astype(np.int64)
-    pair = np.zeros(len(word), np.int64)
-    pair[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
+    pair = np.zeros(len(word), np.int32)
+    pair[order] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.append(first, len(word))))
     n = np.add.reduceat(learnt[order], first)
     p_word, p_context = s_word[first], s_context[first]
+    del word, context, learnt, order, s_word, s_context  # one number per token each
     word_first = _starts(p_word)
     in_word = np.repeat(np.arange(len(word_first)), np.diff(np.append(word_first, len(p_word))))
     c = np.add.reduceat(n, word_first)[in_word]
@@ -242,8 +243,12 @@ def _score_bucket(rows: pd.DataFrame, totals: Totals, seed: int) -> pd.DataFrame
     out, at = [], 0
     for size in sizes:
         own, text = pair[at : at + size], place[at : at + size] >> 1
-        sums = [np.bincount(text, v[own]) for v in (base, score, (c > 0).astype(float))]
-        out.append(b"".join(v.astype(kind).tobytes() for v, kind in zip(sums, _SUMS, strict=True)))
+        found = np.flatnonzero(np.bincount(text))
+        sums = np.zeros(len(found), _SUMS)
+        sums["text"] = found
+        for name, values in (("base", base), ("score", score), ("known", c > 0)):
+            sums[name] = np.bincount(text, values[own])[found]
+        out.append(sums.tobytes())
         at += size
     return pd.DataFrame({"batch": rows["batch"], "sums": out})
 
@@ -303,21 +308,20 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
 
     def gather(own: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("at", ignore_index=True)
-        total = np.zeros((3, len(own)))
+        total = {name: np.zeros(len(own)) for name in ("base", "score", "known")}
         for blob in parts["sums"]:
-            n, at = len(blob) // 16, 0
-            for k, form in enumerate(_SUMS):
-                total[k, :n] += np.frombuffer(blob, form, n, at)
-                at += n * np.dtype(form).itemsize
+            sums = np.frombuffer(blob, _SUMS)
+            for name, values in total.items():
+                values[sums["text"]] += sums[name]
         return pd.DataFrame(
             {
                 key: own["key"],
                 "learnt": own["learnt"],
                 "n_tokens": own["n_tokens"],
-                "n_known": np.rint(total[2]).astype(np.int64),
+                "n_known": total["known"].astype(np.int64),
                 "train_tokens": totals.tokens,
-                "base_score": total[0],
-                "score": total[1],
+                "base_score": total["base"],
+                "score": total["score"],
             }
         )
 
