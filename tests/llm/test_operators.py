@@ -166,6 +166,24 @@ def test_widespread_lines_go_and_one_text_keeps_them(spark, empty):
     assert line_dedup.remove_widespread_lines(empty, 10).count() == 0
 
 
+def test_lines_of_one_copied_document_stay(spark):
+    rng = random.Random(4)
+    lines = [" ".join(str(rng.randrange(10**6)) for _ in range(12)) for _ in range(10)]
+    rows = []
+    for i in range(60):  # made-up copies with one word changed in each of three lines
+        copy = list(lines)
+        for at in rng.sample(range(10), 3):
+            words = copy[at].split()
+            words[rng.randrange(12)] = f"edit{i}"
+            copy[at] = " ".join(words)
+        rows.append((i, "\n".join([*copy, "Read more of this here"]), None, f"s{i % 20}", "x"))
+    other = [" ".join(str(rng.randrange(10**6)) for _ in range(30)) for _ in range(40)]
+    rows += [(100 + i, f"{line}\nRead more of this here", None, f"s{i % 20}", "x") for i, line in enumerate(other)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, SCHEMA), 10).collect()}
+    assert sum("Read more" in text for text in found.values()) == 1
+    assert all(found[r[0]].removesuffix("\nRead more of this here") == r[1].removesuffix("\nRead more of this here") for r in rows)
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, docs, empty):
     rows = fingerprints.edit_likeness(docs).collect()
     assert len(rows) == len(_documents())

@@ -3,6 +3,11 @@
 A line's spread is the number of distinct sites that carry it. HyperLogLog
 sketches per line hash, merged by aggregation, estimate it for all lines; lines
 whose estimate lies near the limit are counted exactly.
+
+A document copied to many sites takes its own sentences with it. So a line must also
+stand in many different documents. Each text is known by a fixed-size sample of its
+clauses, chosen by hash; a text most of whose sample stands in other texts with the
+same line is a copy there and does not count.
 """
 
 from __future__ import annotations
@@ -14,6 +19,9 @@ from tickwise.llm.tables import stored
 
 SKETCH_ERROR = 0.13
 _SURE = 4
+SAMPLE = 15
+_LOW_BITS = 15
+_BETWEEN_CLAUSES = r"[\p{IsPunctuation}\n][\p{IsPunctuation}\s]*"
 
 
 def _text_key(text: str) -> list[Column]:
@@ -29,9 +37,37 @@ def _line_hashes(text: str) -> Column:
     )
 
 
+def _samples(docs: DataFrame, text: str) -> DataFrame:
+    """``key_a`` and ``sample``, the lowest hashes of a text's clauses, for every row."""
+    clauses = F.array_distinct(F.array_remove(F.split(F.col(text), _BETWEEN_CLAUSES), ""))
+    hashes = F.sort_array(F.transform(clauses, lambda clause: F.xxhash64(clause)))
+    return docs.select(_text_key(text)[0], F.slice(hashes, 1, SAMPLE).alias("sample"))
+
+
+def _in_different_documents(carriers: DataFrame, docs: DataFrame, least: int, text: str) -> DataFrame:
+    """The lines of ``carriers`` (``line``, ``key_a``) that stand in at least ``least`` texts that are no copies."""
+    # the low bits of a text's key give way to the size of its sample
+    own = F.col("key_a").bitwiseAND(F.lit(~_LOW_BITS)).bitwiseOR(F.size("sample").cast("long"))
+    return (
+        carriers.distinct()
+        .join(_samples(docs, text), "key_a")
+        .select("line", own.alias("own"), F.explode("sample").alias("clause"))
+        .groupBy("line", "clause")
+        .agg(F.min("own").alias("own"))
+        .groupBy("line", "own")
+        .agg(F.count(F.lit(1)).alias("new"))
+        .where(2 * F.col("new") >= F.col("own").bitwiseAND(F.lit(_LOW_BITS)))
+        .groupBy("line")
+        .agg(F.count(F.lit(1)).alias("texts"))
+        .where(F.col("texts") >= least)
+        .select("line")
+    )
+
+
 def widespread_lines(docs: DataFrame, min_sites: int, text: str = "text", site: str = "source") -> DataFrame:
-    """The lines that at least ``min_sites`` distinct sites carry: ``line`` (hash) and ``home``.
+    """The lines that at least ``min_sites`` distinct sites carry, in as many different documents.
 
+    Columns: ``line`` (hash) and ``home``. Near-copies of one document count as one.
     ``home`` is the hash of the one text that may keep the line. Lines are
     compared without leading and trailing blanks. Blank lines and rows without a
     site do not count.
@@ -60,13 +96,15 @@ def widespread_lines(docs: DataFrame, min_sites: int, text: str = "text", site:
         .agg(F.count(F.lit(1)).alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
-    return spread.where(sure).select("line", "home").unionByName(counted.select("line", "home"))
+    common = stored(spread.where(sure).select("line", "home").unionByName(counted.select("line", "home")), "common-lines")
+    carriers = lines.select("line", "key_a").join(common.select("line"), "line", "left_semi")
+    return common.join(_in_different_documents(carriers, docs, min_sites, text), "line", "left_semi")
 
 
 def remove_widespread_lines(
     docs: DataFrame, min_sites: int, text: str = "text", site: str = "source"
 ) -> DataFrame:
-    """``docs`` without the lines that at least ``min_sites`` sites carry.
+    """``docs`` without the lines that at least ``min_sites`` sites carry, in as many different documents.
 
     One text keeps each such line, so that a document copied to many sites is
     not lost with all its copies. All rows and columns stay; ``lines_removed``
