@@ -55,8 +55,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each document lies in training sequences of several lengths."""
-    return packing.pack_sequences(packing.token_counts(docs))
+    """Where each document lies in training sequences of several lengths; groups follow the stored stream."""
+    order = mixing.STORED_ORDER
+    return packing.pack_sequences(packing.token_counts(mixing.with_stored_order(docs), order=order), order=order)
 
 
 STAGES = [

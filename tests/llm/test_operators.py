@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickwise.llm import (
     fingerprints,
     importance,
@@ -240,6 +241,20 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_sequences(packing.token_counts(empty)).count() == 0
 
 
+def test_packed_groups_follow_the_mixed_stream(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 640)
+    weights = {"large": 1.0, "small": 1.0}
+    monkeypatch.setattr(mixing.mix_sources, "__defaults__", (weights, *mixing.mix_sources.__defaults__[1:]))
+    rows = [(i, "a few words", "en", "small" if i % 10 == 0 else "large", "x") for i in range(12_800)]
+    stream = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, SCHEMA), "")
+    stream.write.parquet(str(tmp_path / "stream"))
+    found = corpus_pipeline.packed(spark, spark.read.parquet(str(tmp_path / "stream")), "").collect()
+    groups = Counter(r.pack_group for r in found)
+    assert groups == dict.fromkeys(range(20), 640)
+    small = Counter(r.pack_group for r in found if r.doc_id % 10 == 0)
+    assert all(abs(small[group] - 320) <= 64 for group in range(4)) and not any(small[group] for group in range(5, 20))
+
+
 def test_schedule_stays_within_a_block_of_the_weights():
     shares = mixing.whole_shares({"a": 5.0, "b": 3.0, "c": 1.3}, 100)
     slots = mixing.fair_period(shares)

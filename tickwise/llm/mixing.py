@@ -144,3 +144,17 @@ def mix_sources(
 def in_stream_order(mixed: DataFrame) -> DataFrame:
     """``mixed`` sorted by ``position``, so that files written from it hold the stream in order."""
     return mixed.repartitionByRange("position").sortWithinPartitions("position")
+
+
+#: Columns that :func:`with_stored_order` adds, in the order to sort by.
+STORED_ORDER = ("_digits", "_file", "_row")
+
+
+def with_stored_order(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet, with each row's place there: its file and its row in the file.
+
+    Part numbers in file names have five digits and more where there are more files, so
+    shorter names come first.
+    """
+    name = F.col("_metadata.file_name")
+    return docs.select("*", F.length(name).alias("_digits"), name.alias("_file"), F.col("_metadata.row_index").alias("_row"))

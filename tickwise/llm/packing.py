@@ -9,7 +9,7 @@ tried as the size to open, and the packing of least total cost is kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.tables import stored
+from tickwise.llm.tables import numbered, stored
 from tickwise.llm.words import word_counts
 
 #: Cost of a training sequence by length: its tokens, plus attention that grows with the square.
@@ -69,27 +69,34 @@ def best_fit(sizes: np.ndarray, costs: dict[int, float]) -> tuple[np.ndarray, np
     return best
 
 
-def token_counts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key`` and ``n_tokens``: the words of each whole text, and one end token."""
+def token_counts(docs: DataFrame, text: str = "text", key: str = "doc_id", order: Sequence[str] = ()) -> DataFrame:
+    """``key``, ``n_tokens`` (the words of each whole text, and one end token) and the columns named in ``order``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pa.array(word_counts(batch.column(1)) + 1, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes], [key, "n_tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, *batch.columns[2:]], [key, "n_tokens", *order])
 
+    kinds = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in order)
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(count, f"`{key}` {kind}, n_tokens long")
+    return docs.select(key, text, *order).mapInArrow(count, f"`{key}` {kind}, n_tokens long{kinds}")
 
 
 def pack_sequences(
-    sizes: DataFrame, costs: dict[int, float] = DEFAULT_COSTS, key: str = "doc_id", tokens: str = "n_tokens"
+    sizes: DataFrame,
+    costs: dict[int, float] = DEFAULT_COSTS,
+    key: str = "doc_id",
+    tokens: str = "n_tokens",
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Where each document goes: one row per piece of a document.
 
     Documents longer than the largest permitted length are cut into pieces of
     that length and a rest. Pieces are dealt by a hash into groups of about
     ``GROUP_PIECES`` that are packed independently, so no task holds more however
-    large the corpus is. Columns: ``key``, ``piece`` (from 0), ``n_tokens`` of the
+    large the corpus is. With ``order``, columns that give each row its place in a
+    stream, groups are consecutive runs of that stream instead and numbered along it,
+    so that each group keeps the stream's mix. Columns: ``key``, ``piece`` (from 0), ``n_tokens`` of the
     piece, ``pack_group``, ``bin`` (within the group), ``bin_offset`` and
     ``bin_length``. Rows with a NULL or non-positive size take no room and are
     left out; repeated keys are packed once per row. An empty table gives an
@@ -103,9 +110,14 @@ def pack_sequences(
             F.col(tokens).cast("long").alias("total"),
             F.explode(F.sequence(F.lit(0), F.floor((F.col(tokens) - 1) / longest).cast("int"))).alias("piece"),
             F.monotonically_increasing_id().alias("tie"),
+            *order,
         )
         .select(
-            key, "piece", F.least(F.lit(longest), F.col("total") - F.col("piece") * longest).alias("n_tokens"), "tie"
+            key,
+            "piece",
+            F.least(F.lit(longest), F.col("total") - F.col("piece") * longest).alias("n_tokens"),
+            "tie",
+            *order,
         ),
         "pieces",
     )
@@ -117,9 +129,12 @@ def pack_sequences(
         bins, offsets, final = best_fit(rows["n_tokens"].to_numpy(), costs)
         return rows.drop(columns="tie").assign(bin=bins, bin_offset=offsets, bin_length=final[bins])
 
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("tie", "piece"), F.lit(groups)))
+    if order:
+        placed = numbered(pieces, [F.col(c) for c in (*order, "tie", "piece")], "_place")
+        dealt = placed.withColumn("pack_group", F.floor(F.col("_place") / GROUP_PIECES)).drop("_place", *order)
     return (
-        pieces.withColumn("pack_group", F.pmod(F.xxhash64("tie", "piece"), F.lit(groups)))
-        .groupBy("pack_group")
+        dealt.groupBy("pack_group")
         .applyInPandas(
             pack,
             f"`{key}` {kind}, piece int, n_tokens long, pack_group long, bin long, bin_offset long, bin_length long",
