@@ -185,6 +185,20 @@ def test_lines_of_one_copied_document_stay(spark):
     assert all(found[r[0]].removesuffix("\nRead more of this here") == r[1].removesuffix("\nRead more of this here") for r in rows)
 
 
+def test_common_short_sentences_stay(spark):
+    rows = []
+    for i in range(6000):
+        lines = [f"Page {i} tells about subject {i * 7}", f"It ends with remark {i * 11}"]
+        if i // 12 % 125 == 0:
+            lines.insert(1, "And.")
+        if i // 12 % 10 == 0:
+            lines.append("All rights reserved.")
+        rows.append((i, "\n".join(lines), None, f"s{i % 12}", "x"))
+    found = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, SCHEMA), 10).collect()}
+    assert sum("All rights reserved." in text for text in found.values()) == 1
+    assert all(("\nAnd.\n" in found[r[0]]) == ("\nAnd.\n" in r[1]) for r in rows)
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, docs, empty):
     rows = fingerprints.edit_likeness(docs).collect()
     assert len(rows) == len(_documents())

@@ -8,6 +8,10 @@ A document copied to many sites takes its own sentences with it. So a line must
 stand in many different documents. Each text is known by a fixed-size sample of its
 clauses, chosen by hash; a text most of whose sample stands in other texts with the
 same line is a copy there and does not count.
+
+Lines of a few words also come up by chance, on more sites the larger the corpus is.
+Such a line counts on a site only if a fixed share of the site's texts have it; the
+fewer its words, the larger the share.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from tickwise.llm.tables import stored
 SKETCH_ERROR = 0.13
 _SURE = 4
 SAMPLE = 15
+#: Share of a site's texts that must have a line of so many words; longer lines need none.
+SHORT_LINE_SHARES = {1: 0.02, 2: 0.01, 3: 0.005}
 _LOW_BITS = 15
 _BETWEEN_CLAUSES = r"[\p{IsPunctuation}\n][\p{IsPunctuation}\s]*"
 
@@ -64,10 +70,37 @@ def _in_different_documents(carriers: DataFrame, docs: DataFrame, least: int, te
     )
 
 
+def _chance_lines(common: DataFrame, docs: DataFrame, min_sites: int, text: str, site: str) -> DataFrame:
+    """The short lines of ``common`` that too few sites have in two texts and a large enough share of all."""
+    texts = docs.where(F.col(site).isNotNull()).select(F.xxhash64(site).alias("site"), _text_key(text)[0], text)
+    sizes = texts.groupBy("site").agg(F.approx_count_distinct("key_a").alias("all"))
+    line = F.trim("line_text")
+    n_words = F.size(F.split(line, r"\s+", max(SHORT_LINE_SHARES) + 1))
+    least = F.coalesce(*(F.when(F.col("n_words") == n, F.lit(share)) for n, share in SHORT_LINE_SHARES.items()))
+    usual = F.col("texts") >= F.greatest(F.lit(2), F.col("all") * least)
+    return (
+        texts.select("site", "key_a", F.explode(F.split(F.col(text), "\n")).alias("line_text"))
+        .where(line != "")
+        .select("site", "key_a", F.xxhash64(line).alias("line"), n_words.alias("n_words"))
+        .where(F.col("n_words") <= max(SHORT_LINE_SHARES))
+        .join(common.select("line"), "line", "left_semi")
+        .distinct()
+        .groupBy("line", "site", "n_words")
+        .agg(F.count(F.lit(1)).alias("texts"))
+        .join(sizes, "site")
+        .groupBy("line")
+        .agg(F.count_if(usual).alias("sites"))
+        .where(F.col("sites") < min_sites)
+        .select("line")
+    )
+
+
 def widespread_lines(docs: DataFrame, min_sites: int, text: str = "text", site: str = "source") -> DataFrame:
     """The lines that at least ``min_sites`` distinct sites carry, in as many different documents.
 
     Columns: ``line`` (hash) and ``home``. Near-copies of one document count as one.
+    For a line of up to three words, a site counts only if at least two of its texts and
+    the share in ``SHORT_LINE_SHARES`` have the line.
     ``home`` is the hash of the one text that may keep the line. Lines are
     compared without leading and trailing blanks. Blank lines and rows without a
     site do not count.
@@ -97,6 +130,9 @@ def widespread_lines(docs: DataFrame, min_sites: int, text: str = "text", site:
         .where(F.col("sites") >= min_sites)
     )
     common = stored(spread.where(sure).select("line", "home").unionByName(counted.select("line", "home")), "common-lines")
+    common = stored(
+        common.join(_chance_lines(common, docs, min_sites, text, site), "line", "left_anti"), "common-lines"
+    )
     carriers = lines.select("line", "key_a").join(common.select("line"), "line", "left_semi")
     return common.join(_in_different_documents(carriers, docs, min_sites, text), "line", "left_semi")
 
