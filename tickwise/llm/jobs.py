@@ -20,12 +20,14 @@ from tickwise.llm import (
     packing,
     pitman_yor,
     sharding,
+    substring_dedup,
     top_k,
 )
 
 SHARDS = 24
 MIN_SITES = 10
 NEIGHBOURS = 20
+PASSAGE_WORDS = 13
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +104,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return pitman_yor.score_texts(table(spark, folder, "documents"), ~held_out).select(
         "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def passage_free_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, those removed as part of passages of 13 words or more from earlier ones, and a digest of the rest."""
+    rest = substring_dedup.remove_repeated_passages(table(spark, folder, "documents"), PASSAGE_WORDS)
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,8 +1,8 @@
 """Words and word shingles of Arrow text columns as 64-bit hashes, computed with numpy.
 
 A word is a run of characters other than blank, tab, line feed, vertical tab,
-form feed and carriage return; ``A-Z`` count as ``a-z``. Equal words have equal
-hashes in every task. A NULL text has no words.
+form feed and carriage return; ``A-Z`` count as ``a-z`` unless case is asked for.
+Equal words have equal hashes in every task. A NULL text has no words.
 """
 
 from __future__ import annotations
@@ -25,13 +25,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _byte_codes() -> np.ndarray:
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * _BASE) | np.uint64(1)
-    codes[65:91] = codes[97:123]
-    return codes
-
-
-_CODES = _byte_codes()
+_CASED = mix(np.arange(1, 257, dtype=np.uint64) * _BASE) | np.uint64(1)
+_CODES = _CASED.copy()
+_CODES[65:91] = _CODES[97:123]
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -72,7 +68,7 @@ def in_pieces(batches: Iterator[pa.RecordBatch], column: int, limit: int = 1 <<
             row = until
 
 
-def _slice_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _slice_hashes(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of the texts between ``bounds``, and the number of words of each."""
     n = len(data)
     if n == 0:
@@ -85,12 +81,12 @@ def _slice_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[data] * _power_table(_BASE, n)[:n], out=sums[1:])
+    np.cumsum(codes[data] * _power_table(_BASE, n)[:n], out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * _power_table(_INVERSE, n)[start])
     return hashes, np.diff(np.searchsorted(start, bounds))
 
 
-def word_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_slices(texts: pa.Array, cased: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, word hashes, words per row) for runs of rows of bounded size.
 
     A run holds about 256 KB of text, or one longer text, so that the working
@@ -101,7 +97,7 @@ def word_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     while row < rows:
         until = max(row + 1, int(np.searchsorted(bounds, bounds[row] + _SLICE_BYTES, "right")) - 1)
         own = bounds[row : until + 1]
-        hashes, counts = _slice_hashes(data[own[0] : own[-1]], own - own[0])
+        hashes, counts = _slice_hashes(data[own[0] : own[-1]], own - own[0], _CASED if cased else _CODES)
         yield row, hashes, counts
         row = until
 
