@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.test_fixtures import LINE, _quote, _zip
 from tickwise.functions.schema import HISTORY_SCHEMA
-from tickwise.plans.calendar import previous_business_day_of
 from tickwise.plans.feature_table import json_records
 from tickwise.plans.ingest import ingest_archives
 from tickwise.plans.validation import session_quotes
@@ -69,9 +68,3 @@ def test_session_quotes_can_leave_a_session_out(spark):
     days = [dt.date(2025, 1, 2), dt.date(2025, 1, 3)]
     history = spark.createDataFrame([_quote(d, "AB", 1.0) for d in days], HISTORY_SCHEMA)
     assert [r["date"] for r in session_quotes(history, days[0], exclude=True).collect()] == [days[1]]
-
-
-def test_business_day_without_holiday_list_is_the_latest_stored_one(spark):
-    history = spark.createDataFrame([_quote(dt.date(2025, 1, d), "AB", 1.0) for d in (2, 3, 8)], HISTORY_SCHEMA)
-    none = spark.createDataFrame([], "date date, name string, scope string")
-    assert previous_business_day_of(spark, dt.date(2025, 1, 8), none, history) == dt.date(2025, 1, 3)

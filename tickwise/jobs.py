@@ -11,14 +11,16 @@ folder, in a fresh folder per run, and return what they stored.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.functions.schema import FEATURE_TABLE_COLUMNS, HISTORY_SCHEMA
 from tickwise.operators import features as feat
 from tickwise.operators.series import latest_rows as _latest_rows
 from tickwise.operators.series import series_positions as _series_positions
-from tickwise.plans import calendar, directory, ingest, lookups, validation
+from tickwise.plans import assets, calendar, directory, forecast, ingest, lookups, market, options, quality, validation
 from tickwise.plans.feature_table import json_records, read_feature_table, write_feature_table
 from tickwise.sources.archives import archive_problems, parse_archives, stamped_archive_rows
 from tickwise.sources.history_table import (
@@ -30,10 +32,13 @@ from tickwise.sources.history_table import (
 )
 from tickwise.sources.storage import fresh_path, materialize
 
+log = logging.getLogger(__name__)
+
 ARCHIVE_PERIOD = (dt.date(2025, 4, 1), dt.date(2025, 4, 30))
 CALENDAR_PERIOD = (dt.date(2024, 1, 1), dt.date(2025, 6, 30))
 DAILY_RUN_DATE = dt.date(2025, 4, 24)
 SESSION = dt.date(2024, 12, 30)
+FORECAST_SPLIT = dt.date(2024, 10, 1)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -235,7 +240,7 @@ def refresh_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 def daily_update(spark: SparkSession, folder: str, run_date: dt.date = DAILY_RUN_DATE) -> DataFrame:
     """Scheduled load of the archives of the business day before ``run_date``, with statistics."""
     holidays = table(spark, folder, "holidays")
-    session = calendar.previous_business_day_of(spark, run_date, holidays, history(spark, folder))
+    session = calendar.previous_business_day_of(spark, run_date, holidays)
     path = _working_history(spark, folder)
     return ingest.daily_update(
         spark, table(spark, folder, "quote_archives"), session, path, fresh_path(spark, "quarantine")
@@ -254,12 +259,17 @@ def archive_manifest(
 
 
 def previous_business_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Business day before each request's target."""
+    """Business day before each request's target; without a holiday list, the stored session before it."""
     return calendar.previous_business_day(
-        table(spark, folder, "snapshot_requests"), table(spark, folder, "holidays")
+        table(spark, folder, "snapshot_requests"), table(spark, folder, "holidays"), history(spark, folder)
     )
 
 
+def business_day_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest stored session before each request's target, for when no holiday list is at hand."""
+    return calendar.business_day_fallback(table(spark, folder, "snapshot_requests"), history(spark, folder))
+
+
 def session_calendar(
     spark: SparkSession, folder: str, start: dt.date = CALENDAR_PERIOD[0], end: dt.date = CALENDAR_PERIOD[1]
 ) -> DataFrame:
@@ -267,6 +277,56 @@ def session_calendar(
     return calendar.session_calendar(spark, table(spark, folder, "holidays"), start, end)
 
 
+# --- market and assets ------------------------------------------------------------------
+
+
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a table of its own and return the stored rows."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def validate_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the history into a clean and a quarantine table; return the quarantined quotes with their reasons."""
+    holidays = table(spark, folder, "holidays")
+    _, quarantine = quality.split_quotes(history(spark, folder), holidays, fresh_path(spark, "checked"))
+    return quality.read_quarantine(spark, quarantine)
+
+
+def asset_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the company and ISIN each ticker carried in each period."""
+    return _kept(assets.asset_periods(history(spark, folder)), "asset-periods")
+
+
+def price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly price bars of every ticker."""
+    return market.price_bars(history(spark, folder))
+
+
+def market_beta(spark: SparkSession, folder: str, min_sessions: int = market.MIN_SESSIONS) -> DataFrame:
+    """Beta, correlation and volatility of every share against the market, whose returns are stored."""
+    returns = _kept(market.share_returns(history(spark, folder)), "share-returns")
+    return market.market_beta(returns, _kept(market.market_returns(returns), "market-returns"), min_sessions)
+
+
+def option_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Traded options of every session with strike, expiry, share price and implied volatility."""
+    return options.option_chain(table(spark, folder, "quote_lines"))
+
+
+def volatility_forecast(spark: SparkSession, folder: str, split: dt.date = FORECAST_SPLIT) -> DataFrame:
+    """Forecast volatility for all feature rows from ``split`` on; the model and its error are stored."""
+    rows = forecast.examples(history(spark, folder))
+    model = forecast.train(rows, split)
+    if model:
+        model.write().save(fresh_path(spark, "volatility-model"))
+    scored = _kept(forecast.forecast(model, rows.where(F.col("date") >= F.lit(split))), "volatility-forecast")
+    error = _kept(forecast.forecast_error(scored, rows, split), "volatility-error")
+    log.info("volatility forecast from %s on: %s", split, error.first())
+    return scored
+
+
 # --- look-ups -----------------------------------------------------------------------
 
 

@@ -115,3 +115,9 @@ def append_quotes(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def last_of_each(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
+    """Of rows sharing ``keys`` (NULL equal to NULL), the last one in series order."""
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), order_key()).alias("row"))
+    return last.select("row.*")

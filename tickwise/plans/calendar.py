@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import utc_date
@@ -92,29 +92,54 @@ def open_days(spark: SparkSession, holidays: DataFrame, start: dt.date, end: dt.
     return days.filter("open").drop("open")
 
 
-def previous_business_day(requests: DataFrame, holidays: DataFrame) -> DataFrame:
+def with_latest_session(df: DataFrame, day: str, history: DataFrame, out: str = "business_day") -> DataFrame:
+    """Add ``out``: the latest date of ``history`` strictly before ``day`` (NULL if there is none).
+
+    Dates are compared inside their month; what lies before is the last session of an
+    earlier month, of which there are few.
+    """
+    sessions = history.select(F.col("date").alias("_day")).where("_day is not null").distinct()
+    sessions = sessions.withColumn("_session", F.col("_day"))
+    targets = df.select(F.col(day).alias("_day")).where("_day is not null").distinct()
+    days = targets.join(sessions, "_day", "full").withColumn("_month", F.trunc("_day", "month"))
+    before = lambda w, c: F.max(c).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    months = days.groupBy("_month").agg(F.max("_session").alias("_last"))
+    months = months.select("_month", before(Window.orderBy("_month"), "_last").alias("_earlier"))
+    same_month = before(Window.partitionBy("_month").orderBy("_day"), "_session")
+    found = days.withColumn("_same", same_month).join(months, "_month")
+    found = found.select("_day", F.coalesce("_same", "_earlier").alias(out))
+    return df.join(found, F.col(day) == F.col("_day"), "left").drop("_day")
+
+
+def _targets(requests: DataFrame) -> DataFrame:
+    """One row per request: its ``target_date``, or the UTC date of ``requested_at`` when that is NULL."""
+    target = F.coalesce(F.col("target_date"), utc_date(F.col("requested_at"))).alias("target")
+    return requests.dropDuplicates(["request_id"]).select("request_id", target)
+
+
+def business_day_fallback(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """For each distinct request: its target and the latest stored session before it, holidays unknown."""
+    return with_latest_session(_targets(requests), "target", history).select("request_id", "target", "business_day")
+
+
+def previous_business_day(
+    requests: DataFrame, holidays: DataFrame | None, history: DataFrame | None = None
+) -> DataFrame:
     """For each distinct request: its target and the last business day before it.
 
-    The target is ``target_date``, or the UTC date of ``requested_at`` when
-    that is NULL.
+    With ``history``, a missing or empty holiday list is made up for by the stored sessions.
     """
-    reqs = requests.dropDuplicates(["request_id"]).select(
-        "request_id",
-        F.coalesce(F.col("target_date"), utc_date(F.col("requested_at"))).alias("target"),
-    )
-    out = with_previous_business_day(reqs, "target", holidays)
+    if history is not None and (holidays is None or holidays.isEmpty()):
+        return business_day_fallback(requests, history)
+    out = with_previous_business_day(_targets(requests), "target", holidays)
     return out.select("request_id", "target", "business_day")
 
 
-def previous_business_day_of(
-    spark: SparkSession, run_date: dt.date, holidays: DataFrame | None, history: DataFrame | None = None
-) -> dt.date | None:
+def previous_business_day_of(spark: SparkSession, run_date: dt.date, holidays: DataFrame) -> dt.date | None:
     """The business day before one date, as a Python value (for scheduling a run).
 
-    Without a holiday list it is the latest stored session before that date.
+    Stored sessions are no help here: a day not loaded yet is what the run is for.
     """
-    if history is not None and (holidays is None or holidays.isEmpty()):
-        return history.where(F.col("date") < F.lit(run_date)).agg(F.max("date")).first()[0]
     one = spark.createDataFrame([(run_date,)], "run_date date")
     row = with_previous_business_day(one, "run_date", holidays).first()
     return row["business_day"] if row else None

@@ -8,11 +8,11 @@ from __future__ import annotations
 from tickwise.operators.features_sql import DISTINCT_ASSETS_SQL
 from tickwise.sources.fixed_width_sql import LOAD_HISTORY_FILES_SQL
 
-_COLS = (
+QUOTE_COLUMNS = (
     "date, bdi_code, ticker, company, type, market, currency, open, high, low, avg, close, "
     "best_buy, best_sell, trades, volume, turnover, isin"
 )
-_ORDER = ", ".join(f"{c.strip()} ASC NULLS LAST" for c in _COLS.split(","))
+SERIES_ORDER = ", ".join(f"{c.strip()} ASC NULLS LAST" for c in QUOTE_COLUMNS.split(","))
 
 HISTORY_STATS_SQL = """
 SELECT count(*) AS total_records, min(date) AS earliest, max(date) AS latest FROM quote_history
@@ -21,7 +21,7 @@ SELECT count(*) AS total_records, min(date) AS earliest, max(date) AS latest FRO
 LAST_AVAILABLE_DATE_SQL = "SELECT max(date) AS latest FROM quote_history"
 
 HISTORY_KEY_CONFLICTS_SQL = f"""
-WITH d AS (SELECT {_COLS}, count(*) AS n FROM quote_history GROUP BY ALL)
+WITH d AS (SELECT {QUOTE_COLUMNS}, count(*) AS n FROM quote_history GROUP BY ALL)
 SELECT date, ticker, bdi_code, market, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions
 FROM d GROUP BY date, ticker, bdi_code, market HAVING sum(n) > 1
 """
@@ -46,12 +46,12 @@ WHERE column_name IN (SELECT column_name FROM c GROUP BY column_name HAVING coun
 """
 
 LATEST_ROW_SQL = f"""
-SELECT {_COLS} FROM quote_history
+SELECT {QUOTE_COLUMNS} FROM quote_history
 WHERE ticker IS NOT NULL AND date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY {_ORDER.replace('ASC NULLS LAST', 'DESC NULLS FIRST')}) = 1
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY {SERIES_ORDER.replace('ASC NULLS LAST', 'DESC NULLS FIRST')}) = 1
 """
 
-SESSION_QUOTES_SQL = f"SELECT {_COLS} FROM quote_history WHERE date = DATE '2024-12-30'"
+SESSION_QUOTES_SQL = f"SELECT {QUOTE_COLUMNS} FROM quote_history WHERE date = DATE '2024-12-30'"
 
 _CLOSED = "SELECT DISTINCT date FROM holidays WHERE scope IN ('national', 'exchange')"
 
@@ -105,17 +105,17 @@ GROUP BY request_id, ticker
 
 _HIST = f"""
 SELECT *, trim(ticker, ' ' || chr(9)) AS t,
-       row_number() OVER (PARTITION BY trim(ticker, ' ' || chr(9)) ORDER BY {_ORDER}) AS position
+       row_number() OVER (PARTITION BY trim(ticker, ' ' || chr(9)) ORDER BY {SERIES_ORDER}) AS position
 FROM quote_history WHERE ticker IS NOT NULL AND date IS NOT NULL
 """
 
 TICKER_ROWS_SQL = f"""
-SELECT r.request_id, {', '.join('h.' + c.strip() for c in _COLS.split(','))}
+SELECT r.request_id, {', '.join('h.' + c.strip() for c in QUOTE_COLUMNS.split(','))}
 FROM ({_REQ}) r JOIN quote_history h ON trim(h.ticker, ' ' || chr(9)) = r.t
 """
 
 LOOKBACK_ROWS_SQL = f"""
-SELECT r.request_id, {', '.join('h.' + c.strip() for c in _COLS.split(','))}
+SELECT r.request_id, {', '.join('h.' + c.strip() for c in QUOTE_COLUMNS.split(','))}
 FROM ({_REQ}) r JOIN ({_HIST}) h ON h.t = r.t
 WHERE r.target_date IS NOT NULL AND h.date BETWEEN r.target_date - INTERVAL 30 DAY AND r.target_date
 """
@@ -127,7 +127,7 @@ WITH b AS (
   WHERE r.target_date IS NOT NULL AND h.date < r.target_date
 )
 SELECT request_id, CAST(26 - back - (25 - least(25, max(back) OVER (PARTITION BY request_id))) AS INTEGER) AS rank,
-       {_COLS}
+       {QUOTE_COLUMNS}
 FROM b WHERE back <= 25
 """
 
@@ -142,7 +142,7 @@ WITH j AS (
   WHERE date >= target_date - INTERVAL 30 DAY OR (date < target_date AND back <= 25)
 )
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY position) AS position,
-       {_COLS}
+       {QUOTE_COLUMNS}
 FROM c
 """
 
@@ -189,9 +189,9 @@ def _upsert(batch_sql: str, order: str) -> str:
     return f"""
 WITH b AS ({batch_sql}),
 w AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY date, ticker, bdi_code, market ORDER BY {order}) = 1)
-SELECT {_COLS} FROM quote_history h WHERE NOT EXISTS (SELECT 1 FROM w WHERE {_KEY_MATCH})
+SELECT {QUOTE_COLUMNS} FROM quote_history h WHERE NOT EXISTS (SELECT 1 FROM w WHERE {_KEY_MATCH})
 UNION ALL
-SELECT {_COLS} FROM w
+SELECT {QUOTE_COLUMNS} FROM w
 """
 
 
