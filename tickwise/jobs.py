@@ -21,6 +21,7 @@ from tickwise.operators import features as feat
 from tickwise.operators.series import latest_rows as _latest_rows
 from tickwise.operators.series import series_positions as _series_positions
 from tickwise.plans import assets, calendar, directory, forecast, ingest, lookups, market, options, quality, validation
+from tickwise.plans import feature_updates as updates
 from tickwise.plans.feature_table import json_records, read_feature_table, write_feature_table
 from tickwise.sources.archives import archive_problems, parse_archives, stamped_archive_rows
 from tickwise.sources.history_table import (
@@ -54,6 +55,13 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
 # --- series and features -------------------------------------------------------
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a table of its own and return the stored rows."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def series_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored quote numbered within its ticker's series."""
     return _series_positions(history(spark, folder))
@@ -237,6 +245,19 @@ def refresh_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_feature_table(spark, out)
 
 
+def feature_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the feature rows that new files change in the stored table; return the new rows."""
+    stored, path = history(spark, folder), fresh_path(spark, "features")
+    updates.create_monthly_features(feat.build_features(stored), path)
+    delivered = materialize(
+        updates.delivered_quotes(table(spark, folder, "quote_lines"), table(spark, folder, "quote_archives"))
+    )
+    changes = materialize(updates.first_changes(stored, delivered))
+    rows = _kept(updates.updated_features(stored, delivered, changes), "feature-updates")
+    updates.replace_features(spark, path, changes, rows)
+    return rows
+
+
 def daily_update(spark: SparkSession, folder: str, run_date: dt.date = DAILY_RUN_DATE) -> DataFrame:
     """Scheduled load of the archives of the business day before ``run_date``, with statistics."""
     holidays = table(spark, folder, "holidays")
@@ -280,13 +301,6 @@ def session_calendar(
 # --- market and assets ------------------------------------------------------------------
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as a table of its own and return the stored rows."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def validate_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Split the history into a clean and a quarantine table; return the quarantined quotes with their reasons."""
     holidays = table(spark, folder, "holidays")

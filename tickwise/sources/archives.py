@@ -68,10 +68,11 @@ def _line_reader(suffix: str, encoding: str, chunk_bytes: int, stamped: bool):
                     continue
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(bytes(content)))
-                    names = [i.filename for i in archive.infolist()]
+                    members = archive.infolist()
                 except Exception:  # named by archive_problems
                     continue
-                member = next((n for n in names if n.endswith(suffix)), None)
+                # the entry, not its name: a later member may have the same one
+                member = next((m for m in members if m.filename.endswith(suffix)), None)
                 if member is None:
                     continue
                 try:
@@ -133,12 +134,13 @@ def _problem_finder(suffix: str):
                     continue
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(bytes(content)))
-                    names = [i.filename for i in archive.infolist()]
+                    members = archive.infolist()
                 except Exception as exc:
                     out.append((path, f"not a readable ZIP archive: {exc}"))
                     continue
-                member = next((n for n in names if n.endswith(suffix)), None)
+                member = next((m for m in members if m.filename.endswith(suffix)), None)
                 if member is None:
+                    names = [m.filename for m in members]
                     out.append((path, f"no member ending in {suffix}; members: {names}"))
                     continue
                 try:
@@ -146,7 +148,7 @@ def _problem_finder(suffix: str):
                         while raw.read(1 << 20):
                             pass
                 except Exception as exc:
-                    out.append((path, f"member {member} is unreadable: {exc}"))
+                    out.append((path, f"member {member.filename} is unreadable: {exc}"))
             yield pd.DataFrame(out, columns=["path", "reason"])
 
     return find

@@ -1,11 +1,9 @@
 """The quote history table: a Parquet folder partitioned by month.
 
-Upserts rewrite only the months a batch touches. Plain Parquet has no MERGE,
-so the new content of those months (stored rows whose key the batch does not
-carry, plus the batch's winning rows) is first written to a staging folder
-and then swapped in with dynamic partition overwrite, which leaves every
-other month's files untouched. The staged copy is removed only after the
-swap has succeeded. One writer at a time is assumed.
+Upserts rewrite only the months a batch touches: stored rows whose key the batch
+does not carry, plus the batch's winning rows. Every other month's files stay
+untouched. A run that breaks off while months are exchanged is made good by the
+next one (:mod:`tickwise.sources.month_swap`). One writer at a time is assumed.
 
 Quote key: (date, ticker, bdi_code, market), NULL equal to NULL. Within a
 batch, of rows sharing a key the one with the greatest ordering value wins.
@@ -24,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, QUOTE_KEY
+from tickwise.sources.month_swap import MONTH, finish_swaps, replace_months, write_by_month
 from tickwise.sources.storage import fresh_path, path_exists, remove_own_path
 
 log = logging.getLogger(__name__)
 
-MONTH = "month"
 LANDED = "landed"  # sorts archive rows as they landed; not part of the history
 TABLE_SCHEMA = T.StructType(
     [*HISTORY_SCHEMA.fields, T.StructField(LANDED, T.StringType()), T.StructField(MONTH, T.StringType())]
@@ -102,12 +100,6 @@ def _merged_by_stamp(stored: DataFrame, winners: DataFrame, key: Sequence[str])
     )
 
 
-def _write_by_month(df: DataFrame, path: str) -> None:
-    """Write a new table whose months have as many files as their size asks for, ordered by ticker."""
-    grouped = df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "ticker")
-    grouped.write.partitionBy(MONTH).parquet(path)
-
-
 def replace_keys(stored: DataFrame, winners: DataFrame, key: Sequence[str] = QUOTE_KEY) -> DataFrame:
     """Stored rows whose key the winners do not carry, plus the winners."""
     keys = winners.select(*key).distinct()
@@ -165,9 +157,8 @@ def upsert_history(
     With ``stamp`` the table remembers when each row landed, and a row of the
     batch does not replace a stored one of a greater stamp.
 
-    Creates the table with the batch's rows if it does not exist. Otherwise the
-    touched months are merged into a staging folder, swapped in with dynamic
-    partition overwrite, and the staging folder is removed afterwards.
+    Creates the table with the batch's rows if it does not exist, and first completes
+    what an earlier run left half-way.
     """
     started = time.time()
     batch = batch.withColumn(LANDED, F.lit(None).cast("string") if stamp is None else stamp)
@@ -179,27 +170,19 @@ def upsert_history(
         months = [
             r[MONTH] for r in winners.select(MONTH).distinct().collect()
         ]
+        if path_exists(spark, path) and finish_swaps(spark, path, TABLE_SCHEMA):
+            log.warning("upsert: completed an earlier load of %s that had broken off", path)
         if not months:
             log.info("upsert: empty batch, nothing to do")
             return []
         if not path_exists(spark, path):
-            _write_by_month(winners, path)
+            write_by_month(winners, path)
             log.info("upsert: created %s with %d month(s)", path, len(months))
             return sorted(m for m in months if m is not None)
         touched = [m for m in months if m is not None]
         stored = read_history_partitions(spark, path, touched, None in months)
         merged = _merged_by_stamp(stored, winners.select(*HISTORY_COLUMNS, LANDED), key)
-        staged = fresh_path(spark, "upsert-merge")
-        _write_by_month(merged.withColumn(MONTH, month_of(F.col("date"))), staged)
-        (
-            spark.read.schema(TABLE_SCHEMA)
-            .parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(path)
-        )
-        remove_own_path(spark, staged)
+        replace_months(merged.withColumn(MONTH, month_of(F.col("date"))), path)
         log.info(
             "upsert: rewrote %d month(s) of %s in %.2f s", len(months), path, time.time() - started
         )
