@@ -20,7 +20,7 @@ from tickwise.llm.words import in_pieces
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 24
 SAMPLE_CHARS = 40_000
-_LONGEST_SAMPLE = 20_000
+_USUAL_CHARS = (200, 20_000)
 _SEGMENT = 512
 _LANES = 1 << 16
 
@@ -28,15 +28,16 @@ _LANES = 1 << 16
 def language_sample(
     docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id"
 ) -> dict[str, str]:
-    """Up to ``SAMPLE_DOCUMENTS`` whole texts per language, joined, in the order of a hash of the key.
+    """Up to ``SAMPLE_DOCUMENTS`` texts per language, joined, in the order of a hash of the key.
 
-    Texts of 200 to 20,000 characters qualify, or all texts of a language that
-    has none of that size up to 20,000. At most ``SAMPLE_CHARS`` characters per language are learnt.
+    Texts of 200 to 20,000 characters come first; shorter and longer ones fill what they
+    leave. At most ``SAMPLE_CHARS`` characters per language are learnt.
     """
     size = F.length(text)
-    rank = Window.partitionBy("lang").orderBy((F.col("size") < 200).cast("int"), F.xxhash64("key"), "key", "size")
+    unusual = ~F.col("size").between(*_USUAL_CHARS)
+    rank = Window.partitionBy("lang").orderBy(unusual, F.xxhash64("key"), "key", "size")
     chosen = (
-        docs.where(F.col(lang).isNotNull() & size.between(1, _LONGEST_SAMPLE))
+        docs.where(F.col(lang).isNotNull() & (size > 0))
         .select(F.col(lang).alias("lang"), F.col(key).alias("key"), size.alias("size"))
         .withColumn("rank", F.row_number().over(rank))
         .where(F.col("rank") <= SAMPLE_DOCUMENTS)
@@ -46,8 +47,8 @@ def language_sample(
         return {}
     keys = {r.key for r in chosen if r.key is not None}
     rows = (
-        docs.where(F.col(lang).isNotNull() & F.col(key).isin(sorted(keys)) & size.between(1, _LONGEST_SAMPLE))
-        .select(F.col(lang).alias("lang"), F.col(key).alias("key"), F.col(text).alias("text"))
+        docs.where(F.col(lang).isNotNull() & F.col(key).isin(sorted(keys)) & (size > 0))
+        .select(F.col(lang).alias("lang"), F.col(key).alias("key"), F.substring(text, 1, SAMPLE_CHARS).alias("text"))
         .dropDuplicates(["lang", "key"])
         .collect()
     )
