@@ -1,78 +1,62 @@
 """Interleave sources so that every stretch of the stream keeps the target weights.
 
-Each source's rows are cut into blocks. Block i of a source with weight w may run
-from slot floor(i / w) and is due by slot ceil((i + 1) / w); serving the earliest
-deadline first meets every deadline (proportionate fairness), so that a source is
-never a whole block ahead of or behind its share. Weights are rounded to
-multiples of 1 / ``PERIOD``, which makes the schedule repeat: one period is worked
-out, and every block's slot follows from it.
+Each source's rows are cut into blocks. If all sources flowed at once, each at the rate of
+its weight, a block would begin and end at certain moments; it may be read from the slot in
+which it begins and is due by the one in which it ends. Serving the earliest deadline first
+meets every deadline (proportionate fairness), so that a source is never a whole block
+ahead of or behind its share. Where a source runs dry, the others flow faster.
+
+There are at most about ``MOST_BLOCKS`` blocks, so that the plan has a bounded size: blocks
+hold ``BLOCK_ROWS`` rows, and more only in a stream of over 67 million.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.tables import numbered
 
-PERIOD = 10_000
+MOST_BLOCKS = 1 << 20
 BLOCK_ROWS = 64
 
 
-def whole_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots of one period for each source: in proportion, at least one each, adding up to ``period``."""
-    total = sum(weights.values())
-    exact = {s: max(1.0, w / total * period) for s, w in weights.items()}
-    shares = {s: int(x) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
-    spare = period - sum(shares.values())
-    for k in range(max(0, spare)):
-        shares[order[k % len(order)]] += 1
-    for _ in range(max(0, -spare)):
-        shares[max(shares, key=lambda s: (shares[s], s))] -= 1
-    return shares
-
-
-def fair_period(shares: dict[str, int]) -> dict[str, list[int]]:
-    """Slots that each source gets in one period, by earliest deadline among the released blocks."""
-    period = sum(shares.values())
-    released: list[list[tuple[int, str, int]]] = [[] for _ in range(period)]
-    for source, share in shares.items():
-        for i in range(share):
-            released[i * period // share].append((-(-(i + 1) * period // share), source, i))
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    for slot in range(period):
-        for block in released[slot]:
-            heapq.heappush(ready, block)
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
+def _whole(slots: np.ndarray, to: np.ufunc) -> np.ndarray:
+    """Slots rounded up or down; what is whole but for the last digits counts as whole."""
+    near = np.rint(slots)
+    return np.where(np.abs(slots - near) < 1e-6, near, to(slots)).astype(np.int64)
 
 
-def schedule(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[tuple]:
-    """Phases of the stream as rows (source, first block, last block + 1, first slot, share, slots of a period).
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
+    """The slot of every block of each source, from 0 and without gaps.
 
-    When a source has no block left, the others go on in their old proportion.
+    Weights count in proportion and must be above 0.
     """
-    left = {s: n for s, n in blocks.items() if n}
-    done = dict.fromkeys(left, 0)
-    rows, begin = [], 0
-    while left:
-        shares = whole_shares({s: weights[s] for s in left}, max(period, len(left)))
-        length, slots = sum(shares.values()), fair_period(shares)
-        until = min((n - 1) // shares[s] * length + slots[s][(n - 1) % shares[s]] + 1 for s, n in left.items())
-        for source in list(left):
-            taken = until // length * shares[source] + bisect_left(slots[source], until % length)
-            rows.append((source, done[source], done[source] + taken, begin, length, slots[source]))
-            done[source] += taken
-            left[source] -= taken
-            if not left[source]:
-                del left[source]
-        begin += until
-    return rows
+    names = sorted(blocks, key=lambda s: (blocks[s] / weights[s], s))
+    n = np.array([blocks[s] for s in names], np.int64)
+    rate = np.array([weights[s] for s in names], float)
+    # time runs so that a source of weight w ends a block each 1 / w; the first to end comes first
+    dry = np.concatenate([[0.0], n / rate])
+    flowing = np.cumsum(rate[::-1])[::-1]
+    reached = np.concatenate([[0.0], np.cumsum(np.diff(dry) * flowing)])
+    source = np.repeat(np.arange(len(names)), n)
+    number = np.arange(len(source)) - np.repeat(np.cumsum(n) - n, n)
+    released = _whole(np.interp(number / rate[source], dry, reached), np.floor)
+    due = _whole(np.interp((number + 1) / rate[source], dry, reached), np.ceil)
+    order = np.argsort(released, kind="stable")
+    waiting = list(zip(due[order].tolist(), order.tolist(), strict=True))
+    starts = np.searchsorted(released[order], np.arange(len(order) + 1), "right").tolist()
+    slots, ready, at = np.zeros(len(order), np.int64), [], 0
+    for slot in range(len(order)):
+        until = max(starts[slot], at + (not ready))
+        for block in waiting[at:until]:
+            heapq.heappush(ready, block)
+        at = until
+        slots[heapq.heappop(ready)[1]] = slot
+    return dict(zip(names, np.split(slots, np.cumsum(n)[:-1]), strict=True)) if names else {}
 
 
 def mix_sources(
@@ -85,7 +69,7 @@ def mix_sources(
     """``docs`` with each row's place in the mixed stream: ``block``, ``slot`` and ``position``.
 
     ``weights`` gives each source's share; a source it does not name counts with the
-    smallest weight given. Without ``weights`` a source weighs its row count to the
+    smallest weight given, and a weight of 0 keeps a source back until the others run dry. Without ``weights`` a source weighs its row count to the
     power ``smoothing``. All rows stay: a source that runs out leaves its share to
     the others. Within a source, rows stand in the order of a hash of their key.
     ``position`` orders the stream and has gaps only behind a source's last block.
@@ -110,34 +94,18 @@ def mix_sources(
         for r in rows.groupBy("_label").agg(F.min("_rank").alias("first_rank"), F.count(F.lit(1)).alias("n")).collect()
     }
     named = {f"={s}": w for s, w in weights.items()} if weights else {s: n**smoothing for s, (_, n) in sizes.items()}
-    least = min(named.values(), default=1.0)
-    phases: dict[str, list[tuple]] = {s: [] for s in sizes}
-    for name, *phase in schedule(
-        {s: -(-n // BLOCK_ROWS) for s, (_, n) in sizes.items()}, {s: named.get(s, least) for s in sizes}
-    ):
-        phases[name].append(tuple(phase))
+    least = min((w for w in named.values() if w > 0), default=1.0)
+    named = {s: w if w > 0 else least / 1e6 for s, w in named.items()}
+    block_rows = max(BLOCK_ROWS, -(-sum(n for _, n in sizes.values()) // MOST_BLOCKS))
+    slots = schedule({s: -(-n // block_rows) for s, (_, n) in sizes.items()}, {s: named.get(s, least) for s in sizes})
     plan = docs.sparkSession.createDataFrame(
-        [(s, first, phases[s]) for s, (first, _) in sizes.items()],
-        "_label string, _first long, _phases array<struct<from_block: long, to_block: long, from_slot: long, "
-        "length: long, slots: array<long>>>",
+        [(s, first, slots[s].tolist()) for s, (first, _) in sizes.items()],
+        "_label string, _first long, _slots array<long>",
     )
     rank = F.col("_rank") - F.col("_first")
-    placed = (
-        rows.join(F.broadcast(plan), "_label")
-        .withColumn("block", F.floor(rank / BLOCK_ROWS))
-        .withColumn(
-            "_phase",
-            F.filter("_phases", lambda p: (p["from_block"] <= F.col("block")) & (F.col("block") < p["to_block"]))[0],
-        )
-    )
-    turn, share = F.col("block") - F.col("_phase.from_block"), F.size("_phase.slots")
-    slot = (
-        F.col("_phase.from_slot")
-        + F.floor(turn / share) * F.col("_phase.length")
-        + F.element_at("_phase.slots", (turn % share).cast("int") + 1)
-    )
-    return placed.withColumn("slot", slot).select(
-        *columns, "block", "slot", (F.col("slot") * BLOCK_ROWS + rank % BLOCK_ROWS).alias("position")
+    placed = rows.join(F.broadcast(plan), "_label").withColumn("block", F.floor(rank / block_rows))
+    return placed.withColumn("slot", F.get("_slots", F.col("block").cast("int"))).select(
+        *columns, "block", "slot", (F.col("slot") * block_rows + rank % block_rows).alias("position")
     )
 
 
