@@ -9,7 +9,8 @@ totals per context stay small at any corpus size while the counts grow with it.
 Words are dealt to tasks by hash, so that one task has a word's counts in all
 contexts. Gibbs passes seat the customers anew, given the other restaurants' tables;
 a few rounds settle the totals that tasks share. Texts are scored by sending their
-tokens to the tasks that hold the words; probabilities are averaged over samples.
+tokens to the tasks that hold the words, several for a frequent word; probabilities are averaged
+over samples.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ SWEEPS = 2
 SAMPLES = 3
 STRENGTH = 5.0
 BUCKET_ROWS = 2048
+GROUP_TOKENS = 2_000_000
 _END = np.uint64(0x2545F4914F6CDD1D)
 _ONE_BY_ONE = 16
 _MANY = 64.0
@@ -117,23 +119,27 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.rando
 def _parent(word_starts: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
     """The parent's probability of each word; each word there has one table."""
     served = np.add.reduceat(tables, word_starts) if len(word_starts) else tables
+    return (served - totals.discount) / (STRENGTH + totals.parent_customers) + _unseen(totals)
+
+
+def _unseen(totals: Totals) -> float:
+    """The parent's probability of a word that it does not serve."""
     fresh = (STRENGTH + totals.discount * totals.parent_tables) / (totals.types + 1)
-    return (served - totals.discount + fresh) / (STRENGTH + totals.parent_customers)
+    return fresh / (STRENGTH + totals.parent_customers)
 
 
 def _samples(
     word: np.ndarray, context: np.ndarray, count: np.ndarray, totals: Totals, keep: int, seed: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(tables per pair, parent probability per word) after the first sweeps, ``keep`` times."""
+) -> Iterator[np.ndarray]:
+    """Tables per pair after the first sweeps, ``keep`` times; equal arguments give equal tables."""
     rng, first = np.random.default_rng(seed), _starts(word)
     sizes = np.diff(np.append(first, len(word)))
     tables = np.ones(len(word))
     fresh = STRENGTH + totals.discount * totals.tables[context]
-    for sweep in range(SWEEPS + keep):
-        parent = _parent(first, tables, totals)
+    for sweep in range(1, SWEEPS + keep):
+        tables = seat(count, fresh * np.repeat(_parent(first, tables, totals), sizes), totals.discount, rng)
         if sweep >= SWEEPS:
-            yield tables, parent
-        tables = seat(count, fresh * np.repeat(parent, sizes), totals.discount, rng)
+            yield tables
 
 
 def _blob_frame(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -178,76 +184,101 @@ def _counts(docs: DataFrame, text: str, buckets: int) -> DataFrame:
                 "n": [n.tobytes()],
                 "word": [word[first].tobytes()],
                 "runs": [runs.tobytes()],
+                "tokens": [n.sum()],
             }
         )
 
     kind = "bucket int, context binary, n binary, word binary, runs binary"
-    return docs.select(text).mapInArrow(count, kind).groupBy("bucket").applyInPandas(merge, kind)
+    return docs.select(text).mapInArrow(count, kind).groupBy("bucket").applyInPandas(merge, f"{kind}, tokens long")
 
 
-def _summed(counts: DataFrame, totals: Totals | None, seed: int) -> Totals:
-    """Totals over all buckets: of the counts alone at first, then of newly seated customers."""
+def _summed(counts: DataFrame, totals: Totals | None, keep: int = 1) -> list[Totals]:
+    """Totals over all buckets: of the counts alone at first, then of each of ``keep`` new seatings."""
 
     def total(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        figures, customers, tables = np.zeros(5), np.zeros(CONTEXTS), np.zeros(CONTEXTS)
+        figures, customers, tables = np.zeros(4 + keep), np.zeros(CONTEXTS), np.zeros((keep, CONTEXTS))
         for frame in frames:
             for row in frame.itertuples():
                 word = np.repeat(np.frombuffer(row.word, np.uint64), np.frombuffer(row.runs, np.uint32))
                 context, n = np.frombuffer(row.context, np.uint16), np.frombuffer(row.n, np.int64)
-                seated = np.ones(len(n))
-                if totals:
-                    seated, _ = next(_samples(word, context, n, totals, 1, seed + row.bucket))
-                figures += [n.sum(), len(_starts(word)), (n == 1).sum(), (n == 2).sum(), seated.sum()]
+                figures[:4] += [n.sum(), len(_starts(word)), (n == 1).sum(), (n == 2).sum()]
                 customers += np.bincount(context, n, CONTEXTS)
-                tables += np.bincount(context, seated, CONTEXTS)
-        values = np.concatenate([figures, customers, tables])
+                seatings = _samples(word, context, n, totals, keep, row.bucket) if totals else [np.ones(len(n))]
+                for k, seated in enumerate(seatings):
+                    figures[4 + k] += seated.sum()
+                    tables[k] += np.bincount(context, seated, CONTEXTS)
+        values = np.concatenate([figures, customers, tables.ravel()])
         yield pd.DataFrame({"place": np.arange(len(values)), "value": values})
 
-    sums = np.zeros(5 + 2 * CONTEXTS)
+    sums = np.zeros(4 + keep + (1 + keep) * CONTEXTS)
     for place, value in counts.mapInPandas(total, "place int, value double").groupBy("place").agg(F.sum("value")).collect():
         sums[place] = value
-    tokens, types, once, twice, served = sums[:5]
-    discount = min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
-    return Totals(int(tokens), int(types), discount, sums[5 : 5 + CONTEXTS], sums[5 + CONTEXTS :], served, types)
-
-
-def _score_bucket(rows: pd.DataFrame, totals: Totals, seed: int) -> pd.DataFrame:
-    """Sums of log probabilities of one bucket's tokens, for the texts that have any, per batch of texts."""
+    tokens, types, once, twice = sums[:4]
+    discount = totals.discount if totals else min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
+    customers, *tables = sums[4 + keep :].reshape(1 + keep, CONTEXTS)
+    return [
+        Totals(int(tokens), int(types), discount, customers, seated, served, types)
+        for seated, served in zip(tables, sums[4 : 4 + keep], strict=True)
+    ]
+
+
+def chances(
+    word: np.ndarray, context: np.ndarray, n: np.ndarray, before: Totals, seatings: list[Totals], seed: int
+) -> np.ndarray:
+    """Probability of each word in its context, averaged over the seatings that have these totals.
+
+    Pairs are sorted by word and hold all contexts in which a word was learnt; ``n`` is 0 for
+    others. The tables of a seating are drawn again, from the same seed, rather than kept,
+    so that they and the totals are of one sample and the chances in a context add up to 1.
+    """
+    first = _starts(word)
+    in_word = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))
+    known = np.flatnonzero(n)
+    starts = _starts(word[known])
+    out = np.zeros(len(word))
+    again = _samples(word[known], context[known], n[known], before, len(seatings), seed)
+    for tables, totals in zip(again, seatings, strict=True):
+        by_word = np.full(len(first), _unseen(totals))
+        by_word[in_word[known[starts]]] = _parent(starts, tables, totals)
+        below = STRENGTH + totals.customers[context]
+        out += (STRENGTH + totals.discount * totals.tables[context]) / below * by_word[in_word]
+        out[known] += (n[known] - totals.discount * tables) / below[known]
+    return out / len(seatings)
+
+
+def _score_bucket(rows: pd.DataFrame, counts: pd.DataFrame, before: Totals, seatings: list[Totals]) -> pd.DataFrame:
+    """Sums of log probabilities of a bucket's tokens, or a part of them, for the texts that have any, per batch of texts."""
+    if rows.empty:
+        return pd.DataFrame({"batch": [], "sums": []})
     word = np.repeat(_joined(rows["word"], np.uint64), _joined(rows["runs"], np.uint32))
-    context, place = _joined(rows["context"], np.uint16), _joined(rows["place"], np.uint32)
-    learnt = (place & 1).astype(np.int64)
+    context, text = _joined(rows["context"], np.uint16), _joined(rows["place"], np.uint32)
     sizes = [len(b) // 2 for b in rows["context"]]
+    # what was learnt stands behind the tokens, so that both fall into the same pairs
+    learnt = _joined(counts["n"], np.int64)
+    weight = np.concatenate([np.zeros(len(word), np.int64), learnt])
+    word = np.concatenate([word, np.repeat(_joined(counts["word"], np.uint64), _joined(counts["runs"], np.uint32))])
+    context = np.concatenate([context, _joined(counts["context"], np.uint16)])
     order = np.lexsort((context, word))
     s_word, s_context = word[order], context[order]
     first = np.union1d(_starts(s_word), _starts(s_context)).astype(np.int64)
     pair = np.zeros(len(word), np.int32)
     pair[order] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.append(first, len(word))))
-    n = np.add.reduceat(learnt[order], first)
+    n = np.add.reduceat(weight[order], first)
     p_word, p_context = s_word[first], s_context[first]
-    del word, context, learnt, order, s_word, s_context  # one number per token each
+    del word, context, weight, order, s_word, s_context  # one number per token each
     word_first = _starts(p_word)
     in_word = np.repeat(np.arange(len(word_first)), np.diff(np.append(word_first, len(p_word))))
     c = np.add.reduceat(n, word_first)[in_word]
-    known = np.flatnonzero(n)
-    unseen = (STRENGTH + totals.discount * totals.parent_tables) / (totals.types + 1) / (STRENGTH + totals.parent_customers)
-    chance = np.zeros(len(first))
-    below = STRENGTH + totals.customers[p_context]
-    share = (STRENGTH + totals.discount * totals.tables[p_context]) / below
-    for tables, parent in _samples(p_word[known], p_context[known], n[known], totals, SAMPLES, seed):
-        by_word = np.full(len(word_first), unseen)
-        by_word[in_word[known[_starts(p_word[known])]]] = parent
-        chance += share * by_word[in_word]
-        chance[known] += (n[known] - totals.discount * tables) / below[known]
-    score = np.log10(chance / SAMPLES)
-    base = np.log10((c + 1) / (totals.tokens + totals.types + 1))
+    score = np.log10(chances(p_word, p_context, n, before, seatings, int(rows["bucket"].iloc[0])))
+    base = np.log10((c + 1) / (before.tokens + before.types + 1))
     out, at = [], 0
     for size in sizes:
-        own, text = pair[at : at + size], place[at : at + size] >> 1
-        found = np.flatnonzero(np.bincount(text))
+        own, place = pair[at : at + size], text[at : at + size]
+        found = np.flatnonzero(np.bincount(place))
         sums = np.zeros(len(found), _SUMS)
         sums["text"] = found
         for name, values in (("base", base), ("score", score), ("known", c > 0)):
-            sums[name] = np.bincount(text, values[own])[found]
+            sums[name] = np.bincount(place, values[own])[found]
         out.append(sums.tobytes())
         at += size
     return pd.DataFrame({"batch": rows["batch"], "sums": out})
@@ -264,28 +295,32 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learnt"))
     buckets = max(12, rows.count() // BUCKET_ROWS)
     counts = stored(_counts(rows.where("learnt"), "text", buckets), "word-counts")
-    totals = _summed(counts, None, 0)
-    for round_ in range(ROUNDS):
-        totals = _summed(counts, totals, 1000 * (round_ + 1))
-    shared = docs.sparkSession.sparkContext.broadcast(totals)  # two numbers per context class
+    (totals,) = _summed(counts, None)
+    for _ in range(ROUNDS - 1):
+        (totals,) = _summed(counts, totals)
+    # a few numbers per context class, at any size of the corpus
+    shared = docs.sparkSession.sparkContext.broadcast((totals, _summed(counts, totals, SAMPLES)))
     kind = docs.schema[key].dataType
-    names = ["bucket", "batch", "context", "place", "word", "runs"]
+    # frequent words fill their buckets; there is at most one large bucket for GROUP_TOKENS tokens
+    size = F.ceil(F.col("tokens") / GROUP_TOKENS).cast("int")
+    parts = dict(counts.select("bucket", size).where(F.col("tokens") > GROUP_TOKENS).collect())
+    names = ["bucket", "part", "batch", "context", "place", "word", "runs"]
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(in_pieces(batches, 1, _PIECE)):
             word, context, row = _tokens(batch.column(1))
-            learnt = batch.column(2).to_numpy(zero_copy_only=False)
-            place = (row << 1 | learnt[row]).astype(np.uint32)
             bucket = _bucket(word, buckets)
             order = np.lexsort((word, bucket))
             word, bucket = word[order], bucket[order]
             first = _starts(word)
             runs = np.diff(np.append(first, len(word))).astype(np.uint32)
-            wide = _blob_frame(bucket, {"context": context[order], "place": place[order]})
+            wide = _blob_frame(bucket, {"context": context[order], "place": row[order].astype(np.uint32)})
             narrow = _blob_frame(bucket[first], {"word": word[first], "runs": runs})
             own = pa.array(np.full(wide.num_rows, part << 32 | number), pa.int64())
-            yield pa.RecordBatch.from_arrays([wide.column(0), own, *wide.columns[1:], *narrow.columns[1:]], names)
+            # a batch's tokens of a large bucket go to one of its parts
+            share = pa.array([(part + number) % parts.get(b, 1) for b in wide.column(0).to_pylist()], pa.int32())
+            yield pa.RecordBatch.from_arrays([wide.column(0), share, own, *wide.columns[1:], *narrow.columns[1:]], names)
 
     def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -300,9 +335,12 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "
             )
 
     sums = (
-        rows.mapInArrow(spread, "bucket int, batch long, context binary, place binary, word binary, runs binary")
-        .groupBy("bucket")
-        .applyInPandas(lambda g: _score_bucket(g, shared.value, 7 + int(g["bucket"].iloc[0])), "batch long, sums binary")
+        rows.mapInArrow(spread, "bucket int, part int, batch long, context binary, place binary, word binary, runs binary")
+        .groupBy("bucket", "part")
+        .cogroup(
+            counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.greatest(size, F.lit(1)) - 1))).groupBy("bucket", "part")
+        )
+        .applyInPandas(lambda tokens, learnt: _score_bucket(tokens, learnt, *shared.value), "batch long, sums binary")
     )
     texts = rows.mapInArrow(list_texts, f"batch long, at int, key {kind.simpleString()}, learnt boolean, n_tokens long")
 
