@@ -1,5 +1,6 @@
 """Text and vector operators against plain versions, on small invented rows with odd ones among them."""
 
+import itertools
 import math
 import random
 import re
@@ -185,6 +186,19 @@ def test_lines_of_one_copied_document_stay(spark):
     assert all(found[r[0]].removesuffix("\nRead more of this here") == r[1].removesuffix("\nRead more of this here") for r in rows)
 
 
+@pytest.mark.parametrize("own_lines", [3, 6, 12])
+def test_menus_go_from_pages_that_are_mostly_menu(spark, own_lines):
+    rng = random.Random(own_lines)  # made-up pages
+    menu = ["Home and garden", "News of the day", "About our company", "How to reach us", "Terms of use here", "Sign up for letters", "Jobs and careers now", "Help for new users"]
+    rows, own = [], {}
+    for i in range(120):
+        own[i] = [" ".join(str(rng.randrange(10**6)) for _ in range(4)) for _ in range(own_lines)]
+        rows.append((i, "\n".join([*menu[:4], *own[i], *menu[4:]]), None, f"s{i % 40}", "x"))
+    found = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, SCHEMA), 10).collect()}
+    assert all(sum(line in text for text in found.values()) == 1 for line in menu)
+    assert all(set(own[i]) <= set(text) for i, text in found.items())
+
+
 def test_common_short_sentences_stay(spark):
     rows = []
     for i in range(6000):
@@ -269,13 +283,25 @@ def test_packed_groups_follow_the_mixed_stream(spark, tmp_path, monkeypatch):
     assert all(abs(small[group] - 320) <= 64 for group in range(4)) and not any(small[group] for group in range(5, 20))
 
 
-def test_schedule_stays_within_a_block_of_the_weights():
-    shares = mixing.whole_shares({"a": 5.0, "b": 3.0, "c": 1.3}, 100)
-    slots = mixing.fair_period(shares)
-    assert sorted(s for own in slots.values() for s in own) == list(range(100))
+@pytest.mark.parametrize(
+    "blocks,weights",
+    [
+        ({"a": 340_000, "b": 680_000}, {"a": 1.0, "b": 2.0}),
+        ({"rare": 2, "rest": 1_000_000}, {"rare": 1e-6, "rest": 1.0}),
+        ({f"s{i}": 1 + i % 90 for i in range(10_000)}, {f"s{i}": 1 / (1 + i % 37) for i in range(10_000)}),
+        ({"a": 1}, {"a": 3.0}),
+        ({}, {}),
+    ],
+)
+def test_schedule_stays_within_a_block_of_the_weights(blocks, weights):
+    slots = mixing.schedule(blocks, weights)
+    assert sorted(itertools.chain(*slots.values())) == list(range(sum(blocks.values())))
+    until = min((own[-1] for own in slots.values()), default=0)  # then a source is dry and the others speed up
     for source, own in slots.items():
-        for t in range(101):
-            assert abs(sum(s < t for s in own) - t * shares[source] / 100) < 1
+        own = own[own < until]
+        due = weights[source] / sum(weights.values())
+        done = np.arange(len(own))
+        assert (abs(done - own * due) < 1).all() and (abs(done + 1 - (own + 1) * due) < 1).all()
 
 
 def test_mixing_keeps_every_row(docs, empty):
@@ -283,6 +309,8 @@ def test_mixing_keeps_every_row(docs, empty):
     assert Counter(r.doc_id for r in rows) == Counter(r[0] for r in _documents())
     assert len({r.position for r in rows}) == len(rows)
     assert mixing.mix_sources(empty).count() == 0
+    last = mixing.mix_sources(docs, {"s0": 1.0, "s1": 0.0}).where("source = 's1'").agg(F.min("slot")).first()[0]
+    assert last == max(r.slot for r in rows)
 
 
 def test_languages_of_texts_not_learnt_from(docs, empty):
@@ -293,6 +321,12 @@ def test_languages_of_texts_not_learnt_from(docs, empty):
     assert language.language_sample(empty) == {} and language.identify_languages(empty, {}).count() == 0
 
 
+def test_language_with_long_texts_only_is_learnt(spark):
+    rows = [(i, ENGLISH, "en", "s", "x") for i in range(5)] + [(9, f"{GERMAN} " * 500, "de", "s", "x")]
+    samples = language.language_sample(spark.createDataFrame(rows, SCHEMA))
+    assert set(samples) == {"en", "de"} and len(samples["de"]) <= language.SAMPLE_CHARS
+
+
 def test_importance_sample_prefers_what_is_like_the_target(docs, empty):
     targets = docs.where("lang = 'de'").select("doc_id")
     rows = importance.resample(docs, targets, 0.3).collect()
@@ -317,3 +351,33 @@ def test_model_counts_are_exact_and_beat_the_baseline(docs, empty):
     assert Counter((r.doc_id, r.learnt, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3)) for r in found) == expected
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
     assert pitman_yor.score_texts(empty, F.lit(True)).count() == 0
+
+
+def test_chances_in_a_context_add_up_to_one(docs):
+    counts = pitman_yor._counts(docs, "text", 3).cache()
+    (totals,) = pitman_yor._summed(counts, None)
+    seatings = pitman_yor._summed(counts, totals, 3)
+    contexts = np.unique(np.concatenate([np.frombuffer(row.context, np.uint16) for row in counts.collect()]))
+    sums = np.zeros(pitman_yor.CONTEXTS)
+    for row in counts.collect():
+        word = np.repeat(np.frombuffer(row.word, np.uint64), np.frombuffer(row.runs, np.uint32))
+        context, n = np.frombuffer(row.context, np.uint16), np.frombuffer(row.n, np.int64)
+        asked = contexts[:200]  # all words of the bucket in these, learnt there or not
+        every = np.repeat(np.unique(word), len(asked))
+        p_word, p_context, p_n = pitman_yor._pairs(
+            np.concatenate([word, every]), np.concatenate([context, np.tile(asked, len(every) // len(asked))]), np.concatenate([n, 0 * every.astype(np.int64)])
+        )
+        chance = pitman_yor.chances(p_word, p_context, p_n, totals, seatings, row.bucket)
+        sums += np.bincount(p_context, chance, pitman_yor.CONTEXTS)
+    share = np.mean([
+        (pitman_yor.STRENGTH + t.discount * t.tables) / (pitman_yor.STRENGTH + t.customers) * pitman_yor._unseen(t) for t in seatings
+    ], axis=0)
+    assert len(contexts) > 50
+    np.testing.assert_allclose((sums + share)[contexts[:200]], 1, atol=1e-9)
+
+
+def test_parts_of_a_frequent_word_score_alike(docs, monkeypatch):
+    score = lambda: {(r.doc_id, r.n_tokens): round(r.score, 6) for r in pitman_yor.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
+    whole = score()
+    monkeypatch.setattr(pitman_yor, "GROUP_TOKENS", 50)
+    assert score() == whole

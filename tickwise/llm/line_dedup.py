@@ -6,8 +6,9 @@ whose estimate lies near the limit are counted exactly.
 
 A document copied to many sites takes its own sentences with it. So a line must also
 stand in many different documents. Each text is known by a fixed-size sample of its
-clauses, chosen by hash; a text most of whose sample stands in other texts with the
-same line is a copy there and does not count.
+runs of five words, chosen by hash. Each run belongs to one of the texts that have it; a
+text that owns less than a third of its sample is a copy and does not count. A page made
+mostly of menus still owns what is its own.
 
 Lines of a few words also come up by chance, on more sites the larger the corpus is.
 Such a line counts on a site only if a fixed share of the site's texts have it; the
@@ -23,11 +24,11 @@ from tickwise.llm.tables import stored
 
 SKETCH_ERROR = 0.13
 _SURE = 4
-SAMPLE = 15
+SAMPLE = 48
+RUN_WORDS = 5
 #: Share of a site's texts that must have a line of so many words; longer lines need none.
 SHORT_LINE_SHARES = {1: 0.02, 2: 0.01, 3: 0.005}
-_LOW_BITS = 15
-_BETWEEN_CLAUSES = r"[\p{IsPunctuation}\n][\p{IsPunctuation}\s]*"
+_LOW_BITS = 63
 
 
 def _text_key(text: str) -> list[Column]:
@@ -44,25 +45,39 @@ def _line_hashes(text: str) -> Column:
 
 
 def _samples(docs: DataFrame, text: str) -> DataFrame:
-    """``key_a`` and ``sample``, the lowest hashes of a text's clauses, for every row."""
-    clauses = F.array_distinct(F.array_remove(F.split(F.col(text), _BETWEEN_CLAUSES), ""))
-    hashes = F.sort_array(F.transform(clauses, lambda clause: F.xxhash64(clause)))
-    return docs.select(_text_key(text)[0], F.slice(hashes, 1, SAMPLE).alias("sample"))
+    """``key_a`` and ``sample``, the lowest hashes of a text's runs of words, for every row."""
+
+    def lowest(words: Column) -> Column:
+        runs = F.sequence(F.lit(1), F.greatest(F.size(words) - RUN_WORDS + 1, F.lit(1)))
+        hashes = F.transform(runs, lambda at: F.xxhash64(F.slice(words, at, RUN_WORDS)))
+        # of a long text only hashes that can be among the lowest are sorted
+        highest = 2.0**64 * F.least(F.lit(1.0), 3.0 * SAMPLE / F.size(words)) - 2.0**63
+        return F.slice(F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h.cast("double") <= highest))), 1, SAMPLE)
+
+    # a list of one, so that the text is split once and not for every run
+    words = F.array(F.split(F.trim(F.col(text)), r"\s+"))
+    return docs.select(_text_key(text)[0], F.transform(words, lowest)[0].alias("sample"))
 
 
 def _in_different_documents(carriers: DataFrame, docs: DataFrame, least: int, text: str) -> DataFrame:
     """The lines of ``carriers`` (``line``, ``key_a``) that stand in at least ``least`` texts that are no copies."""
     # the low bits of a text's key give way to the size of its sample
-    own = F.col("key_a").bitwiseAND(F.lit(~_LOW_BITS)).bitwiseOR(F.size("sample").cast("long"))
-    return (
-        carriers.distinct()
-        .join(_samples(docs, text), "key_a")
-        .select("line", own.alias("own"), F.explode("sample").alias("clause"))
-        .groupBy("line", "clause")
+    high = F.col("key_a").bitwiseAND(F.lit(~_LOW_BITS))
+    carriers = carriers.distinct()
+    originals = (
+        _samples(docs, text)
+        .join(carriers.select("key_a").distinct(), "key_a", "left_semi")
+        .select(high.bitwiseOR(F.size("sample").cast("long")).alias("own"), F.explode("sample").alias("run"))
+        .groupBy("run")
         .agg(F.min("own").alias("own"))
-        .groupBy("line", "own")
+        .groupBy("own")
         .agg(F.count(F.lit(1)).alias("new"))
-        .where(2 * F.col("new") >= F.col("own").bitwiseAND(F.lit(_LOW_BITS)))
+        .where(3 * F.col("new") >= F.col("own").bitwiseAND(F.lit(_LOW_BITS)))
+        .select(F.col("own").bitwiseAND(F.lit(~_LOW_BITS)).alias("text"))
+    )
+    return (
+        carriers.select("line", high.alias("text"))
+        .join(originals, "text", "left_semi")
         .groupBy("line")
         .agg(F.count(F.lit(1)).alias("texts"))
         .where(F.col("texts") >= least)
