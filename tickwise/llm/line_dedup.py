@@ -48,14 +48,14 @@ def _samples(docs: DataFrame, text: str) -> DataFrame:
     """``key_a`` and ``sample``, the lowest hashes of a text's runs of words, for every row."""
 
     def lowest(words: Column) -> Column:
-        runs = F.sequence(F.lit(1), F.greatest(F.size(words) - RUN_WORDS + 1, F.lit(1)))
-        hashes = F.transform(runs, lambda at: F.xxhash64(F.slice(words, at, RUN_WORDS)))
+        following = [lambda at, step=step: F.get(words, at + F.lit(step)) for step in range(1, RUN_WORDS)]
+        hashes = F.transform(words, lambda word, at: F.xxhash64(word, *(other(at) for other in following)))
         # of a long text only hashes that can be among the lowest are sorted
         highest = 2.0**64 * F.least(F.lit(1.0), 3.0 * SAMPLE / F.size(words)) - 2.0**63
         return F.slice(F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h.cast("double") <= highest))), 1, SAMPLE)
 
     # a list of one, so that the text is split once and not for every run
-    words = F.array(F.split(F.trim(F.col(text)), r"\s+"))
+    words = F.array(F.transform(F.split(F.trim(F.col(text)), r"\s+"), lambda word: F.xxhash64(word)))
     return docs.select(_text_key(text)[0], F.transform(words, lowest)[0].alias("sample"))
 
 
@@ -67,7 +67,9 @@ def _in_different_documents(carriers: DataFrame, docs: DataFrame, least: int, te
     originals = (
         _samples(docs, text)
         .join(carriers.select("key_a").distinct(), "key_a", "left_semi")
-        .select(high.bitwiseOR(F.size("sample").cast("long")).alias("own"), F.explode("sample").alias("run"))
+        # the outer form, as else the planner tests for empty samples by making each once more
+        .select(high.bitwiseOR(F.size("sample").cast("long")).alias("own"), F.explode_outer("sample").alias("run"))
+        .where("run is not null")
         .groupBy("run")
         .agg(F.min("own").alias("own"))
         .groupBy("own")
