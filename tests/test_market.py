@@ -18,6 +18,7 @@ from tickwise.sources.history_table import read_history
 
 CASES = [
     ("market_beta", M.MARKET_BETA_SQL, ["ticker"]),
+    ("liquidity_metrics", M.LIQUIDITY_METRICS_SQL, ["ticker", "month"]),
     ("asset_metadata", M.ASSET_METADATA_SQL, ["ticker", "valid_from"]),
     ("validate_quotes", M.VALIDATE_QUOTES_SQL, None),
     ("price_bars", M.PRICE_BARS_SQL, ["ticker", "period", "period_start"]),

@@ -324,6 +324,11 @@ def market_beta(spark: SparkSession, folder: str, min_sessions: int = market.MIN
     return market.market_beta(returns, _kept(market.market_returns(returns), "market-returns"), min_sessions)
 
 
+def liquidity_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading days, money traded, spread and price impact of every share and month."""
+    return market.liquidity_metrics(history(spark, folder))
+
+
 def option_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Traded options of every session with strike, expiry, share price and implied volatility."""
     return options.option_chain(table(spark, folder, "quote_lines"))

@@ -97,3 +97,33 @@ def price_bars(history: DataFrame) -> DataFrame:
         "ticker", "period", "period_start", "sessions", "open", "high", "low",
         _ratio(F.col("turnover"), F.col("volume")).alias("avg"), "close", "trades", "volume", "turnover",
     )
+
+
+def liquidity_metrics(history: DataFrame) -> DataFrame:
+    """How well each share trades in each month, and its rank by money traded.
+
+    ``presence`` is the share of the month's sessions with a quote of it; ``spread`` the
+    median gap between ask and bid against their middle; ``illiquidity`` the mean move of
+    the price per unit of money traded. The last two are NULL where no quote tells.
+    Money is added up in whole cents, so that equal sums rank alike.
+    """
+    c = F.col
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("date"))
+    quotes = share_quotes(history).withColumns({"month": F.trunc("date", "month"), "before": before})
+    both = (c("best_buy") > 0) & (c("best_sell") > 0)
+    traded = (c("close") > 0) & (c("before") > 0) & (c("turnover") > 0)
+    per = quotes.groupBy("ticker", "month").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        (F.sum(F.round(F.coalesce("turnover", F.lit(0.0)) * 100).cast("decimal(28,0)")) / 100).cast("double").alias("turnover"),
+        F.median(F.when(both, _ratio(c("best_sell") - c("best_buy"), (c("best_sell") + c("best_buy")) / 2))).alias("spread"),
+        F.avg(F.when(traded, _ratio(F.abs(_ratio(c("close"), c("before")) - 1), c("turnover")))).alias("illiquidity"),
+    )
+    days = quotes.groupBy("month").agg(F.count_distinct("date").alias("days"))
+    # a month has one row per share; shares with equal sums are counted before they are ranked
+    sums = per.groupBy("month", "turnover").agg(F.count(F.lit(1)).alias("n"))
+    richer = Window.partitionBy("month").orderBy(F.desc("turnover")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sums.select("month", "turnover", (F.coalesce(F.sum("n").over(richer), F.lit(0)) + 1).alias("rank"))
+    return per.join(days, "month").join(ranks, ["month", "turnover"]).select(
+        "ticker", "month", "sessions", (c("sessions") / c("days")).alias("presence"),
+        "turnover", "spread", "illiquidity", "rank",
+    )

@@ -89,3 +89,22 @@ WITH r AS (
 )
 SELECT request_id, target, (SELECT max(date) FROM quote_history WHERE date < target) AS business_day FROM r
 """
+
+LIQUIDITY_METRICS_SQL = f"""
+WITH q AS (
+  SELECT *, CAST(date_trunc('month', date) AS DATE) AS month FROM quote_history
+  WHERE bdi_code = '02' AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY {SERIES_ORDER})
+        = count(*) OVER (PARTITION BY ticker, date)
+), l AS (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS before FROM q
+), d AS (SELECT month, count(DISTINCT date) AS days FROM q GROUP BY month
+), m AS (
+  SELECT ticker, month, count(*) AS sessions, round(sum(coalesce(turnover, 0)), 2) AS turnover,
+    median((best_sell - best_buy) / ((best_sell + best_buy) / 2)) FILTER (best_buy > 0 AND best_sell > 0) AS spread,
+    avg(abs(close / before - 1) / turnover) FILTER (close > 0 AND before > 0 AND turnover > 0) AS illiquidity
+  FROM l GROUP BY ticker, month
+)
+SELECT ticker, month, sessions, sessions / days AS presence, turnover, spread, illiquidity,
+       rank() OVER (PARTITION BY month ORDER BY turnover DESC) AS rank
+FROM m JOIN d USING (month)
+"""
