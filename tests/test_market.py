@@ -73,6 +73,35 @@ def test_a_name_that_returns_starts_a_new_period(spark):
     ]
 
 
+def _groups(pairs):
+    """Smallest ticker of each ticker's group, by merging sets."""
+    group = {ticker: {ticker} for ticker, _ in pairs}
+    carriers = defaultdict(set)
+    for ticker, isin in pairs:
+        if isin and isin.strip(" "):
+            carriers[isin].add(ticker)
+    for tickers in carriers.values():
+        merged = set().union(*(group[t] for t in tickers))
+        group.update(dict.fromkeys(merged, merged))
+    return {ticker: (min(members), len(members)) for ticker, members in group.items()}
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd", "chain"])
+def test_linked_tickers_are_those_that_share_isins(spark, size):
+    if size == "chain":  # each code shares an ISIN with the next one only
+        rows = [_quote(dt.date(2025, 1, 2), f"T{(i * 37) % 100:03}", isin=f"I{i + k}") for i in range(60) for k in (0, 1)]
+        history = _history(spark, [*rows, _quote(None, "ALONE", isin=" "), _quote(None, "NONE", isin=None)])
+    else:
+        history = jobs.history(spark, data_dir(size))
+    got = {r.ticker: r for r in assets.linked_tickers(history).collect()}
+    rows = history.select("ticker", "isin", "date").collect()
+    assert {t: (r.security, r.tickers) for t, r in got.items()} == _groups([(r.ticker, r.isin) for r in rows])
+    dates = defaultdict(list)
+    for row in rows:
+        dates[row.ticker] += [row.date] if row.date else []
+    assert all((r.first_date, r.last_date) == (min(dates[t], default=None), max(dates[t], default=None)) for t, r in got.items())
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_quality_gate_loses_nothing_and_passes_its_own_output(spark, tmp_path, size):
     folder = data_dir(size)

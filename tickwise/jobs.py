@@ -313,6 +313,11 @@ def asset_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return _kept(assets.asset_periods(history(spark, folder)), "asset-periods")
 
 
+def linked_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the trading codes that stand for one security."""
+    return _kept(assets.linked_tickers(history(spark, folder)), "linked-tickers")
+
+
 def price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly and monthly price bars of every ticker."""
     return market.price_bars(history(spark, folder))
