@@ -1,5 +1,6 @@
 """Text and vector operators against plain versions, on small invented rows with odd ones among them."""
 
+import hashlib
 import itertools
 import math
 import random
@@ -224,6 +225,23 @@ def test_fingerprints_tell_edits_from_other_texts(spark, docs, empty):
     assert fingerprints.edit_likeness(empty).count() == 0
 
 
+@pytest.mark.parametrize("run", [1, 3, 4096])
+def test_edited_texts_take_the_next_documents_beginning(spark, monkeypatch, run):
+    monkeypatch.setattr(fingerprints, "_BUCKET_ROWS", run)
+    ids = [-(2**63), 2**63 - 1, *range(8), None]
+    rows = [(i, None if i == 5 else f"tale {n} " + "é ß word " * n) for n, i in enumerate(ids)]
+    found = {r.doc_id: r for r in fingerprints.edit_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = {i: text or "" for i, text in rows}
+    order = sorted(ids[:-1], reverse=True) + [None]
+    assert len(found) == len(rows)
+    for i, after in zip(order, order[1:] + order[:1], strict=True):
+        part = len(texts[i]) // 3
+        edited = texts[i][: len(texts[i]) - part] + texts[after][:part]
+        assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        prints = int(found[i].fingerprint, 16), int(found[after].fingerprint, 16)
+        assert found[i].near_next == 1 - (prints[0] ^ prints[1]).bit_count() / 64
+
+
 def test_all_fingerprints_within_the_radius_are_found(spark):
     rng = random.Random(3)
     base = [rng.getrandbits(63) for _ in range(40)]

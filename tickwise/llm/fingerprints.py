@@ -13,12 +13,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.tables import stored
+from tickwise.llm.tables import numbered, stored
 
 BITS = 64
 _PAIR = (1 << 32) | 1
 _LOW = (1 << 32) - 1
-_CELLS = 16_384
 _BUCKET_ROWS = 4096
 
 
@@ -56,38 +55,19 @@ def likeness(a: str, b: str) -> Column:
     return 1 - F.bit_count(F.col(a).bitwiseXOR(F.col(b))) / BITS
 
 
-def _neighbourhoods(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` cut along the key into buckets that each also hold the row next below them.
+def _runs(docs: DataFrame, order: list[Column]) -> DataFrame:
+    """``docs`` with their ``place`` in ``order``, cut into runs (``bucket``) that each also hold the row after them.
 
-    Adds ``bucket`` and ``guest``. The lowest bucket gets the highest row, so that
-    every row finds its successor in descending order in its own bucket.
+    That row has ``guest`` 1. The last run gets the first row, so that every row
+    finds its successor in its own run, however the sort keys are spread.
     """
-    low, high = docs.agg(F.min(key), F.max(key)).first()
-    low, high = (0, 0) if low is None else (low, high)
-    width = (high - low) // _CELLS + 1
-    cell = F.coalesce(F.floor((F.col(key) - F.lit(low)) / width), F.lit(-1)).cast("long")
-    cells = sorted(
-        (r.cell, r.n, r.top)
-        for r in docs.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("top")).collect()
-    )
-    before, own = 0, []
-    for number, n, top in cells:
-        own.append([number, before // _BUCKET_ROWS, top, None])
-        before += n
-    # the highest cell of each bucket has the row that visits the bucket above
-    heads = [row for row, above in zip(own, [*own[1:], None], strict=False) if above is None or above[1] != row[1]]
-    for row, above in zip(heads, [*heads[1:], heads[0] if heads else None], strict=False):
-        row[3] = above[1]
-    plan = docs.sparkSession.createDataFrame(own, "_cell long, bucket long, _top long, _visits long")
-    visits = F.col("_visits").isNotNull() & F.col(key).eqNullSafe(F.col("_top"))
-    stays = F.array(F.struct(F.col("bucket"), F.lit(0).alias("guest")))
-    both = F.array(F.struct(F.col("bucket"), F.lit(0).alias("guest")), F.struct(F.col("_visits").alias("bucket"), F.lit(1).alias("guest")))
-    return (
-        docs.withColumn("_cell", cell)
-        .join(F.broadcast(plan), "_cell")
-        .withColumn("_place", F.explode(F.when(visits, both).otherwise(stays)))
-        .select(*docs.columns, "_place.bucket", "_place.guest")
-    )
+    placed = numbered(docs, order, "place")
+    last = (max(placed.count(), 1) - 1) // _BUCKET_ROWS
+    bucket = F.floor(F.col("place") / _BUCKET_ROWS)
+    home = F.struct(bucket.alias("bucket"), F.lit(0).alias("guest"))
+    visit = F.struct(F.when(bucket == 0, F.lit(last)).otherwise(bucket - 1).alias("bucket"), F.lit(1).alias("guest"))
+    runs = F.when(F.col("place") % _BUCKET_ROWS == 0, F.array(home, visit)).otherwise(F.array(home))
+    return placed.select("*", F.inline(runs))
 
 
 def edit_likeness(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -100,22 +80,21 @@ def edit_likeness(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     empty, NULL keys come last, and rows with equal keys follow a hash of their
     texts. An empty table gives an empty result.
     """
-    body = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    order = Window.partitionBy("bucket").orderBy("guest", F.desc_nulls_last("id"), "text_hash", "row")
-    placed = _neighbourhoods(body, "id").select(
-        "*", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row")
+    body = docs.select(
+        F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row")
     )
+    order = Window.partitionBy("bucket").orderBy("guest", "place")
+    placed = _runs(body, [F.desc_nulls_last("id"), F.xxhash64("text"), F.col("row")]).drop("row")
     n, part = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
     edited = placed.withColumn("next_text", F.coalesce(F.lead("text").over(order), F.lit(""))).withColumn(
         "edited", F.concat(F.substring(F.col("text"), F.lit(1), n - part), F.substring(F.col("next_text"), F.lit(1), part))
     )
-    keys = ["bucket", "guest", "id", "text_hash", "row", "n_chars", "edited_sha256"]
+    keys = ["bucket", "guest", "place", "id", "n_chars", "edited_sha256"]
     both = edited.select(
         "bucket",
         "guest",
+        "place",
         "id",
-        "text_hash",
-        "row",
         n.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         F.posexplode(F.array("text", "edited")).alias("which", "body"),
