@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.schema import HISTORY_SCHEMA
 from tickwise.operators.ema import with_ema
 from tickwise.operators.features import build_features
-from tickwise.plans import calendar, directory
+from tickwise.plans import calendar, directory, lookups
 from tickwise.sources.archives import archive_problems, parse_archives
 from tickwise.sources.fixed_width import parse_quote_lines
 from tickwise.sources.history_table import create_history_table, read_history, upsert_history
@@ -367,3 +367,15 @@ def test_archive_lines_do_not_depend_on_chunk_size(spark):
     for size in (1, 2, 3, 7, 1 << 20):
         got = sorted((r["line_no"], r["value"]) for r in archive_lines(df, chunk_bytes=size).collect())
         assert got == expected, size
+
+
+def test_look_ups_bound_the_dates_they_scan(spark, tmp_path):
+    ramp(spark).write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    asked = spark.createDataFrame([("a", "ramp3 ", dt.date(2025, 2, 5))], "request_id string, ticker string, target_date date")
+    found = lookups.lookback_rows(history, asked, days_back=10)
+    assert found.count() == 8
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(date,2025-02-05)" in plan and "GreaterThanOrEqual(date,2025-01-26)" in plan
+    assert lookups.lookback_rows(history, asked.limit(0)).count() == 0
+    assert lookups.last_n_before(history, asked.limit(0)).count() == 0

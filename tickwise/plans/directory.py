@@ -210,6 +210,18 @@ def _page_ranks(df: DataFrame) -> DataFrame:
     return bounded.withColumn("rank", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
 
 
+def _page_entries(pages: DataFrame, ranked: DataFrame, on: list[str], keys: list[str]) -> DataFrame:
+    """``keys`` and ``entries``, the array of entries on each distinct page.
+
+    Many requests ask for the same page (the first one, above all). Its ranks are
+    looked up once, and a request then meets one row. A page holds at most
+    ``MAX_PAGE_SIZE`` entries.
+    """
+    entry = F.struct((F.col("rank") - F.col("_lo") + 1).cast("int").alias("position"), "ticker", "company")
+    wanted = _page_ranks(pages.select(*keys, "total_count").distinct())
+    return wanted.join(ranked, on).groupBy(*keys).agg(F.collect_list(entry).alias("entries"))
+
+
 def paginate_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
     """One page of the whole directory per request with valid page arguments."""
     entries = stored_directory(features)
@@ -219,15 +231,9 @@ def paginate_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
         "request_id", page.cast("int").alias("page"), size.cast("int").alias("page_size")
     ).filter((F.col("page") >= 1) & (F.col("page_size") >= 1) & (F.col("page_size") <= MAX_PAGE_SIZE))
     total = entries.agg(F.count(F.lit(1)).alias("total_count"))
-    wanted = _page_ranks(reqs.join(F.broadcast(total), how="left"))
-    ranked = ranked_directory(entries)
-    rows = wanted.join(ranked, "rank")
-    return rows.select(
-        "request_id",
-        (F.col("rank") - F.col("_lo") + 1).cast("int").alias("position"),
-        "ticker",
-        "company",
-    )
+    keys = ["page", "page_size"]
+    pages = _page_entries(reqs.join(F.broadcast(total), how="left"), ranked_directory(entries), ["rank"], keys)
+    return reqs.join(pages, keys).select("request_id", F.inline("entries"))
 
 
 def list_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
@@ -243,16 +249,21 @@ def list_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
     matches = materialize(matches)
     counts = matches.groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
     meta = _with_totals(valid, counts, total)
-    pages = _page_ranks(meta)
     ranked = ranked_directory(entries)
-    ranked_terms = _ranked_matches(matches, ranked)
-    no_term = pages.filter(F.col("term").isNull()).join(ranked, "rank")
-    with_term = pages.filter(F.col("term").isNotNull()).join(ranked_terms, ["term", "rank"])
-    rows = no_term.unionByName(with_term).withColumn(
-        "position", (F.col("rank") - F.col("_lo") + 1).cast("int")
-    )
+    keys = ["term", "page", "page_size"]
+    answers = [
+        meta.filter("term IS NULL").join(
+            _page_entries(meta.filter("term IS NULL"), ranked, ["rank"], keys[1:]), keys[1:], "left"
+        ),
+        meta.filter("term IS NOT NULL").join(
+            _page_entries(meta.filter("term IS NOT NULL"), _ranked_matches(matches, ranked), ["term", "rank"], keys),
+            keys,
+            "left",
+        ),
+    ]
     meta_cols = ["page", "page_size", "total_count", "total_pages", "has_next", "has_prev"]
-    page_rows = rows.select(
+    answered = answers[0].unionByName(answers[1]).select("request_id", *meta_cols, "term", F.inline_outer("entries"))
+    page_rows = answered.select(
         "request_id",
         "position",
         "ticker",
@@ -261,15 +272,6 @@ def list_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("term").alias("search_term"),
         F.lit(None).cast("string").alias("error"),
     )
-    empty = meta.join(rows.select("request_id").distinct(), "request_id", "left_anti").select(
-        "request_id",
-        F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("ticker"),
-        F.lit(None).cast("string").alias("company"),
-        *meta_cols,
-        F.col("term").alias("search_term"),
-        F.lit(None).cast("string").alias("error"),
-    )
     refused = checked.filter(F.col("error").isNotNull()).select(
         "request_id",
         F.lit(None).cast("int").alias("position"),
@@ -284,4 +286,4 @@ def list_assets(features: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("search_term"),
         "error",
     )
-    return page_rows.unionByName(empty).unionByName(refused)
+    return page_rows.unionByName(refused)

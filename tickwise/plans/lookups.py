@@ -5,16 +5,20 @@ query per request, every job here handles the whole request table at once:
 
 1. Requests are normalised (trimmed of blanks and tabs, upper-cased) and
    de-duplicated by ``request_id``.
-2. Only the requested tickers' history is read further (a semi-join).
-3. The number of stored rows per (ticker, date) is counted, and each
-   requested series is numbered in series order from those counts (so a very
-   long series is spread over its sessions, not held by one task).
+2. Only the requested tickers' history up to the latest target date is read
+   further; the date bound reaches the scan.
+3. The number of stored rows per (ticker, date) is counted once and stored.
+   Each requested series is numbered in series order from those counts (so a
+   very long series is spread over its sessions, not held by one task).
 4. For each request, the rows it needs form one contiguous run of
-   positions; its bounds come from running counts of rows before a date,
-   found by placing each distinct probe day among the per-date counts.
+   positions; its bounds come from the stored counts, among which each
+   distinct probe day is placed.
 5. The runs are expanded and equi-joined on (ticker, position).
 
-The work thus grows with the rows the requests need, not with
+The history is thus scanned twice: for the counts and for the rows. A look-back
+of a number of days needs no positions: its days are joined directly, in one scan.
+
+The work grows with the rows the requests need, not with
 requests x history, and the join spreads a busy ticker over many positions.
 """
 
@@ -28,8 +32,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.columns import normalise_ticker, strip
 from tickwise.functions.schema import FEATURE_COLUMNS, HISTORY_COLUMNS
 from tickwise.operators.features import complete_features, feature_rows
-from tickwise.operators.series import order_key
-from tickwise.operators.series import numbered_by_day
+from tickwise.operators.series import order_key, series_order
 from tickwise.sources.storage import materialize
 
 BROADCAST_LIMIT_ROWS = 1_000_000
@@ -62,40 +65,54 @@ def requested_history(history: DataFrame, requests: DataFrame) -> DataFrame:
     return hist.join(tickers, _T, "left_semi")
 
 
-def numbered(hist_t: DataFrame) -> DataFrame:
+def dated_between(history: DataFrame, requests: DataFrame, days_back: int | None = None) -> DataFrame:
+    """History up to the latest target date, and from ``days_back`` days before the earliest one if given.
+
+    The bounds are literals, so that files and row groups outside them are skipped.
+    """
+    first, last = requests.agg(F.unix_date(F.min("target_date")), F.unix_date(F.max("target_date"))).first()
+    within = history.filter(F.col("date") <= F.date_from_unix_date(F.lit(last).cast("int")))
+    if days_back is None or first is None:
+        return within
+    return within.filter(F.col("date") >= F.date_from_unix_date(F.lit(first - days_back)))
+
+
+def day_counts(hist_t: DataFrame) -> DataFrame:
+    """Stored rows per (``_t``, date), ``n``, and of the ticker's earlier dates, ``before``; written once."""
+    earlier = Window.partitionBy(_T).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    counts = hist_t.filter(F.col("date").isNotNull()).groupBy(_T, "date").agg(F.count(F.lit(1)).alias("n"))
+    return materialize(counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+
+
+def numbered(hist_t: DataFrame, counts: DataFrame) -> DataFrame:
     """Dated rows of each requested series with their position (1 = oldest).
 
-    Positions come from per-(ticker, date) counts, so a ticker with a very
-    long history is spread over its sessions instead of one task.
+    Positions come from ``day_counts``, so a ticker with a very long history is
+    spread over its sessions instead of one task.
     """
-    return numbered_by_day(hist_t.filter(F.col("date").isNotNull()), [_T])
+    on_day = Window.partitionBy(_T, "date").orderBy(*series_order((_T, "date")))
+    placed = hist_t.join(counts.select(_T, "date", "before"), [_T, "date"])
+    return placed.withColumn("position", F.col("before") + F.row_number().over(on_day)).drop("before")
 
 
-def rows_before(hist_t: DataFrame, days: DataFrame) -> DataFrame:
+def rows_before(counts: DataFrame, days: DataFrame) -> DataFrame:
     """For each distinct (``_t``, day): stored rows dated before it and up to it.
 
-    Per-date counts are pre-aggregated and each distinct probe day is placed
-    among them once, so the window runs over one row per (ticker, session)
-    however many requests ask about the same day.
+    Each distinct probe day is placed among the ``day_counts`` once, so the window
+    runs over one row per (ticker, session) however many requests ask about the same day.
     """
-    counts = (
-        hist_t.filter(F.col("date").isNotNull())
-        .groupBy(_T, "date")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    marks = days.select(_T, "date").distinct()
-    both = counts.select(_T, "date", F.lit(1).alias("tie"), "n").unionByName(
-        marks.select(_T, "date", F.lit(0).alias("tie"), F.lit(0).cast("long").alias("n"))
+    marks = days.select(_T, "date").distinct().withColumn("asked", F.lit(True))
+    both = counts.join(marks, [_T, "date"], "full")
+    upto = Window.partitionBy(_T).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    le = F.coalesce(F.sum("n").over(upto), F.lit(0))
+    return (
+        both.select(_T, "date", "asked", (le - F.coalesce("n", F.lit(0))).alias("lt"), le.alias("le"))
+        .filter("asked")
+        .drop("asked")
     )
-    w = Window.partitionBy(_T).orderBy("date", "tie").rowsBetween(Window.unboundedPreceding, -1)
-    lt = both.withColumn("lt", F.coalesce(F.sum("n").over(w), F.lit(0))).filter(F.col("tie") == 0)
-    lt = lt.select(_T, "date", "lt")
-    on_day = counts.select(_T, "date", F.col("n").alias("_same"))
-    out = lt.join(on_day, [_T, "date"], "left")
-    return out.select(_T, "date", "lt", (F.col("lt") + F.coalesce(F.col("_same"), F.lit(0))).alias("le"))
 
 
-def _bounds(hist_t: DataFrame, reqs: DataFrame, probes: dict[str, tuple[Column, bool]]) -> DataFrame:
+def _bounds(day_rows: DataFrame, reqs: DataFrame, probes: dict[str, tuple[Column, bool]]) -> DataFrame:
     """Add one count per named probe: rows before (or up to, if inclusive) its day.
 
     All probes of all requests are resolved with one join to the per-day
@@ -111,7 +128,7 @@ def _bounds(hist_t: DataFrame, reqs: DataFrame, probes: dict[str, tuple[Column,
             F.lit(inclusive).alias("inclusive"),
         )
         marks = part if marks is None else marks.unionByName(part)
-    counts = rows_before(hist_t, marks)
+    counts = rows_before(day_rows, marks)
     found = marks.join(counts, [_T, "date"], "left").select(
         "request_id",
         "probe",
@@ -145,16 +162,10 @@ def ticker_rows(history: DataFrame, requests: DataFrame) -> DataFrame:
 def lookback_rows(history: DataFrame, requests: DataFrame, days_back: int = CONTEXT_DAYS) -> DataFrame:
     """Stored rows of each request's ticker dated in [target - days_back, target]."""
     reqs = prepare_requests(requests).filter(F.col("target_date").isNotNull())
-    hist_t = requested_history(history, reqs)
-    t = F.col("target_date")
-    b = _bounds(
-        hist_t,
-        reqs,
-        {"start_lt": (F.date_sub(t, days_back), False), "target_le": (t, True)},
-    )
-    ranges = b.select("request_id", "ticker", (F.col("start_lt") + 1).alias("lo"), F.col("target_le").alias("hi"))
-    rows = _expand(ranges, numbered(hist_t))
-    return rows.select("request_id", *HISTORY_COLUMNS)
+    hist_t = requested_history(dated_between(history, reqs, days_back), reqs)
+    days = F.sequence(F.date_sub("target_date", days_back), F.col("target_date"))
+    wanted = reqs.select("request_id", F.col("ticker").alias(_T), F.explode(days).alias("date"))
+    return wanted.join(hist_t, [_T, "date"]).select("request_id", *HISTORY_COLUMNS)
 
 
 def last_n_before(history: DataFrame, requests: DataFrame, n: int = CONTEXT_ROWS) -> DataFrame:
@@ -163,21 +174,22 @@ def last_n_before(history: DataFrame, requests: DataFrame, n: int = CONTEXT_ROWS
     ``rank`` numbers them from 1 = oldest.
     """
     reqs = prepare_requests(requests).filter(F.col("target_date").isNotNull())
-    hist_t = requested_history(history, reqs)
-    b = _bounds(hist_t, reqs, {"target_lt": (F.col("target_date"), False)})
+    hist_t = requested_history(dated_between(history, reqs), reqs)
+    counts = day_counts(hist_t)
+    b = _bounds(counts, reqs, {"target_lt": (F.col("target_date"), False)})
     ranges = b.select(
         "request_id",
         "ticker",
         F.greatest(F.col("target_lt") - n + 1, F.lit(1)).alias("lo"),
         F.col("target_lt").alias("hi"),
     )
-    rows = _expand(ranges, numbered(hist_t))
+    rows = _expand(ranges, numbered(hist_t, counts))
     rows = rows.withColumn("rank", (F.col("position") - F.col("lo") + 1).cast("int"))
     return rows.select("request_id", "rank", *HISTORY_COLUMNS)
 
 
 def context_ranges(
-    hist_t: DataFrame,
+    counts: DataFrame,
     reqs: DataFrame,
     days_back: int = CONTEXT_DAYS,
     min_rows: int = CONTEXT_ROWS,
@@ -191,7 +203,7 @@ def context_ranges(
     """
     t = F.col("target_date")
     b = _bounds(
-        hist_t,
+        counts,
         reqs,
         {
             "window_lt": (F.date_sub(t, days_back), False),
@@ -218,9 +230,10 @@ def history_context(
 ) -> DataFrame:
     """Each request's context rows; ``position`` 1 is the oldest."""
     reqs = prepare_requests(requests).filter(F.col("target_date").isNotNull())
-    hist_t = requested_history(history, reqs)
-    ranges = context_ranges(hist_t, reqs, days_back, min_rows)
-    rows = _expand(ranges, numbered(hist_t))
+    hist_t = requested_history(dated_between(history, reqs), reqs)
+    counts = day_counts(hist_t)
+    ranges = context_ranges(counts, reqs, days_back, min_rows)
+    rows = _expand(ranges, numbered(hist_t, counts))
     rows = rows.withColumn("position", F.col("position") - F.col("lo") + 1)
     return rows.select("request_id", "position", *HISTORY_COLUMNS)
 
@@ -228,8 +241,9 @@ def history_context(
 def _features_on_context(
     hist_t: DataFrame, reqs: DataFrame, days_back: int, min_rows: int
 ) -> DataFrame:
-    ranges = context_ranges(hist_t, reqs, days_back, min_rows).filter("has_target")
-    rows = _expand(ranges.drop("target_date"), numbered(hist_t))
+    counts = day_counts(hist_t)
+    ranges = context_ranges(counts, reqs, days_back, min_rows).filter("has_target")
+    rows = _expand(ranges.drop("target_date"), numbered(hist_t, counts))
     rows = rows.select("request_id", *HISTORY_COLUMNS)
     feats = complete_features(feature_rows(rows, keys=["request_id"], split_rows=None))
     packed = F.struct("date", "company", *FEATURE_COLUMNS)
@@ -252,7 +266,7 @@ def features_as_of(
     the target date gives nothing. EMAs restart at the context's first row.
     """
     reqs = prepare_requests(requests).filter(F.col("target_date").isNotNull())
-    hist_t = requested_history(history, reqs)
+    hist_t = requested_history(dated_between(history, reqs), reqs)
     return _features_on_context(hist_t, reqs, days_back, min_rows)
 
 
@@ -275,8 +289,8 @@ def snapshots(
         "ticker",
         F.coalesce(F.col("target_date"), F.col("_latest")).alias("target_date"),
     )
-    reqs = reqs.filter(F.col("target_date").isNotNull())
-    return _features_on_context(hist_t, reqs, days_back, min_rows)
+    reqs = materialize(reqs.filter(F.col("target_date").isNotNull()))
+    return _features_on_context(dated_between(hist_t, reqs), reqs, days_back, min_rows)
 
 
 def quote_with_fallback(history: DataFrame, fresh_rows: DataFrame, requests: DataFrame) -> DataFrame:
