@@ -20,7 +20,7 @@ from tickwise.functions.schema import FEATURE_TABLE_COLUMNS, HISTORY_SCHEMA
 from tickwise.operators import features as feat
 from tickwise.operators.series import latest_rows as _latest_rows
 from tickwise.operators.series import series_positions as _series_positions
-from tickwise.plans import assets, calendar, directory, forecast, ingest, lookups, market, options, quality, validation
+from tickwise.plans import assets, calendar, directory, forecast, ingest, lookups, market, options, quality, revisions, validation
 from tickwise.plans import feature_updates as updates
 from tickwise.plans.feature_table import json_records, read_feature_table, write_feature_table
 from tickwise.sources.archives import archive_problems, parse_archives, stamped_archive_rows
@@ -308,6 +308,13 @@ def validate_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.read_quarantine(spark, quarantine)
 
 
+def quote_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return a log of the quotes that monthly files and archives changed."""
+    monthly = ingest.parse_monthly_files(table(spark, folder, "quote_lines"))
+    archived = stamped_archive_rows(table(spark, folder, "quote_archives"))
+    return _kept(revisions.quote_revisions(history(spark, folder), monthly, archived), "quote-revisions")
+
+
 def asset_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the company and ISIN each ticker carried in each period."""
     return _kept(assets.asset_periods(history(spark, folder)), "asset-periods")
