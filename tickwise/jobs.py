@@ -20,7 +20,7 @@ from tickwise.functions.schema import FEATURE_TABLE_COLUMNS, HISTORY_SCHEMA
 from tickwise.operators import features as feat
 from tickwise.operators.series import latest_rows as _latest_rows
 from tickwise.operators.series import series_positions as _series_positions
-from tickwise.plans import assets, calendar, directory, forecast, ingest, lookups, market, options, quality, revisions, validation
+from tickwise.plans import assets, calendar, directory, forecast, ingest, lookups, market, options, quality, relevance, revisions, validation
 from tickwise.plans import feature_updates as updates
 from tickwise.plans.feature_table import json_records, read_feature_table, write_feature_table
 from tickwise.sources.archives import archive_problems, parse_archives, stamped_archive_rows
@@ -341,6 +341,11 @@ def liquidity_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return market.liquidity_metrics(history(spark, folder))
 
 
+def feature_relevance(spark: SparkSession, folder: str, min_shares: int = relevance.MIN_SHARES) -> DataFrame:
+    """Rank correlation of each feature with the return over the next five quotes."""
+    return relevance.feature_relevance(relevance.return_examples(history(spark, folder)), min_shares)
+
+
 def option_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Traded options of every session with strike, expiry, share price and implied volatility."""
     return options.option_chain(table(spark, folder, "quote_lines"))
