@@ -37,6 +37,15 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
+# A micro-batch rewrites every month it touches, so a backlog of any length is taken in few of them.
+BACKLOG_BATCHES = 4
+
+
+def files_per_batch(backlog: int, least: int = 4) -> int:
+    """Files that a micro-batch takes for a backlog of so many: at least ``least``."""
+    return max(least, -(-backlog // BACKLOG_BATCHES))
+
+
 def archive_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of newly landed archives (path, modification_time, length, content)."""
     reader = (
@@ -95,4 +104,4 @@ def start_archive_ingest(
     return writer.start()
 
 
-__all__ = ["archive_stream", "start_archive_ingest"]
+__all__ = ["archive_stream", "files_per_batch", "start_archive_ingest"]
