@@ -55,3 +55,8 @@ def test_without_anything_to_learn_from_volatility_stays_as_it_is(rows):
     assert forecast.train(rows, dt.date(2000, 1, 1)) is None
     assert forecast.forecast(None, rows).where("predicted is null").isEmpty()
     assert forecast.forecast(None, rows.limit(0)).isEmpty()
+
+
+def test_examples_are_read_without_joins_or_shuffles(history):
+    plan = forecast.examples(history)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan

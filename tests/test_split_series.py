@@ -48,3 +48,11 @@ def test_bucket_numbering_matches_row_number(spark):
     got = number_within(df, ["g"], F.floor(F.col("v") / 3), [F.col("v")], "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("v")).cast("long"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_later_rows_are_found_across_blocks(spark):
+    history = jobs.history(spark, data_dir("sf0.01"))
+    later = {"ahead": 5, "later": ["close", "date"]}
+    single = fe.feature_rows(history, split_rows=None, **later).toPandas()
+    assert single["later_close"].notna().any()
+    assert_same_rows(fe.feature_rows(history, split_rows=30, **later), single, key=["ticker", "position"])

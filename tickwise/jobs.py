@@ -32,6 +32,7 @@ from tickwise.sources.history_table import (
     read_history,
 )
 from tickwise.sources.storage import fresh_path, materialize
+from tickwise.sources.storage import kept as _kept
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +56,6 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
 # --- series and features -------------------------------------------------------
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as a table of its own and return the stored rows."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def series_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored quote numbered within its ticker's series."""
     return _series_positions(history(spark, folder))

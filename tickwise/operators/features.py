@@ -250,11 +250,11 @@ def _split_ema(out: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _split_frame(
-    rows: DataFrame, keys: list[str], families: list[Family], columns: list[str], ema: bool, block_rows: int
+    rows: DataFrame, keys: list[str], families: list[Family], columns: list[str], ema: bool, block_rows: int, ahead: int
 ) -> DataFrame:
     numbered = numbered_by_day(rows, keys)
     carries = block_carries(numbered, keys, block_rows, ["volume", "close"])
-    tagged = with_blocks(numbered, block_rows).join(carries, [*keys, BLOCK], "left")
+    tagged = with_blocks(numbered, block_rows, ahead=ahead).join(carries, [*keys, BLOCK], "left")
     spec = Window.partitionBy(*keys, BLOCK).orderBy("position")
     out = tagged
     for family in families:
@@ -272,6 +272,7 @@ def series_frame(
     keys: Sequence[str] = DEFAULT_KEYS,
     ema: bool = False,
     split_rows: int | None = BLOCK_ROWS,
+    ahead: int = 0,
 ) -> DataFrame:
     """Keyed rows with ``position`` and the given feature families, projected to ``columns``.
 
@@ -280,7 +281,8 @@ def series_frame(
     over their sorted output. Longer series, found with a cheap count per key,
     are cut into blocks of ``split_rows`` rows that run in parallel (see
     :mod:`tickwise.operators.split_series`); ``None`` turns the check off for
-    inputs whose series are known to be short.
+    inputs whose series are known to be short. ``ahead`` is the number of later
+    rows that the families read.
     """
     keys = list(keys)
     rows = keyed(history)
@@ -295,7 +297,7 @@ def series_frame(
         return _single_frame(rows, keys, families, columns, ema)
     hot = F.broadcast(hot) if n_hot <= HOT_BROADCAST_ROWS else hot
     plain = _single_frame(rows.join(hot, keys, "left_anti"), keys, families, columns, ema)
-    split = _split_frame(rows.join(hot, keys, "left_semi"), keys, families, columns, ema, split_rows)
+    split = _split_frame(rows.join(hot, keys, "left_semi"), keys, families, columns, ema, split_rows, ahead)
     return plain.unionByName(split.select(*plain.columns))
 
 
@@ -354,7 +356,7 @@ def breakout_watch(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> D
 
 
 def _published(keys: list[str]) -> list[str]:
-    ident = list(dict.fromkeys(keys + ["position", "date", "ticker", "company", "close"]))
+    ident = list(dict.fromkeys(keys + ["position", "date", "ticker", "company", "bdi_code", "close"]))
     return ident + [c for c in FEATURE_COLUMNS if c != "macd"]
 
 
@@ -363,18 +365,27 @@ def feature_rows(
     keys: Sequence[str] = DEFAULT_KEYS,
     market_column: str = "market",
     split_rows: int | None = BLOCK_ROWS,
+    ahead: int = 0,
+    later: Sequence[str] = (),
 ) -> DataFrame:
     """All 16 features for every keyed row, before incomplete rows are dropped.
 
-    Keeps ``keys``, ``position``, ``date``, ``ticker`` and ``company``; see
-    :func:`series_frame` for the plans and ``split_rows``.
+    Keeps ``keys``, ``position``, ``date``, ``ticker``, ``company``, ``bdi_code`` and
+    ``close``; see :func:`series_frame` for the plans and ``split_rows``. For each column
+    of ``later`` there is also ``later_<column>``, its value in the series' row ``ahead``
+    rows later, found in the same pass.
     """
 
     def flags(df, _keys, _spec):
         return df.withColumns(quote_flag_columns(market_column))
 
-    families = [flags, add_return_features, add_trend_features, add_oscillator_features, add_volume_features]
-    out = series_frame(history, families, _published(list(keys)), keys, ema=True, split_rows=split_rows)
+    def outcomes(df, keys, spec):
+        w = spec if spec is not None else series_window(keys)
+        return df.withColumns({f"later_{c}": F.lead(c, ahead).over(w) for c in later})
+
+    families = [flags, add_return_features, add_trend_features, add_oscillator_features, add_volume_features, outcomes]
+    columns = _published(list(keys)) + [f"later_{c}" for c in later]
+    out = series_frame(history, families, columns, keys, ema=True, split_rows=split_rows, ahead=ahead)
     return out.drop("ema_12", "ema_26")
 
 

@@ -42,13 +42,17 @@ def _block_of(block_rows: int):
     return F.floor((F.col("position") - 1) / F.lit(block_rows)).cast("long")
 
 
-def with_blocks(df: DataFrame, block_rows: int, halo: int = HALO_ROWS) -> DataFrame:
-    """Tag rows with their block; rows near a block's end also go to the next block as halo."""
+def with_blocks(df: DataFrame, block_rows: int, halo: int = HALO_ROWS, ahead: int = 0) -> DataFrame:
+    """Tag rows with their block; rows near a block's end also go to the next block as halo.
+
+    The first ``ahead`` rows of a block also go to the one before, for features that look ahead.
+    """
     blk = _block_of(block_rows)
-    tail = F.pmod(F.col("position") - 1, F.lit(block_rows)) >= block_rows - halo
+    offset = F.pmod(F.col("position") - 1, F.lit(block_rows))
     own = F.struct(blk.alias("b"), F.lit(False).alias("h"))
-    nxt = F.struct((blk + 1).alias("b"), F.lit(True).alias("h"))
-    tagged = df.withColumn("_tag", F.explode(F.when(tail, F.array(own, nxt)).otherwise(F.array(own))))
+    nxt = F.when(offset >= block_rows - halo, F.struct((blk + 1).alias("b"), F.lit(True).alias("h")))
+    prev = F.when((offset < ahead) & (blk > 0), F.struct((blk - 1).alias("b"), F.lit(True).alias("h")))
+    tagged = df.withColumn("_tag", F.explode(F.array_compact(F.array(own, nxt, prev))))
     return tagged.withColumn(BLOCK, F.col("_tag.b")).withColumn(HALO, F.col("_tag.h")).drop("_tag")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.schema import FEATURE_COLUMNS
 from tickwise.operators.features import complete_features, feature_rows
-from tickwise.sources.storage import materialize
+from tickwise.sources.storage import kept
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +25,12 @@ LARGEST = 1e6
 def examples(history: DataFrame, ahead: int = AHEAD) -> DataFrame:
     """Complete feature rows with ``actual``, the volatility ``ahead`` rows later, and that row's date ``known_on``.
 
-    Rows find their later ones by position, so a ticker with a long series is spread over many tasks.
+    They are found in the pass over the series that computes the features, and stored once, since training,
+    scoring and the error all read them.
     """
-    rows = materialize(feature_rows(history).select("ticker", "position", "date", *FEATURE_COLUMNS))
-    later = rows.select(
-        "ticker", (F.col("position") - ahead).alias("position"), F.col(TARGET).alias("actual"), F.col("date").alias("known_on")
-    )
-    return complete_features(rows).join(later, ["ticker", "position"], "left")
+    rows = complete_features(feature_rows(history, ahead=ahead, later=[TARGET, "date"]))
+    outcome = [F.col(f"later_{TARGET}").alias("actual"), F.col("later_date").alias("known_on")]
+    return kept(rows.select("ticker", "position", "date", *FEATURE_COLUMNS, *outcome), "volatility-examples")
 
 
 def _input(name: str) -> Column:

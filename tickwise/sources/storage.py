@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -77,6 +77,13 @@ def read_text(spark: SparkSession, path: str) -> str:
     return text
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a table of its own and return the stored rows."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
