@@ -22,3 +22,10 @@ def test_relevance_equals_pandas(spark):
             assert found[name].mean_correlation == pytest.approx(np.mean(expected), abs=1e-9)
     nothing = feature_relevance(examples.limit(0)).collect()
     assert [(r.sessions, r.mean_correlation, r.deviation) for r in nothing] == [(0, None, None)] * len(FEATURE_COLUMNS)
+
+
+def test_features_of_a_session_are_ranked_apart(spark):
+    columns = ", ".join(f"{c} double" for c in ["coming", *FEATURE_COLUMNS])
+    plan = feature_relevance(spark.createDataFrame([], f"date date, {columns}"))._jdf.queryExecution().toString()
+    windows = [line for line in plan.splitlines() if " Window [" in line]
+    assert windows and all("[date#" in line and ", feature#" in line for line in windows)

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.schema import FEATURE_COLUMNS
 from tickwise.operators.features import complete_features, feature_rows
-from tickwise.operators.series import series_positions
 from tickwise.plans.market import ROUND_LOT
-from tickwise.sources.storage import materialize
 
 AHEAD = 5
 MIN_SHARES = 10
@@ -17,24 +15,20 @@ MIN_SHARES = 10
 
 def return_examples(history: DataFrame, ahead: int = AHEAD) -> DataFrame:
     """Features of each share and session with ``coming``, its return over the next ``ahead`` quotes, where it has one."""
-    quotes = materialize(series_positions(history).select("ticker", "position", "bdi_code", "close"))
-    rows = feature_rows(history).select("ticker", "position", "date", *FEATURE_COLUMNS)
-    later = quotes.select("ticker", (F.col("position") - ahead).alias("position"), F.col("close").alias("_later"))
+    rows = complete_features(feature_rows(history, ahead=ahead, later=["close"])).where(F.col("bdi_code") == ROUND_LOT)
     last = (
-        complete_features(rows)
-        .join(quotes.where(F.col("bdi_code") == ROUND_LOT), ["ticker", "position"])
-        .groupBy("ticker", "date")
-        .agg(F.max_by(F.struct("position", "close", *FEATURE_COLUMNS), "position").alias("row"))
-        .select("ticker", "date", "row.*")
+        rows.groupBy("ticker", "date")
+        .agg(F.max_by(F.struct("close", "later_close", *FEATURE_COLUMNS), "position").alias("row"))
+        .select("date", "row.*")
     )
-    coming = F.round(F.when(F.col("close") != 0, F.try_divide("_later", "close") - 1), 9)
+    coming = F.round(F.when(F.col("close") != 0, F.try_divide("later_close", "close") - 1), 9)
     values = [F.round(F.col(c).cast("double"), 9).alias(c) for c in FEATURE_COLUMNS]
-    return last.join(later, ["ticker", "position"]).select("date", coming.alias("coming"), *values).dropna(subset=["coming"])
+    return last.select("date", coming.alias("coming"), *values).dropna(subset=["coming"])
 
 
 def _mean_rank(name: str) -> Column:
-    """Rank within the session; equal values share the mean of their ranks."""
-    in_order = Window.partitionBy("date").orderBy(name)
+    """Rank within the session and feature; equal values share the mean of their ranks."""
+    in_order = Window.partitionBy("date", "feature").orderBy(name)
     return (F.rank().over(in_order) + F.count(F.lit(1)).over(in_order)) / 2
 
 
@@ -42,26 +36,31 @@ def feature_relevance(examples: DataFrame, min_shares: int = MIN_SHARES) -> Data
     """Per feature, the mean and deviation over sessions of its rank correlation with the coming return.
 
     A session counts if it has ``min_shares`` examples and neither side is constant.
-    One task ranks one session, which holds each share once.
+    Each feature of a session is ranked on its own, so a task never sorts all features at once.
     """
-    ranks = examples.select("date", *[_mean_rank(c).alias(c) for c in ["coming", *FEATURE_COLUMNS]])
+    pairs = [F.struct(F.lit(k).alias("feature"), F.col(c).alias("value")) for k, c in enumerate(FEATURE_COLUMNS)]
+    values = examples.select("date", "coming", F.inline(F.array(*pairs)))
+    ranks = values.select("date", "feature", _mean_rank("value").alias("value"), _mean_rank("coming").alias("coming"))
     n = F.count(F.lit(1))
     spread = lambda a, b: F.sum(F.col(a) * F.col(b)) - n * (n + 1) * (n + 1) / 4
-    sessions = ranks.groupBy("date").agg(
+    sessions = ranks.groupBy("date", "feature").agg(
         n.alias("n"),
-        spread("coming", "coming").alias("coming"),
-        *[F.struct(spread(c, c).alias("own"), spread(c, "coming").alias("joint")).alias(c) for c in FEATURE_COLUMNS],
+        spread("value", "value").alias("own"),
+        spread("coming", "coming").alias("other"),
+        spread("value", "coming").alias("joint"),
     )
     correlations = sessions.where(F.col("n") >= min_shares).select(
-        *[F.try_divide(F.col(c).joint, F.sqrt(F.col(c).own * F.col("coming"))).alias(c) for c in FEATURE_COLUMNS]
+        "feature", F.try_divide("joint", F.sqrt(F.col("own") * F.col("other"))).alias("correlation")
     )
-    summary = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.count(c).alias("sessions"),
-            F.avg(c).alias("mean_correlation"),
-            F.stddev_samp(c).alias("deviation"),
+    summary = []
+    for k, c in enumerate(FEATURE_COLUMNS):
+        of_feature = F.when(F.col("feature") == k, F.col("correlation"))
+        summary.append(
+            F.struct(
+                F.lit(c).alias("feature"),
+                F.count(of_feature).alias("sessions"),
+                F.avg(of_feature).alias("mean_correlation"),
+                F.stddev_samp(of_feature).alias("deviation"),
+            )
         )
-        for c in FEATURE_COLUMNS
-    ]
     return correlations.agg(F.array(*summary).alias("features")).select(F.inline("features"))
