@@ -379,3 +379,11 @@ def test_look_ups_bound_the_dates_they_scan(spark, tmp_path):
     assert "LessThanOrEqual(date,2025-02-05)" in plan and "GreaterThanOrEqual(date,2025-01-26)" in plan
     assert lookups.lookback_rows(history, asked.limit(0)).count() == 0
     assert lookups.last_n_before(history, asked.limit(0)).count() == 0
+
+
+def test_average_leaves_other_columns_as_they_are(spark):
+    rows = [("A", 1, 1.0, float("nan")), ("A", 2, None, None), ("B", 1, 3.0, 0.5)]
+    df = spark.createDataFrame(rows, "ticker string, position long, close double, other double").coalesce(1)
+    out = with_ema(df, ["ticker"], "position", "close", {"e": 3}).collect()
+    assert [str(r.other) for r in out] == ["nan", "None", "0.5"]
+    assert [r.e for r in out] == [1.0, 1.0, 3.0]

@@ -2,7 +2,7 @@
 
 The EMA is a recursion (each value depends on the previous one), which no
 built-in window function expresses. It runs in pandas through
-``mapInPandas`` directly on the output of the series window pass: that
+``mapInArrow`` (the other columns pass through unread) directly on the output of the series window pass: that
 output is already partitioned by the series key and sorted in series order,
 so no extra shuffle or sort is needed. Each task walks its partition in
 Arrow batches and carries the running state of the series that crosses a
@@ -45,97 +45,77 @@ def _ema_stream(
     def run(batches):
         import numpy as np
         import pandas as pd
+        import pyarrow as pa
 
         seen = set()
         current = None  # key of the series running at the end of the last batch
         last_pos = None
         carry = {}  # name -> (last average or NaN, missing values since)
 
-        for pdf in batches:
-            if pdf.empty:
+        def floats(column):
+            return column.cast(pa.float64()).to_numpy(zero_copy_only=False)
+
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            n = len(pdf)
-            if len(keys) == 1:
-                key_list = pdf[keys[0]].tolist()
-            else:
-                key_list = list(zip(*[pdf[k].tolist() for k in keys]))
-            pos = pdf[position].to_numpy()
-            x = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+            pos = batch.column(position).to_numpy(zero_copy_only=False)
+            x = floats(batch.column(value))
 
             # Runs of equal keys; check contiguity and order.
-            karr = np.empty(n, dtype=object)
-            karr[:] = key_list
-            change = np.empty(n, dtype=bool)
+            change = np.zeros(n, dtype=bool)
             change[0] = True
-            if n > 1:
-                change[1:] = karr[1:] != karr[:-1]
+            for k in keys:
+                codes = batch.column(k).dictionary_encode(null_encoding="encode").indices.to_numpy()
+                change[1:] |= codes[1:] != codes[:-1]
             starts = np.flatnonzero(change)
             ends = np.append(starts[1:], n)
-            for j, i in enumerate(starts):
-                k = key_list[i]
-                if j == 0 and k == current:
-                    if last_pos is not None and pos[0] <= last_pos:
-                        raise ValueError(f"series {k!r} is not in increasing {position} order")
-                    continue
+            names = list(zip(*[batch.column(k).take(pa.array(starts)).to_pylist() for k in keys]))
+            continues = names[0] == current
+            if continues and pos[0] <= last_pos:
+                raise ValueError(f"series {current!r} is not in increasing {position} order")
+            for k in names[1:] if continues else names:
                 if k in seen:
                     raise ValueError(f"series {k!r} is not contiguous in its partition")
                 seen.add(k)
-            if n > 1 and np.any((np.diff(pos) <= 0) & ~change[1:]):
+            if np.any((np.diff(pos) <= 0) & ~change[1:]):
                 raise ValueError(f"a series is not in increasing {position} order")
-            continues = key_list[0] == current
 
-            out = {}
-            states = {}
-            for name, span in spans.items():
-                parts, groups, keep = [], [], []
-                init = []
-                for j, (a, b) in enumerate(zip(starts, ends)):
-                    state = (np.nan, 0)
-                    if j == 0 and continues and name in carry:
-                        state = carry[name]
-                    elif seeds is not None:
-                        e0 = pdf[seeds[name]].iloc[a]
-                        if e0 is not None and not pd.isna(e0):
-                            g0 = pdf[seed_gap].iloc[a]
-                            state = (float(e0), 0 if pd.isna(g0) else int(g0))
-                    init.append(state)
-                    if not np.isnan(state[0]):
-                        pre = np.full(1 + state[1], np.nan)
-                        pre[0] = state[0]
-                        parts.append(pre)
-                        groups.append(np.full(len(pre), j))
-                        keep.append(np.zeros(len(pre), dtype=bool))
-                    parts.append(x[a:b])
-                    groups.append(np.full(b - a, j))
-                    keep.append(np.ones(b - a, dtype=bool))
-                values = np.concatenate(parts)
-                gid = np.concatenate(groups)
-                mask = np.concatenate(keep)
-                e = pd.Series(values).groupby(gid, sort=False).ewm(span=span, adjust=False).mean()
-                e = e.droplevel(0).sort_index().to_numpy()[mask]
-                out[name] = e
-                states[name] = init
-
-            # Carry the state of the batch's last series into the next batch.
-            a = starts[-1]
-            tail = x[a:]
+            series = np.repeat(np.arange(len(starts)), ends - starts)
+            gaps = floats(batch.column(seed_gap)) if seeds else None
+            tail = x[starts[-1]:]
             observed = np.flatnonzero(~np.isnan(tail))
-            for name in spans:
-                e_last = out[name][-1]
+            result = {c: batch.column(c) for c in batch.schema.names if c not in drop}
+            for name, span in spans.items():
+                states = {}  # series of this batch that resume -> (last average, missing values since)
+                if seeds:
+                    e0 = floats(batch.column(seeds[name]))
+                    for j in np.flatnonzero(~np.isnan(e0[starts])):
+                        gap = gaps[starts[j]]
+                        states[j] = (e0[starts[j]], 0 if np.isnan(gap) else int(gap))
+                if continues:
+                    states[0] = carry[name]
+                states = {j: state for j, state in states.items() if not np.isnan(state[0])}
+                values, groups, own = x, series, slice(None)
+                if states:
+                    before = [[e, *[np.nan] * gap] for e, gap in states.values()]
+                    resumed = np.repeat(list(states), [len(b) for b in before])
+                    values = np.insert(x, starts[resumed], np.concatenate(before))
+                    groups = np.insert(series, starts[resumed], resumed)
+                    own = np.insert(np.ones(n, dtype=bool), starts[resumed], False)
+                # groups come in order, so the averages do too
+                e = pd.Series(values).groupby(groups, sort=False).ewm(span=span, adjust=False).mean().to_numpy()[own]
+                result[name] = pa.array(e, pa.float64(), from_pandas=True)
+
+                # Carry the state of the batch's last series into the next batch.
                 if observed.size:
                     gap = int(len(tail) - 1 - observed[-1])
                 else:
-                    e_init, g_init = states[name][-1]
-                    gap = g_init + len(tail) if not np.isnan(e_init) else 0
-                carry[name] = (e_last, gap)
-            current = key_list[-1]
+                    gap = states[len(starts) - 1][1] + len(tail) if len(starts) - 1 in states else 0
+                carry[name] = (e[-1], gap)
+            current = names[-1]
             last_pos = pos[-1]
-
-            result = pdf.drop(columns=drop) if drop else pdf.copy()
-            for name in spans:
-                e = out[name]
-                result[name] = pd.array(np.where(np.isnan(e), None, e), dtype="Float64")
-            yield result
+            yield pa.RecordBatch.from_pydict(result)
 
     return run
 
@@ -164,4 +144,4 @@ def with_ema(
         + [T.StructField(name, T.DoubleType()) for name in spans]
     )
     fn = _ema_stream(list(keys), position, value, dict(spans), dict(seeds) if seeds else None, seed_gap, drop)
-    return df.mapInPandas(fn, schema)
+    return df.mapInArrow(fn, schema)
