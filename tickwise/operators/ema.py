@@ -31,14 +31,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
-def _ema_stream(
+def ema_stream(
     keys: list[str],
     position: str,
     value: str,
     spans: dict[str, int],
-    seeds: dict[str, str] | None,
-    seed_gap: str | None,
-    drop: list[str],
+    seeds: dict[str, str] | None = None,
+    seed_gap: str | None = None,
+    drop: Sequence[str] = (),
 ):
     """Build the per-partition function (a closure, so workers need no import)."""
 
@@ -143,5 +143,5 @@ def with_ema(
         [f for f in df.schema.fields if f.name not in drop]
         + [T.StructField(name, T.DoubleType()) for name in spans]
     )
-    fn = _ema_stream(list(keys), position, value, dict(spans), dict(seeds) if seeds else None, seed_gap, drop)
+    fn = ema_stream(list(keys), position, value, dict(spans), dict(seeds) if seeds else None, seed_gap, drop)
     return df.mapInArrow(fn, schema)

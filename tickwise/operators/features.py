@@ -1,9 +1,8 @@
 """Technical features of quote series.
 
 All windowed features run per series (``keys``, the ticker by default) in
-series order and count rows, not days. Every family below is a plain
-DataFrame -> DataFrame function so that a job computes only the columns it
-publishes; Catalyst prunes the rest of a window pass. The published feature
+series order and count rows, not days. Every family below stands alone, so
+that a job computes only the columns it publishes. The published feature
 table combines them in :func:`build_features` with a single shuffle on the
 series key.
 
@@ -14,6 +13,7 @@ Numeric rules (see :mod:`tickwise.functions.columns`): x / 0 is +-Infinity,
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.columns import CARRY_PREFIX, INF, forward_fill, rolling, safe_div
 from tickwise.functions.schema import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
 from tickwise.operators.ema import with_ema
+from tickwise.operators.rolling import with_rolling
 from tickwise.operators.series import DEFAULT_KEYS, keyed, numbered_by_day, series_window
 from tickwise.operators.split_series import (
     BLOCK,
@@ -98,125 +99,147 @@ def _filled(df: DataFrame, column: str, w: WindowSpec) -> Column:
     return F.coalesce(filled, F.col(carry)) if carry in df.columns else filled
 
 
-def add_return_features(
-    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
-) -> DataFrame:
-    """daily_return, its 5-row deviation, and the 5-row price momentum."""
-    w = spec if spec is not None else series_window(keys)
+@dataclass(frozen=True)
+class Family:
+    """Features of a series in three steps, so that the rolling values of all families are found together.
+
+    ``first`` adds columns that need the row itself or single earlier rows; ``rolled`` names rolling
+    values of columns, {name: (statistic, column, rows)}; ``last`` makes features of them, of which
+    ``reads`` are the other columns.
+    """
+
+    first: Callable[[DataFrame, WindowSpec], DataFrame]
+    rolled: dict[str, tuple[str, str, int]] = field(default_factory=dict)
+    last: Callable[[], dict[str, Column]] = dict
+    reads: tuple[str, ...] = ()
+
+
+AGGREGATES = {"avg": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+
+
+def add_windowed(df: DataFrame, family: Family, w: WindowSpec) -> DataFrame:
+    """All columns of a family by window functions, for rows that a window has to read again."""
+    out = family.first(df, w)
+    rolled = {name: rolling(AGGREGATES[how], F.col(c), n, w) for name, (how, c, n) in family.rolled.items()}
+    return out.withColumns(rolled).withColumns(family.last()) if rolled else out
+
+
+def _by_window(family: Family) -> Family:
+    """The family with all its columns ready before rolling values are found."""
+    return Family(lambda df, w: add_windowed(df, family, w))
+
+
+def _first_returns(df: DataFrame, w: WindowSpec) -> DataFrame:
     c5 = F.lag("close", 5).over(w)
-    return df.withColumn("daily_return", daily_return()).withColumns(
-        {
-            "rolling_volatility_5": rolling(F.stddev_samp, F.col("daily_return"), 5, w),
-            "price_momentum_5": safe_div(F.col("close") - c5, c5),
-        }
-    )
+    return df.withColumns({"daily_return": daily_return(), "price_momentum_5": safe_div(F.col("close") - c5, c5)})
 
 
-def add_trend_features(
-    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
-) -> DataFrame:
-    """10-row mean, upper Bollinger band and 20-row high breakout flag."""
-    w = spec if spec is not None else series_window(keys)
-    close = F.col("close")
-    high_20 = rolling(F.max, F.col("high"), 20, w)
-    return df.withColumns(
-        {
-            "moving_avg_10": rolling(F.avg, close, 10, w),
-            "bollinger_upper": rolling(F.avg, close, 20, w)
-            + 2 * rolling(F.stddev_samp, close, 20, w),
-            "high_breakout_20": F.when(F.col("high") == high_20, 1).otherwise(0).cast("int"),
-        }
-    )
+# daily_return, its 5-row deviation, and the 5-row price momentum
+RETURNS = Family(
+    _first_returns,
+    {"_dev_return_5": ("stddev", "daily_return", 5)},
+    lambda: {"rolling_volatility_5": F.col("_dev_return_5")},
+)
+
+# 10-row mean, upper Bollinger band and 20-row high breakout flag
+TREND = Family(
+    lambda df, w: df,
+    {
+        "_close_10": ("avg", "close", 10),
+        "_close_20": ("avg", "close", 20),
+        "_dev_close_20": ("stddev", "close", 20),
+        "_high_20": ("max", "high", 20),
+    },
+    lambda: {
+        "moving_avg_10": F.col("_close_10"),
+        "bollinger_upper": F.col("_close_20") + 2 * F.col("_dev_close_20"),
+        "high_breakout_20": F.when(F.col("high") == F.col("_high_20"), 1).otherwise(0).cast("int"),
+    },
+    ("high",),
+)
 
 
-def add_oscillator_features(
-    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
-) -> DataFrame:
-    """RSI from simple 14-row means of gains and losses, and the 14-row stochastic."""
-    w = spec if spec is not None else series_window(keys)
-    close = F.col("close")
-    d = close - F.lag("close", 1).over(w)
-    gain = F.when(d > 0, d).otherwise(F.lit(0.0))
-    loss = F.when(d < 0, -d).otherwise(F.lit(0.0))
-    g = rolling(F.avg, gain, 14, w)
-    loss_mean = rolling(F.avg, loss, 14, w)
-    lo = rolling(F.min, close, 14, w)
-    hi = rolling(F.max, close, 14, w)
-    return df.withColumns(
+def _first_moves(df: DataFrame, w: WindowSpec) -> DataFrame:
+    out = df.withColumn("_move", F.col("close") - F.lag("close", 1).over(w))
+    d = F.col("_move")
+    return out.withColumns(
         {
-            "rsi_14": 100 - 100 / (1 + safe_div(g, loss_mean)),
-            "stochastic_14": safe_div(100 * (close - lo), hi - lo),
+            "_gain": F.when(d > 0, d).otherwise(F.lit(0.0)),
+            "_loss": F.when(d < 0, -d).otherwise(F.lit(0.0)),
         }
     )
 
 
-def add_volume_features(
-    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
-) -> DataFrame:
-    """Change of the forward-filled volume against the previous row; 10-row mean."""
-    w = spec if spec is not None else series_window(keys)
+def _oscillators() -> dict[str, Column]:
+    lo, hi = F.col("_low_14"), F.col("_high_14")
+    return {
+        "rsi_14": 100 - 100 / (1 + safe_div(F.col("_gain_14"), F.col("_loss_14"))),
+        "stochastic_14": safe_div(100 * (F.col("close") - lo), hi - lo),
+    }
+
+
+# RSI from simple 14-row means of gains and losses, and the 14-row stochastic
+OSCILLATORS = Family(
+    _first_moves,
+    {
+        "_gain_14": ("avg", "_gain", 14),
+        "_loss_14": ("avg", "_loss", 14),
+        "_low_14": ("min", "close", 14),
+        "_high_14": ("max", "close", 14),
+    },
+    _oscillators,
+    ("close",),
+)
+
+
+def _first_volumes(df: DataFrame, w: WindowSpec) -> DataFrame:
     out = df.withColumn("_v", _filled(df, "volume", w))
-    v_prev = F.lag("_v", 1).over(w)
-    return out.withColumns(
-        {
-            "volume_change": safe_div(F.col("_v"), v_prev) - 1,
-            "avg_volume_10": rolling(F.avg, F.col("volume"), 10, w),
-        }
-    ).drop("_v")
+    return out.withColumn("volume_change", safe_div(F.col("_v"), F.lag("_v", 1).over(w)) - 1).drop("_v")
 
 
-def add_close_return_features(
-    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
-) -> DataFrame:
-    """Opt-in close-to-close return, log return and the 5-row deviation of returns."""
-    w = spec if spec is not None else series_window(keys)
+# change of the forward-filled volume against the previous row; 10-row mean
+VOLUMES = Family(
+    _first_volumes,
+    {"_volume_10": ("avg", "volume", 10)},
+    lambda: {"avg_volume_10": F.col("_volume_10")},
+)
+
+
+def _first_close_returns(df: DataFrame, w: WindowSpec) -> DataFrame:
     out = df.withColumn("_c", _filled(df, "close", w))
     ratio = safe_div(F.col("close"), F.lag("close", 1).over(w))
     log_return = (
         F.when(ratio == 0, F.lit(-INF)).when(ratio > 0, F.ln(ratio)).otherwise(F.lit(None))
     )
-    out = out.withColumns(
+    return out.withColumns(
         {
             "close_return": safe_div(F.col("_c"), F.lag("_c", 1).over(w)) - 1,
             "log_return": log_return.cast("double"),
         }
-    )
-    return out.withColumn(
-        "volatility_5", rolling(F.stddev_samp, F.col("close_return"), 5, w)
     ).drop("_c")
 
 
-def add_moving_average_features(
-    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spec: WindowSpec | None = None
-) -> DataFrame:
-    """Opt-in 5-row close mean, its gap to the 10-row mean, 5-row volume mean, lags."""
-    w = spec if spec is not None else series_window(keys)
-    close = F.col("close")
-    ma_5 = rolling(F.avg, close, 5, w)
-    return df.withColumns(
-        {
-            "ma_5": ma_5,
-            "momentum": ma_5 - rolling(F.avg, close, 10, w),
-            "volume_5ma": rolling(F.avg, F.col("volume"), 5, w),
-            "close_lag1": F.lag("close", 1).over(w),
-            "volume_lag1": F.lag("volume", 1).over(w),
-        }
-    )
-
-
-def add_ema(
-    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, spans: dict[str, int] | None = None
-) -> DataFrame:
-    """EMA columns of close (spans 12 and 26 by default) and their difference, macd.
+# opt-in close-to-close return, log return and the 5-row deviation of returns
+CLOSE_RETURNS = Family(
+    _first_close_returns,
+    {"_dev_close_return_5": ("stddev", "close_return", 5)},
+    lambda: {"volatility_5": F.col("_dev_close_return_5")},
+)
 
-    ``df`` must be the output of a series window pass over ``keys`` (it is
-    partitioned by the keys and sorted in series order) with a ``position``.
-    """
-    spans = spans or {"ema_12": 12, "ema_26": 26}
-    out = with_ema(df, keys, "position", "close", spans)
-    if "ema_12" in spans and "ema_26" in spans:
-        out = out.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
-    return out
+# opt-in 5-row close mean, its gap to the 10-row mean, 5-row volume mean, lags
+MOVING_AVERAGES = Family(
+    lambda df, w: df.withColumns({f"{c}_lag1": F.lag(c, 1).over(w) for c in ("close", "volume")}),
+    {
+        "_close_5": ("avg", "close", 5),
+        "_mean_close_10": ("avg", "close", 10),
+        "_volume_5": ("avg", "volume", 5),
+    },
+    lambda: {
+        "ma_5": F.col("_close_5"),
+        "momentum": F.col("_close_5") - F.col("_mean_close_10"),
+        "volume_5ma": F.col("_volume_5"),
+    },
+)
 
 
 # --- series frames: plain plan, or blocks for very long series ---------------
@@ -224,16 +247,22 @@ def add_ema(
 EMA_SPANS = {"ema_12": 12, "ema_26": 26}
 HOT_BROADCAST_ROWS = 100_000
 
-Family = Callable[[DataFrame, list, WindowSpec | None], DataFrame]
-
 
 def _single_frame(rows: DataFrame, keys: list[str], families: list[Family], columns: list[str], ema: bool) -> DataFrame:
     spec = series_window(keys)
     out = rows.withColumn("position", F.row_number().over(spec).cast("long"))
     for family in families:
-        out = family(out, keys, spec)
-    out = out.select(*columns)
-    return add_ema(out, keys) if ema else out
+        out = family.first(out, spec)
+    rolled = {name: how for family in families for name, how in family.rolled.items()}
+    spans = EMA_SPANS if ema else {}
+    if rolled or spans:
+        kept = [*keys, "position", *[c for c in columns if c in out.columns], *["close"] * ema]
+        kept = dict.fromkeys(kept + [c for family in families for c in family.reads])
+        inputs = dict.fromkeys(c for _, c, _ in rolled.values() if c not in kept)
+        out = with_rolling(out.select(*kept, *inputs), keys, "position", rolled, list(inputs), spans=spans)
+        out = out.withColumns({name: c for family in families for name, c in family.last().items()})
+    out = out.select(*columns, *spans)
+    return out.withColumn("macd", F.col("ema_12") - F.col("ema_26")) if ema else out
 
 
 def _split_ema(out: DataFrame, keys: list[str]) -> DataFrame:
@@ -258,7 +287,7 @@ def _split_frame(
     spec = Window.partitionBy(*keys, BLOCK).orderBy("position")
     out = tagged
     for family in families:
-        out = family(out, keys, spec)
+        out = add_windowed(out, family, spec)
     out = out.filter(~F.col(HALO)).select(*columns, BLOCK)
     if ema:
         out = _split_ema(out, keys)
@@ -277,8 +306,8 @@ def series_frame(
     """Keyed rows with ``position`` and the given feature families, projected to ``columns``.
 
     Series of up to ``split_rows`` rows take the plain plan: one exchange on
-    ``keys``, one sort, stacked windows, and (with ``ema``) the EMA streaming
-    over their sorted output. Longer series, found with a cheap count per key,
+    ``keys``, one sort, windows for single earlier rows, and one pass over their
+    sorted output for all rolling values and (with ``ema``) the EMA. Longer series, found with a cheap count per key,
     are cut into blocks of ``split_rows`` rows that run in parallel (see
     :mod:`tickwise.operators.split_series`); ``None`` turns the check off for
     inputs whose series are known to be short. ``ahead`` is the number of later
@@ -306,32 +335,32 @@ def series_frame(
 
 def return_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
     cols = [*SERIES_ID, "daily_return", "rolling_volatility_5", "price_momentum_5"]
-    return series_frame(history, [add_return_features], cols, split_rows=split_rows)
+    return series_frame(history, [RETURNS], cols, split_rows=split_rows)
 
 
 def trend_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
     cols = [*SERIES_ID, "moving_avg_10", "bollinger_upper", "high_breakout_20"]
-    return series_frame(history, [add_trend_features], cols, split_rows=split_rows)
+    return series_frame(history, [TREND], cols, split_rows=split_rows)
 
 
 def oscillator_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
     cols = [*SERIES_ID, "rsi_14", "stochastic_14"]
-    return series_frame(history, [add_oscillator_features], cols, split_rows=split_rows)
+    return series_frame(history, [OSCILLATORS], cols, split_rows=split_rows)
 
 
 def volume_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
     cols = [*SERIES_ID, "volume_change", "avg_volume_10"]
-    return series_frame(history, [add_volume_features], cols, split_rows=split_rows)
+    return series_frame(history, [VOLUMES], cols, split_rows=split_rows)
 
 
 def close_return_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
     cols = [*SERIES_ID, "close_return", "log_return", "volatility_5"]
-    return series_frame(history, [add_close_return_features], cols, split_rows=split_rows)
+    return series_frame(history, [CLOSE_RETURNS], cols, split_rows=split_rows)
 
 
 def moving_average_features(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
     cols = [*SERIES_ID, "ma_5", "momentum", "volume_5ma", "close_lag1", "volume_lag1"]
-    return series_frame(history, [add_moving_average_features], cols, split_rows=split_rows)
+    return series_frame(history, [MOVING_AVERAGES], cols, split_rows=split_rows)
 
 
 def ema_macd(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
@@ -346,7 +375,7 @@ def breakout_watch(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> D
     before any shuffle.
     """
     cols = ["ticker", "position", "date", "close", "high_breakout_20", "moving_avg_10"]
-    rows = series_frame(history, [add_trend_features], cols, split_rows=split_rows)
+    rows = series_frame(history, [TREND], cols, split_rows=split_rows)
     packed = F.struct("date", "close", "high_breakout_20", "moving_avg_10")
     last = rows.groupBy("ticker").agg(F.max_by(packed, F.col("position")).alias("row"))
     return last.select("ticker", "row.date", "row.close", "row.high_breakout_20", "row.moving_avg_10")
@@ -376,33 +405,28 @@ def feature_rows(
     rows later, found in the same pass.
     """
 
-    def flags(df, _keys, _spec):
-        return df.withColumns(quote_flag_columns(market_column))
-
-    def outcomes(df, keys, spec):
-        w = spec if spec is not None else series_window(keys)
-        return df.withColumns({f"later_{c}": F.lead(c, ahead).over(w) for c in later})
-
-    families = [flags, add_return_features, add_trend_features, add_oscillator_features, add_volume_features, outcomes]
+    flags = Family(lambda df, _: df.withColumns(quote_flag_columns(market_column)))
+    outcomes = Family(lambda df, w: df.withColumns({f"later_{c}": F.lead(c, ahead).over(w) for c in later}))
+    # what a later row is asked for has to be there before the rolling values are found
+    made = [_by_window(f) if set(later) & set(f.last()) else f for f in (RETURNS, TREND, OSCILLATORS, VOLUMES)]
+    families = [flags, *made, outcomes]
     columns = _published(list(keys)) + [f"later_{c}" for c in later]
     out = series_frame(history, families, columns, keys, ema=True, split_rows=split_rows, ahead=ahead)
     return out.drop("ema_12", "ema_26")
 
 
 def listed_rows(history: DataFrame, split_rows: int | None = BLOCK_ROWS) -> DataFrame:
-    """(ticker, company) of every row the feature table keeps, without the EMA pass.
+    """(ticker, company) of every row the feature table keeps, without the EMA.
 
     A row with all window features has a finite close of its own (its 10-row
     mean needs one), so its EMA, and hence its MACD, is always present: the
     window features alone decide which rows the feature table keeps. Jobs
     that only need the kept rows' identity (the asset directory) skip the
-    Python stage this way.
+    averages this way.
     """
 
-    def flags(df, _keys, _spec):
-        return df.withColumns(quote_flag_columns())
-
-    families = [flags, add_return_features, add_trend_features, add_oscillator_features, add_volume_features]
+    flags = Family(lambda df, _: df.withColumns(quote_flag_columns()))
+    families = [flags, RETURNS, TREND, OSCILLATORS, VOLUMES]
     window_cols = [c for c in FEATURE_COLUMNS if c != "macd"]
     rows = series_frame(history, families, ["ticker", "company", *window_cols], split_rows=split_rows)
     cond = F.lit(True)

@@ -2,8 +2,8 @@
 
 A quote file has one header line, one line per quote and one trailer line.
 Lines are cut by character position (see ``QUOTE_LINE_LAYOUT``) with plain
-``substring`` expressions, so parsing is a single projection inside
-whole-stage codegen and splits across as many tasks as the text has
+``substring`` expressions, so parsing stays inside whole-stage codegen and
+splits across as many tasks as the text has
 partitions.
 
 Rules: a line is a quote when its characters 3 to 10 are eight ASCII digits
@@ -29,10 +29,19 @@ from tickwise.functions.schema import (
 _DIGITS = r"^[0-9]+\z"
 
 
+def stripped_field(value: Column, start: int, end: int) -> Column:
+    """Characters [start, end) of a line (0-based), stripped."""
+    return F.btrim(F.substring(value, start + 1, end - start), F.lit(FIELD_BLANKS))
+
+
+def filled(text: Column) -> Column:
+    """The text; NULL when empty."""
+    return F.when(text != "", text)
+
+
 def raw_field(value: Column, start: int, end: int) -> Column:
     """Characters [start, end) of a line (0-based), stripped; NULL when empty."""
-    text = F.btrim(F.substring(value, start + 1, end - start), F.lit(FIELD_BLANKS))
-    return F.when(text != "", text)
+    return filled(stripped_field(value, start, end))
 
 
 def is_quote_line(value: Column) -> Column:
@@ -55,32 +64,32 @@ def scale_implied_decimals(text: Column, places: int = 2) -> Column:
     return coerce_numeric(text, "double") / (10**places)
 
 
+def typed_field(name: str, text: Column) -> Column:
+    """The text of a field with the type of its history column."""
+    if name == "date":
+        return parse_trade_date(text)
+    if name in CENT_FIELDS:
+        return scale_implied_decimals(text)
+    return coerce_numeric(text) if name in COUNT_FIELDS else text
+
+
 def field_columns(value: Column) -> list[Column]:
     """The 18 history columns cut from a line, typed as in ``HISTORY_SCHEMA``."""
-    cols = []
-    for name, start, end in QUOTE_LINE_LAYOUT:
-        text = raw_field(value, start, end)
-        if name == "date":
-            col = parse_trade_date(text)
-        elif name in CENT_FIELDS:
-            col = scale_implied_decimals(text)
-        elif name in COUNT_FIELDS:
-            col = coerce_numeric(text)
-        else:
-            col = text
-        cols.append(col.alias(name))
-    return cols
+    return [typed_field(name, raw_field(value, start, end)).alias(name) for name, start, end in QUOTE_LINE_LAYOUT]
 
 
 def parse_quote_lines(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Quote rows of a table of text lines.
 
     ``keep`` lists input columns carried in front of the 18 history columns
-    (for example the file name and line number).
+    (for example the file name and line number). Fields are cut in a projection of
+    their own, since typing a field reads its text several times.
     """
     keep = keep or []
     v = F.col(value)
-    return lines.filter(is_quote_line(v)).select(*[F.col(c) for c in keep], *field_columns(v))
+    cut = [stripped_field(v, start, end).alias(f"_{name}") for name, start, end in QUOTE_LINE_LAYOUT]
+    fields = [typed_field(name, filled(F.col(f"_{name}"))).alias(name) for name, _, _ in QUOTE_LINE_LAYOUT]
+    return lines.filter(is_quote_line(v)).select(*keep, *cut).select(*keep, *fields)
 
 
 def read_quote_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
