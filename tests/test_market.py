@@ -116,6 +116,23 @@ def test_quality_gate_loses_nothing_and_passes_its_own_output(spark, tmp_path, s
     assert quality.read_quarantine(spark, str(tmp_path / "none")).isEmpty()
 
 
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    day = dt.date(2025, 1, 2)
+    rows = [_quote(day, "ONCE"), *[_quote(day, "COPY")] * 3, _quote(day, "FIXED", 1.0), _quote(day, "FIXED", 2.0)]
+    rows += [_quote(None, "UNDATED", 1.0), _quote(None, "UNDATED", None), _quote(day, "OTHER", market="030"), _quote(day, "OTHER")]
+    holidays = spark.createDataFrame([], "date date, name string, scope string")
+    checked = quality.checked_quotes(_history(spark, rows), holidays)
+    found = sorted((r.ticker, r.close or 0.0, r.reasons) for r in checked.collect())
+    assert found == [
+        ("COPY", 1.0, ""), ("COPY", 1.0, "repeated"), ("COPY", 1.0, "repeated"), ("FIXED", 1.0, "repeated"), ("FIXED", 2.0, ""),
+        ("ONCE", 1.0, ""), ("OTHER", 1.0, ""), ("OTHER", 1.0, ""), ("UNDATED", 0.0, "missing"), ("UNDATED", 1.0, "missing,repeated"),
+    ]
+    assert quality.checked_quotes(_history(spark, []), holidays).isEmpty()
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    unique = plan[plan.rindex("Union") : plan.rindex("Generate explode")]
+    assert "LeftAnti" in unique and "Exchange hashpartitioning" not in unique
+
+
 def test_a_week_across_the_year_end_is_one_bar(spark):
     days = [dt.date(2024, 12, 30), dt.date(2025, 1, 2), dt.date(2025, 1, 3), dt.date(2025, 1, 6)]
     rows = [_quote(d, close=float(n + 1), volume=10 * n) for n, d in enumerate(days)]

validate_quotes: compare only quotes whose key is stored more than once

Symptom: The quality gate shuffled every full quote four times to find the few that repeat a key.
Evidence: With 1.46 million quotes it wrote and read 821 MB of shuffle (786 CPU seconds a GB of input); four of the five whole-row exchanges served the search for repeats alone, which concerned about 1 % of the rows.
Fix: Count the key columns first, store the keys that repeat, and compare only their rows; all others go straight to the row-wise rules. The planner broadcasts the stored keys only if their true size allows it.
Effect: at 1 GB of input CPU 640 -> 534 s, shuffle 8.56 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.28 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 453 -> 268 MB; at 6 GB of input CPU 3276 -> 1791 s, shuffle 50.73 -> 8.95 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 7.68 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 776 -> 469 s, shuffle 8.40 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.28 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 453 -> 235 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,7 @@ from tickwise.functions.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, QUOTE_KEY
 from tickwise.operators.series import order_key
 from tickwise.plans.calendar import with_open_flag
 from tickwise.sources.history_table import MONTH, month_of
-from tickwise.sources.storage import path_exists
+from tickwise.sources.storage import kept, path_exists
 
 CLEAN = "clean"
 
@@ -23,6 +25,34 @@ def _any(*conditions: Column) -> Column:
     return out
 
 
+def _same_key() -> Column:
+    """The row's key equals the one in the columns ``_date``, ``_ticker`` and so on (NULL equal to NULL)."""
+    return reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in QUOTE_KEY])
+
+
+def _repeated_keys(history: DataFrame) -> DataFrame:
+    """Keys that several rows have, as ``_date``, ``_ticker`` and so on; only the key columns are read."""
+    rows = history.groupBy(*QUOTE_KEY).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    return rows.select(*[F.col(k).alias(f"_{k}") for k in QUOTE_KEY])
+
+
+def _with_outdated(history: DataFrame) -> DataFrame:
+    """Add ``_outdated``: a later row, in series order, has the same key; of identical copies one is kept.
+
+    Identical rows are counted before anything else, so that repeats cost no more than one row.
+    """
+    c = F.col
+    rows = history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # the place of a row among those of its key is told by the columns outside the key
+    place = order_key([name for name in HISTORY_COLUMNS if name not in QUOTE_KEY])
+    last = rows.groupBy(*QUOTE_KEY).agg(F.max(place).alias("_last"), F.count(F.lit(1)).alias("_versions"))
+    last = last.where("_versions > 1").select(*[c(k).alias(f"_{k}") for k in QUOTE_KEY], "_last")
+    rows = rows.join(last, _same_key(), "left")
+    copies = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), c("_copies"))))
+    outdated = (c("_last").isNotNull() & ~place.eqNullSafe(c("_last"))) | (c("_copy") > 1)
+    return copies.select(*HISTORY_COLUMNS, outdated.alias("_outdated"))
+
+
 def checked_quotes(history: DataFrame, holidays: DataFrame) -> DataFrame:
     """Every quote with ``reasons``, the names of the rules it breaks, joined by commas; '' if it breaks none.
 
@@ -33,30 +63,23 @@ def checked_quotes(history: DataFrame, holidays: DataFrame) -> DataFrame:
     - repeated: a later row, in series order, has the same key (NULL equal to NULL); of
       identical copies one is kept
 
-    Identical rows are counted before anything else, so that repeats cost no more than one row.
+    Only rows whose key is there more than once are compared with each other. These keys are
+    stored first, so that the joins are planned by their true size.
     """
     c = F.col
-    rows = history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    # the place of a row among those of its key is told by the columns outside the key
-    rest = order_key([name for name in HISTORY_COLUMNS if name not in QUOTE_KEY])
-    rows = rows.withColumn("_place", rest)
-    last = rows.groupBy(*QUOTE_KEY).agg(F.max("_place").alias("_last"), F.count(F.lit(1)).alias("_versions"))
-    last = last.where("_versions > 1").select(*[c(k).alias(f"_{k}") for k in QUOTE_KEY], "_last")
-    same_key = c("date").eqNullSafe(c("_date"))
-    for k in QUOTE_KEY[1:]:
-        same_key = same_key & c(k).eqNullSafe(c(f"_{k}"))
-    rows = with_open_flag(rows.join(last, same_key, "left"), "date", holidays, "_open")
+    repeated = kept(_repeated_keys(history), "repeated-keys")
+    single = history.join(repeated, _same_key(), "left_anti").select(*HISTORY_COLUMNS, F.lit(False).alias("_outdated"))
+    rows = single.unionByName(_with_outdated(history.join(repeated, _same_key(), "left_semi")))
+    rows = with_open_flag(rows, "date", holidays, "_open")
     rules = {
         "missing": _any(*[c(n).isNull() for n in ("date", "company", "open", "high", "low", "close")]),
         "price": _any(*[c(n) <= 0 for n in ("open", "high", "low", "close")]),
         "range": _any(c("high") < c("low"), *[(c(n) < c("low")) | (c(n) > c("high")) for n in ("open", "avg", "close")]),
         "closed": _any(~c("_open")),
+        "repeated": c("_outdated"),
     }
-    broken = [F.when(rule, name) for name, rule in rules.items()]
-    outdated = c("_last").isNotNull() & ~c("_place").eqNullSafe(c("_last"))
-    reasons = F.concat_ws(",", *broken, F.when(outdated | (c("_copy") > 1), "repeated"))
-    copies = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), c("_copies"))))
-    return copies.select(*HISTORY_COLUMNS, reasons.alias("reasons"))
+    reasons = F.concat_ws(",", *[F.when(rule, name) for name, rule in rules.items()])
+    return rows.select(*HISTORY_COLUMNS, reasons.alias("reasons"))
 
 
 def split_quotes(history: DataFrame, holidays: DataFrame, path: str) -> tuple[str, str]:
