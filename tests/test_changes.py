@@ -73,6 +73,29 @@ def test_updated_features_equal_a_full_rebuild(spark, tmp_path, size):
     assert updates.first_changes(again, delivered).isEmpty()
 
 
+def test_first_changes_of_stored_and_new_sessions(spark):
+    days = [dt.date(2025, 1, n) for n in (2, 3, 6)]
+
+    def quotes(*rows):
+        return spark.createDataFrame([tuple((dict.fromkeys(HISTORY_COLUMNS) | dict(zip(("ticker", "date", "close"), r))).values()) for r in rows], HISTORY_SCHEMA)
+
+    stored = quotes(("SAME", days[0], 1.0), ("TWICE", days[1], 1.0), ("TWICE", days[1], 1.0), ("FIXED", days[1], 1.0), ("OLD", days[0], 1.0), ("NODAY", None, 1.0))
+    delivered = quotes(
+        ("SAME", days[0], 1.0), ("TWICE", days[1], 1.0), ("FIXED", days[1], 2.0), ("FIXED", days[2], 2.0), ("ADDED", days[0], None),
+        ("LATER", days[2], 1.0), ("NODAY", None, 2.0), (None, days[2], 1.0),
+    )
+    found = {r.ticker: r.first_change for r in updates.first_changes(stored, delivered).collect()}
+    assert found == {"TWICE": days[1], "FIXED": days[1], "ADDED": days[0], "LATER": days[2]}
+    assert updates.first_changes(stored, delivered.limit(0)).isEmpty()
+
+
+def test_computed_features_are_not_shuffled_again(spark):
+    quotes = _quotes(spark, 1.0, [dt.date(2025, 1, 2)])
+    changes = spark.createDataFrame([("AB", dt.date(2025, 1, 2))], "ticker string, first_change date")
+    plan = updates.updated_features(quotes, quotes, changes)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("MapInArrow")]
+
+
 def test_months_that_lose_all_features_are_emptied(spark, tmp_path):
     days = [dt.date(2025, 1, 1) + dt.timedelta(n) for n in range(45)]
     columns = {"high": 2.0, "low": 1.0, "open": 1.0, "best_buy": 1.0, "best_sell": 1.0, "volume": 5, "company": "C", "bdi_code": "02"}

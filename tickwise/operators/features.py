feature_updates: look up only quotes of delivered sessions and keep computed features in place

Symptom: An update shuffled the whole stored history by quote key twice, and every computed feature row once more, although new files touch few stored sessions.
Evidence: With 1.46 million stored and 0.6 million delivered quotes it wrote 1,155 MB and read 1,170 MB of shuffle (1,878 CPU seconds a GB of input). Two exchanges of 131 MB looked up all stored quotes among the delivered ones, of which 9 % are of delivered sessions; 144 MB went to joining the features with the first changed session of their ticker.
Fix: Tell quotes apart by session first, with a broadcast of calendar days, and look up only those of sessions on both sides. The first changed session now travels with the quotes through the feature pass instead of being joined afterwards.
Effect: at 1 GB of input CPU 1603 -> 1515 s, shuffle 10.50 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 3.20 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 329 -> 235 MB; at 6 GB of input CPU 7445 -> 6352 s, shuffle 69.13 -> 40.52 GB, spill 0.00 -> 0.00 GB, read 16.13 -> 18.84 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 537 -> 644 MB; with hot keys, at 1 GB of input CPU 1664 -> 1320 s, shuffle 10.56 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 3.31 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 329 -> 235 MB.

@@ -396,13 +396,14 @@ def feature_rows(
     split_rows: int | None = BLOCK_ROWS,
     ahead: int = 0,
     later: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """All 16 features for every keyed row, before incomplete rows are dropped.
 
     Keeps ``keys``, ``position``, ``date``, ``ticker``, ``company``, ``bdi_code`` and
     ``close``; see :func:`series_frame` for the plans and ``split_rows``. For each column
     of ``later`` there is also ``later_<column>``, its value in the series' row ``ahead``
-    rows later, found in the same pass.
+    rows later, found in the same pass. Columns of ``history`` named in ``carried`` are kept too.
     """
 
     flags = Family(lambda df, _: df.withColumns(quote_flag_columns(market_column)))
@@ -410,7 +411,7 @@ def feature_rows(
     # what a later row is asked for has to be there before the rolling values are found
     made = [_by_window(f) if set(later) & set(f.last()) else f for f in (RETURNS, TREND, OSCILLATORS, VOLUMES)]
     families = [flags, *made, outcomes]
-    columns = _published(list(keys)) + [f"later_{c}" for c in later]
+    columns = [*_published(list(keys)), *[f"later_{c}" for c in later], *carried]
     out = series_frame(history, families, columns, keys, ema=True, split_rows=split_rows, ahead=ahead)
     return out.drop("ema_12", "ema_26")
 
@@ -443,14 +444,14 @@ def complete_features(rows: DataFrame) -> DataFrame:
     return rows.filter(cond)
 
 
-def build_features(history: DataFrame, market_column: str = "market") -> DataFrame:
-    """The feature table: complete feature rows of every ticker and session.
+def build_features(history: DataFrame, market_column: str = "market", carried: Sequence[str] = ()) -> DataFrame:
+    """The feature table: complete feature rows of every ticker and session, with the columns ``carried`` of ``history``.
 
     A clean series of n rows keeps max(0, n - 19) rows; the output schema never
     depends on the data.
     """
-    rows = complete_features(feature_rows(history, market_column=market_column))
-    return rows.select(*FEATURE_TABLE_COLUMNS)
+    rows = complete_features(feature_rows(history, market_column=market_column, carried=carried))
+    return rows.select(*FEATURE_TABLE_COLUMNS, *carried)
 
 
 def latest_features(history: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tickwise.functions.schema import FEATURE_SCHEMA, FEATURE_TABLE_COLUMNS, HIS
 from tickwise.operators.features import build_features
 from tickwise.plans.ingest import ARCHIVE_ORDER, MONTHLY_ORDER, parse_monthly_files
 from tickwise.sources.archives import stamped_archive_rows
-from tickwise.sources.history_table import latest_per_key, month_of, replace_keys
+from tickwise.sources.history_table import as_history, latest_per_key, month_of, replace_keys
 from tickwise.sources.month_swap import MONTH, finish_swaps, replace_months, write_by_month
 
 TABLE_SCHEMA = T.StructType([*FEATURE_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
@@ -26,26 +26,43 @@ def delivered_quotes(lines: DataFrame, archives: DataFrame) -> DataFrame:
     return replace_keys(monthly, latest_per_key(stamped_archive_rows(archives), ARCHIVE_ORDER))
 
 
+def _by_sessions(quotes: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """Quotes of sessions that ``other`` has too (``left_semi``) or has not (``left_anti``).
+
+    Sessions are calendar days, of which there are few however many quotes there are, so they are broadcast.
+    """
+    return quotes.join(F.broadcast(other.select("date").distinct()), "date", how)
+
+
 def first_changes(history: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per ticker, the first session on which ``delivered`` changes ``history``; unchanged tickers are left out.
 
-    Only stored rows whose key was delivered again can differ. Equal rows cancel each
-    other out, repeats counted.
+    Quotes of a session that is not stored yet are changes. In other sessions, only stored
+    rows whose key was delivered again can differ. Equal rows cancel each other out, repeats
+    counted.
     """
-    keys = delivered.select(*[F.col(k).alias(f"_{k}") for k in QUOTE_KEY])
+    new = _by_sessions(delivered, history, "left_anti").select("ticker", "date")
+    again = _by_sessions(delivered, history, "left_semi")
+    keys = again.select(*[F.col(k).alias(f"_{k}") for k in QUOTE_KEY])
     same = F.lit(True)
     for k in QUOTE_KEY:
         same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    replaced = history.join(keys, same, "left_semi").withColumn("_n", F.lit(1))
-    both = replaced.unionByName(delivered.withColumn("_n", F.lit(-1)))
-    differ = both.groupBy(*HISTORY_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0")
-    return differ.dropna(subset=["ticker", "date"]).groupBy("ticker").agg(F.min("date").alias("first_change"))
+    stored = _by_sessions(history, delivered, "left_semi")
+    replaced = stored.join(keys, same, "left_semi").withColumn("_n", F.lit(1))
+    both = replaced.unionByName(again.withColumn("_n", F.lit(-1)))
+    differ = both.groupBy(*HISTORY_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0").select("ticker", "date")
+    changed = differ.unionByName(new).dropna(subset=["ticker", "date"])
+    return changed.groupBy("ticker").agg(F.min("date").alias("first_change"))
 
 
 def updated_features(history: DataFrame, delivered: DataFrame, changes: DataFrame) -> DataFrame:
-    """Feature rows of changed tickers from their first changed session on."""
-    current = replace_keys(history, delivered).join(changes.select("ticker"), "ticker", "left_semi")
-    rows = build_features(current).join(changes, "ticker")
+    """Feature rows of changed tickers from their first changed session on.
+
+    Stored quotes of sessions without a delivery stay as they are and are not looked up in it.
+    """
+    merged = replace_keys(_by_sessions(history, delivered, "left_semi"), delivered)
+    current = merged.unionByName(as_history(_by_sessions(history, delivered, "left_anti")))
+    rows = build_features(current.join(changes, "ticker"), carried=["first_change"])
     return rows.where("date >= first_change").select(*FEATURE_TABLE_COLUMNS)
 
 
