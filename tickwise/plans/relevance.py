@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from tickwise.functions.schema import FEATURE_COLUMNS
 from tickwise.operators.features import complete_features, feature_rows
 from tickwise.plans.market import ROUND_LOT
+from tickwise.sources.storage import kept
 
 AHEAD = 5
 MIN_SHARES = 10
 
 
 def return_examples(history: DataFrame, ahead: int = AHEAD) -> DataFrame:
-    """Features of each share and session with ``coming``, its return over the next ``ahead`` quotes, where it has one."""
-    rows = complete_features(feature_rows(history, ahead=ahead, later=["close"])).where(F.col("bdi_code") == ROUND_LOT)
+    """Features of each share and session with ``coming``, its return over the next ``ahead`` quotes, where it has one.
+
+    Series without a round-lot quote (options, odd lots) give no example and are left out before
+    features are computed. The tickers that stay are stored first, so that the join is planned by their true size.
+    """
+    shares = kept(history.where(F.col("bdi_code") == ROUND_LOT).select("ticker").distinct(), "round-lot-tickers")
+    series = history.join(shares, "ticker", "left_semi")
+    rows = complete_features(feature_rows(series, ahead=ahead, later=["close"])).where(F.col("bdi_code") == ROUND_LOT)
     last = (
         rows.groupBy("ticker", "date")
         .agg(F.max_by(F.struct("close", "later_close", *FEATURE_COLUMNS), "position").alias("row"))
